@@ -8,7 +8,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from wardledger.models import coding, forecast, identity, risks, segments, stay_length
+from wardledger.models import coding, forecast, identity, linkage, risks, segments, stay_length
 from wardledger.plans import (
     amendments,
     backfill,
@@ -36,7 +36,7 @@ _MODULES = (
     *(payments, loading, deliveries, amendments, tariff_changes, backfill, steps),
     *(data_quality, assurance, finance, stay_lengths, demand, pathways, estimates, audit_samples),
     *(episodes, messages),
-    *(identity, coding, risks, stay_length, segments, forecast),
+    *(identity, linkage, coding, risks, stay_length, segments, forecast),
 )
 
 

@@ -5,7 +5,6 @@ Nothing here depends on the session's time zone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,8 +60,3 @@ def months_from(first: date, last: date) -> list[date]:
     """The first days of the months from that of ``first`` to that of ``last``."""
     counts = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
     return [date(count // 12, count % 12 + 1, 1) for count in counts]
-
-
-def each_of(values: Sequence[object]) -> Column:
-    """A generator column that repeats its row once for each of a few constants."""
-    return F.explode(F.lit(list(values)))

@@ -103,13 +103,13 @@ class Integer(DeclaredType):
 
     def all_readable(self, required: Sequence[str], optional: Sequence[str]) -> str:
         # A match for each value would generate a method too long for the JVM to compile, so the
-        # values are joined and matched at once. A missing value makes one field too few, and one
-        # that holds the separator makes one too many.
+        # values are joined and matched at once. One that holds the separator makes too many fields.
         raws = [*required, *(f"coalesce({raw}, '0')" for raw in optional)]
         plain = rf"\d{{1,{len(str(self.highest)) - 1}}}+;"
         field = f"(?>{plain}| *+(?:{self.pattern}) *;)"
         joined = f"concat_ws(';', {', '.join(raws)}, '')"
-        return rf"({joined} RLIKE r'^{field}{{{len(raws)}}}\z')"
+        present = [f"{raw} IS NOT NULL" for raw in required]
+        return " AND ".join([*present, rf"{joined} RLIKE r'^{field}{{{len(raws)}}}\z'"])
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Help with coding: what a stay's code and payment probably are, and which codes look too costly."""
+"""What a stay's code and payment probably are, and which codes look too costly."""
 
 from __future__ import annotations
 
@@ -53,12 +53,12 @@ def estimate_uncoded_payment(spark: SparkSession, source: str) -> DataFrame:
     )
     training = stays.where(f"year = {BASE_YEAR} AND actual_payment IS NOT NULL")
     median = F.expr("approx_percentile(double(actual_payment), 0.5, 1000) AS median")
-    medians = _PAYMENT_PEERS.spread(training).groupBy("peer_group").agg(median, F.count("*").alias("n"))
+    groups = _PAYMENT_PEERS.spread(training).groupBy("peer_group")
+    medians = groups.agg(median, F.count("*").alias("n")).where(f"n >= {_FEWEST_FOR_A_MEDIAN}")
     overall = training.agg(median).first().median or 0.0
     estimate = F.greatest(F.coalesce("peers.median", F.lit(overall)), F.lit(0.0))
-    return _PAYMENT_PEERS.attach(
-        stays.where(f"year = {LATEST_YEAR}"), medians.where(f"n >= {_FEWEST_FOR_A_MEDIAN}")
-    ).select(*STAY_KEY, "actual_payment", estimate.alias("estimated_payment"))
+    estimated = _PAYMENT_PEERS.attach(stays.where(f"year = {LATEST_YEAR}"), medians)
+    return estimated.select(*STAY_KEY, "actual_payment", estimate.alias("estimated_payment"))
 
 
 def suggest_hrg(spark: SparkSession, source: str) -> DataFrame:
@@ -78,9 +78,10 @@ def suggest_hrg(spark: SparkSession, source: str) -> DataFrame:
     commonest = F.expr("min_by(recorded_code, struct(-count, recorded_code)) AS code")
     counts = _CODE_PEERS.spread(training).groupBy("peer_group", "recorded_code").count()
     overall = training.groupBy("recorded_code").count().agg(commonest).first().code
-    return _CODE_PEERS.attach(
-        stays.where("NOT is_earlier"), counts.groupBy("peer_group").agg(commonest)
-    ).select(*STAY_KEY, "recorded_code", F.coalesce("peers.code", F.lit(overall)).alias("suggested_code"))
+    suggestion = F.coalesce("peers.code", F.lit(overall)).alias("suggested_code")
+    favourites = counts.groupBy("peer_group").agg(commonest)
+    later = _CODE_PEERS.attach(stays.where("NOT is_earlier"), favourites)
+    return later.select(*STAY_KEY, "recorded_code", suggestion)
 
 
 def unusual_coding_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -106,13 +107,13 @@ def unusual_coding_scores(spark: SparkSession, source: str) -> DataFrame:
     return (
         _PAYMENT_PEERS.attach(spells, sums.where(f"others >= {_FEWEST_FOR_A_SPREAD}"))
         .withColumn("mean", F.expr("(peers.costs - cost) / peers.others"))
-        .withColumn("variance", F.expr("(peers.squares - cost * cost) / peers.others - mean * mean"))
+        .withColumn("mean_square", F.expr("(peers.squares - cost * cost) / peers.others"))
         .selectExpr(
             *SPELL_KEY,
             "diagnosis",
             "base_price",
             "exp(mean) AS typical_price",
             "coalesce(peers.others, 0) AS peer_rows",
-            f"(cost - mean) / sqrt(variance + pow({_LEAST_SPREAD}, 2)) AS score",
+            f"(cost - mean) / sqrt(mean_square - mean * mean + pow({_LEAST_SPREAD}, 2)) AS score",
         )
     )

@@ -7,8 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.calendar import date_range, each_of
+from wardledger.functions.calendar import date_range
 from wardledger.functions.categories import CATEGORIES
+from wardledger.functions.generators import each_of
 from wardledger.functions.money import total
 from wardledger.plans import views
 
@@ -26,12 +27,13 @@ def forecast_weekly_payments(spark: SparkSession, source: str) -> DataFrame:
     year before, and the less so the more that lift could be noise.
     """
     last_monday = FIRST_MONDAY + timedelta(weeks=2 * _YEAR - 1)
-    every_week = date_range(spark, "week_start", FIRST_MONDAY, last_monday, "7 days")
+    mondays = date_range(spark, "week_start", FIRST_MONDAY, last_monday, "7 days")
+    every_week = mondays.withColumn("category", each_of(CATEGORIES))
     weeks = (
         views.paid_rows(spark, source)
         .select("category", F.trunc("spelend", "week").alias("week_start"), "final_payment")
         .where(F.col("week_start").between(FIRST_MONDAY, last_monday))
-        .unionByName(every_week.withColumn("category", each_of(CATEGORIES)), allowMissingColumns=True)
+        .unionByName(every_week, allowMissingColumns=True)
         .groupBy("category", "week_start")
         .agg(total("final_payment").alias("actual_total"))
         .withColumn("week", F.datediff("week_start", F.lit(FIRST_MONDAY)) / 7)

@@ -1,16 +1,10 @@
-"""Find the patient ids that belong to one person, for certain or probably.
-
-Neither job lists the pairs within a group of ids that share a number. Ids are tied to the lowest
-one of their group instead, which takes one row per id however large the group is.
-"""
+"""Find the patient ids that certainly belong to one person."""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.models.match_weights import Comparison, learn_match_weights, pairs_by_pattern
 from wardledger.operators.graphs import connected_components
 from wardledger.operators.skew import lookup_join, with_group_values
 from wardledger.plans import views
@@ -19,151 +13,51 @@ from wardledger.session import materialize
 # An id with more birth dates than this stands for many untraced patients, and is linked to nobody.
 MOST_BIRTH_DATES = 5
 
-_IDENTITY = ("natno", "is_verified", "lopatid", "born")
-
-_NATIONAL = Comparison(
-    "national_number",
-    {"different": ("''",), "same": ("natno",), "verified": ("if(is_verified, natno, NULL)",)},
-)
-_LOCAL = Comparison("local_number", {"different": ("''",), "same": ("lopatid",)})
-_TRAITS = (
-    Comparison(
-        "birth_date",
-        {
-            "different": ("''",),
-            "one_part_differs": (
-                "year(born) * 100 + month(born)",
-                "year(born) * 100 + day(born)",
-                "month(born) * 100 + day(born)",
-            ),
-            "same": ("born",),
-        },
-    ),
-    Comparison("sex_code", {"different": ("''",), "same": ("sex",)}),
-    Comparison("ethnic_group", {"different": ("''",), "same": ("upper(ethnos)",)}),
-)
-_COMPARISONS = (_NATIONAL, _LOCAL, *_TRAITS)
-
-
-def _identities(spark: SparkSession, source: str, *traits: str) -> DataFrame:
-    """The distinct identities under which each id was recorded, with their numbers of episodes."""
+IDENTITY = ("natno", "is_verified", "lopatid", "born")
+
+
+def recorded_identities(spark: SparkSession, source: str, *traits: str) -> DataFrame:
+    """Each identity under which an id was recorded, with its ``count`` of episodes."""
     columns = ("hesid", "natno", "natno_check", "lopatid", "dob", *traits)
     episodes = views.accepted_episodes(spark, source, columns).selectExpr(
         "*", "natno_check IN ('Y', 'y') AS is_verified", "date(dob) AS born"
     )
-    return materialize(episodes.groupBy("hesid", *_IDENTITY, *traits).count())
+    return materialize(episodes.groupBy("hesid", *IDENTITY, *traits).count())
 
 
-def _patients(identities: DataFrame) -> DataFrame:
+def patient_ids(identities: DataFrame) -> DataFrame:
+    """Each id once, with ``is_catch_all``."""
     is_catch_all = F.count_distinct("born") > MOST_BIRTH_DATES
     return identities.groupBy("hesid").agg(is_catch_all.alias("is_catch_all"))
 
 
-def _without_catch_alls(identities: DataFrame, patients: DataFrame) -> DataFrame:
+def without_catch_alls(identities: DataFrame, patients: DataFrame) -> DataFrame:
+    """The identities of the ids that stand for one patient."""
     catch_alls = materialize(patients.where("is_catch_all").select("hesid"))
     return lookup_join(identities, catch_alls, ["hesid"], "anti")
 
 
+def _links(identities: DataFrame) -> DataFrame:
+    """Tie each id to the lowest that shares a number with it: one edge per id, never all pairs."""
+    both_numbers = "stack(2, if(is_verified, natno, NULL), 'national', lopatid, string(born))"
+    numbers = identities.selectExpr("hesid", f"{both_numbers} AS (number, scope)").dropna()
+    shared = with_group_values(numbers, ["number", "scope"], {"low": F.min("hesid")})
+    return shared.where("hesid > low").selectExpr("hesid AS high", "low")
+
+
 def link_patient_ids(spark: SparkSession, source: str) -> DataFrame:
     """Join the ids of one person, through chains of any length.
 
-    Two ids are linked by the same verified national number, or the same local number and birth date.
+    A link is the same verified national number, or the same local number and birth date.
     """
-    identities = _identities(spark, source)
-    patients = materialize(_patients(identities))
-    # A national number goes with a day on which nobody was born, which keeps it apart from local ones.
-    numbers = (
-        _without_catch_alls(identities, patients)
-        .selectExpr(
-            "hesid",
-            "stack(2, if(is_verified, natno, NULL), DATE '1600-01-01', lopatid, born) AS (number, day)",
-        )
-        .where("number IS NOT NULL")
-    )
-    links = with_group_values(numbers, ["number", "day"], {"low": F.min("hesid")})
-    members = connected_components(links.where("hesid > low").selectExpr("hesid AS high", "low"))
-    persons = patients.join(members.withColumnRenamed("node", "hesid"), "hesid", "left").selectExpr(
-        "hesid", "coalesce(component, hesid) AS person_id", "is_catch_all"
-    )
+    identities = recorded_identities(spark, source)
+    patients = materialize(patient_ids(identities))
+    members = connected_components(_links(without_catch_alls(identities, patients)))
+    count = members.count()
+    persons = lookup_join(
+        patients, members.withColumnRenamed("node", "hesid"), ["hesid"], "left", lookup_rows=count
+    ).selectExpr("hesid", "coalesce(component, hesid) AS person_id", "is_catch_all")
     sizes = members.groupBy(F.col("component").alias("person_id")).count()
-    return lookup_join(persons, sizes, ["person_id"], "left").selectExpr(
+    return lookup_join(persons, sizes, ["person_id"], "left", lookup_rows=count).selectExpr(
         "hesid", "person_id", "1 + coalesce(count, 0) AS linked_ids", "is_catch_all"
     )
-
-
-def _blocks(profiles: DataFrame) -> DataFrame:
-    """Each profile once per way in which it could agree with another that shares a number with it."""
-    for number in ("natno", "lopatid"):
-        profiles = with_group_values(profiles, [number], {f"{number}_holders": F.count("*")})
-    blocks = profiles.where("natno_holders > 1 OR lopatid_holders > 1")
-    for comparison in _COMPARISONS:
-        blocks = blocks.withColumn(comparison.name, F.explode(comparison.keys()))
-    national, local = _NATIONAL.name, _LOCAL.name
-    return blocks.where(
-        f"{national}.key IS NOT NULL AND {national}.level + {local}.level > 0"
-        f" AND ({national}.level = 0 OR natno_holders > 1)"
-        f" AND ({local}.level = 0 OR lopatid_holders > 1)"
-    ).select(
-        "hesid",
-        F.array(*(f"{comparison.name}.level" for comparison in _COMPARISONS)).alias("pattern"),
-        F.xxhash64(*(comparison.name for comparison in _COMPARISONS)).alias("block"),
-    )
-
-
-def probable_patient_matches(spark: SparkSession, source: str, threshold: float = 0.5) -> DataFrame:
-    """Ids that probably belong to one person despite mistyped birth dates or unverified numbers.
-
-    Each id is described by the identity that most of its episodes carry. Among all pairs that share
-    a national or local number, a Fellegi-Sunter model learns without labels how much each kind of
-    agreement is worth. An id is then matched to the lowest id with which it agrees in a convincing
-    way; the result shows how the two compare, the weight of that in bits, and the probability.
-    """
-    traits = ("sex", "ethnos")
-    identities = _identities(spark, source, *traits)
-    profiles = materialize(
-        _without_catch_alls(identities, _patients(identities))
-        .groupBy("hesid")
-        .agg(F.max(F.struct("count", *_IDENTITY, *traits)).alias("usual"))
-        .select("hesid", "usual.*")
-    )
-    blocks = with_group_values(
-        materialize(_blocks(profiles)), ["block"], {"size": F.count("*"), "lowest": F.min("hesid")}
-    )
-    tied = materialize(blocks.where("hesid > lowest"))
-
-    # A block of n ids has n - 1 tied rows and n (n - 1) / 2 pairs. There is a row per pattern here.
-    agreeing = np.zeros([len(comparison.levels) for comparison in _COMPARISONS])
-    for pattern, pairs in tied.groupBy("pattern").agg(F.sum(F.col("size") / 2)).collect():
-        agreeing[tuple(pattern)] = pairs
-    counts = pairs_by_pattern(agreeing, _COMPARISONS)
-    # A pair shares one number or the other by choice, so the two count as a single comparison.
-    weights, probabilities = learn_match_weights(counts.reshape(-1, *counts.shape[2:]))
-
-    def by_pattern(table: np.ndarray) -> Column:
-        strides = np.cumprod([1, *counts.shape[:0:-1]])[::-1]
-        place = sum(F.col("pattern")[at] * int(stride) for at, stride in enumerate(strides))
-        return F.lit(table.ravel())[place]
-
-    keys = F.array(*(comparison.keys() for comparison in _COMPARISONS))
-    own = profiles.select("hesid", keys.alias("own"))
-    other = profiles.select(F.col("hesid").alias("lowest"), keys.alias("other"))
-    pairs = tied.where(by_pattern(probabilities) >= threshold).select("hesid", "lowest").distinct()
-    pattern = (
-        "zip_with(own, other, (a, b) ->"
-        " array_max(filter(array_intersect(a, b), shared -> shared.key IS NOT NULL).level))"
-    )
-    return (
-        lookup_join(pairs.join(own, "hesid"), other, ["lowest"])
-        .withColumn("pattern", F.expr(pattern))
-        .select(
-            "hesid",
-            F.col("lowest").alias("matched_hesid"),
-            *(
-                F.lit(list(comparison.levels))[F.col("pattern")[at]].alias(comparison.name)
-                for at, comparison in enumerate(_COMPARISONS)
-            ),
-            by_pattern(weights).alias("match_weight"),
-            by_pattern(probabilities).alias("match_probability"),
-        )
-        .where(F.col("match_probability") >= threshold)
-    )

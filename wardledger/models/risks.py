@@ -39,7 +39,10 @@ def score_risk(
     if positives in (0, rows):
         return scoring.withColumn("risk", F.lit((positives + 1) / (rows + 2)))
     hasher = FeatureHasher(
-        inputCols=list(features), categoricalCols=list(features), outputCol="features", numFeatures=2**14
+        inputCols=list(features),
+        categoricalCols=list(features),
+        outputCol="features",
+        numFeatures=2**14,
     )
     regression = LogisticRegression(
         labelCol="outcome",

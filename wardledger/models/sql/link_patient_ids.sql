@@ -2,7 +2,9 @@ WITH RECURSIVE ids AS (
     SELECT hesid, count(DISTINCT dob::DATE) > 5 AS is_catch_all FROM conform_episodes GROUP BY hesid
 ), marks AS (
     SELECT DISTINCT hesid,
-           unnest([if(natno_check IN ('Y', 'y'), natno::VARCHAR, NULL), lopatid || '/' || dob::DATE]) AS mark
+           unnest([
+               if(natno_check IN ('Y', 'y'), natno::VARCHAR, NULL), lopatid || '/' || dob::DATE
+           ]) AS mark
     FROM conform_episodes JOIN ids USING (hesid)
     WHERE NOT is_catch_all
 ), reached AS (

@@ -58,7 +58,8 @@ def stay_length_drivers(spark: SparkSession, source: str) -> DataFrame:
     for cell in cells:
         terms = _terms_of(*cell[:3])
         sums = [*(term * cell.stays for term in terms), Fraction(cell.lengths)]
-        equations = [[a + term * b for a, b in zip(row, sums)] for row, term in zip(equations, terms)]
+        for at, term in enumerate(terms):
+            equations[at] = [so_far + term * more for so_far, more in zip(equations[at], sums)]
 
     stays = sum(cell.stays for cell in cells)
     solution, r_squared = _solve(equations), None

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.functions.generators import computed_once
 from wardledger.operators.conform import conform_episodes, screen_episodes, single_violation
 from wardledger.operators.ordered import ROW_NUMBER, scan_groups
 from wardledger.operators.skew import with_group_values
@@ -30,8 +31,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
         lines.where("line_no != 1 AND line_text != ''")
         .withColumn("fields", F.split("line_text", r"\|"))
         .withColumn("is_whole", F.size("fields") == len(EPISODE_COLUMNS))
-        # The generator keeps later filters from splitting the line again for every field.
-        .withColumn("fields", F.expr("explode(array(if(is_whole, fields, NULL)))"))
+        .withColumn("fields", computed_once("if(is_whole, fields, NULL)"))
         .selectExpr(*lines.columns, "is_whole", *fields)
     )
 
@@ -77,7 +77,7 @@ def summarise_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(files: DataFrame, registered: DataFrame | None = None) -> DataFrame:
+def assess_files(files: DataFrame, registered: DataFrame | None = None) -> DataFrame:
     """Add ``copy_of`` and ``status`` to summarised files.
 
     Among equal files the original is the one that was ``registered`` first, or else the one with
@@ -88,6 +88,7 @@ def judge_files(files: DataFrame, registered: DataFrame | None = None) -> DataFr
         originals = registered.where("copy_of IS NULL").select(*files.columns)
         known = known.unionByName(originals.withColumn("is_new", F.lit(False)))
     original = F.min(F.struct("is_new", "file_id"))
+    copy_of = "if(data_lines > 0, nullif(original.file_id, file_id), NULL)"
     status = (
         "CASE WHEN data_lines = 0 THEN 'empty' WHEN copy_of IS NOT NULL THEN 'copy'"
         " WHEN bad_lines > 0 THEN 'refused' ELSE 'loaded' END"
@@ -95,6 +96,6 @@ def judge_files(files: DataFrame, registered: DataFrame | None = None) -> DataFr
     return (
         with_group_values(known, ["fingerprint", "data_lines"], {"original": original})
         .where("is_new")
-        .withColumn("copy_of", F.expr("if(data_lines > 0, nullif(original.file_id, file_id), NULL)"))
+        .withColumn("copy_of", F.expr(copy_of))
         .selectExpr(*files.columns, "copy_of", f"{status} AS status")
     )

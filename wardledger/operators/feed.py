@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.functions.generators import computed_once
 from wardledger.operators.conform import conform_episodes, screen_episodes, single_violation
 from wardledger.operators.ordered import Following, Previous, RunningSum, scan_groups
 from wardledger.schemas import EPISODE_COLUMNS, EPISODE_KEY
@@ -34,16 +35,14 @@ def conform_messages(feed: DataFrame, columns: Sequence[str] = EPISODE_COLUMNS)
 
     ``outcome`` is ``put``, ``delete``, ``invalid`` or ``unknown_kind``.
     """
-    # The generator keeps a filter on the outcome from checking the episode a second time.
-    outcome = F.expr(f"explode(array({_OUTCOME}))")
     typed = conform_episodes(feed, columns)
-    return typed.withColumn("outcome", outcome).drop("msg_kind", "rejected")
+    return typed.withColumn("outcome", computed_once(_OUTCOME)).drop("msg_kind", "rejected")
 
 
 def screen_messages(feed: DataFrame) -> DataFrame:
     """Every delivery with its ``outcome``; unusable ones are ``rejected``, raw and with reasons.
 
-    A delete is judged by its key alone.
+    Of a delete, only the key is checked.
     """
     reasons = f"""
         CASE

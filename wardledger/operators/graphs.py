@@ -69,7 +69,8 @@ def discounted_values(
         passed_back = lookup_join(moves, ahead, ["target"], lookup_rows=nodes).select(
             "node", F.col("share") * F.col("value") * discount
         )
-        values = materialize(own.union(passed_back).groupBy("node").agg(F.sum("value").alias("value")))
+        parts = own.union(passed_back)
+        values = materialize(parts.groupBy("node").agg(F.sum("value").alias("value")))
     return values
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.categories import admission_flags, category_sql, stay_flags
+from wardledger.functions.generators import computed_once
 from wardledger.functions.money import AMOUNT, total
 from wardledger.functions.parsing import code_form, quoted
 from wardledger.operators.skew import lookup_join
@@ -41,9 +42,7 @@ def flag_stay_conditions(matched: DataFrame, rules: PricingRules = AS_WRITTEN) -
 def classify_spells(matched: DataFrame, rules: PricingRules = AS_WRITTEN) -> DataFrame:
     """Add the seven flags and the ``category`` that follows from them."""
     flagged = flag_stay_conditions(flag_admission_method(matched, rules), rules)
-    # As the output of a generator the category is computed once. As a plain column it would be
-    # copied into every branch of a later filter on the payment.
-    return flagged.withColumn("category", F.expr(f"explode(array({category_sql()}))"))
+    return flagged.withColumn("category", computed_once(category_sql()))
 
 
 def register_sql_functions(spark: SparkSession, rules: PricingRules = AS_WRITTEN) -> None:
@@ -121,16 +120,29 @@ def paid(priced: DataFrame) -> DataFrame:
 
 
 def cost_stays(stays: DataFrame, tariffs: DataFrame, *extras: Column) -> DataFrame:
-    """Add to each stay its ``paid_rows`` and ``total_payment``, which are 0 if nothing is paid.
+    """Replace each stay's codes by its ``paid_rows`` and ``total_payment``, 0 if nothing is paid.
 
     ``extras`` are further aggregates of its priced rows. The regrouping reuses the partitioning
     of the stays, so with a broadcast tariff it needs no shuffle.
     """
-    spells = stays.withColumn("hrgcode", F.explode_outer("hrgcodes"))
-    return (
+    kept = [name for name in stays.columns if name != "hrgcodes"]
+    spells = stays.select(*kept, F.explode_outer("hrgcodes").alias("hrgcode"))
+    return apply_tariffs(spells, tariffs, how="left").groupBy(*kept).agg(*payment_totals(), *extras)
+
+
+def settle_spells(spells: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Add to each spell row its ``total_payment`` and ``outcome``: ``paid``, or why it isn't."""
+    settled = (
         apply_tariffs(spells, tariffs, how="left")
-        .groupBy(*stays.columns)
-        .agg(*payment_totals(), *extras)
+        .groupBy(*spells.columns)
+        .agg(F.count("dt_effect").alias("matches"), *payment_totals())
+    )
+    listed = tariffs.selectExpr("hrgcode", "true AS is_listed").distinct()
+    return lookup_join(settled, listed, ["hrgcode"], "left").selectExpr(
+        *spells.columns,
+        "total_payment",
+        "CASE WHEN paid_rows > 0 THEN 'paid' WHEN matches > 0 THEN 'null_payment'"
+        " WHEN is_listed THEN 'no_tariff_in_force' ELSE 'unknown_hrg' END AS outcome",
     )
 
 

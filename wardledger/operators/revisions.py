@@ -69,7 +69,8 @@ def apply_revisions(history: DataFrame, revisions: DataFrame) -> DataFrame:
         .select("hrgcode", "dt_effect", "latest.*", tariff_year("dt_effect").alias("year"))
     )
     # A code has at most one winner for each day of a year.
-    next_start = F.lead("dt_effect").over(Window.partitionBy("hrgcode", "year").orderBy("dt_effect"))
+    in_year = Window.partitionBy("hrgcode", "year").orderBy("dt_effect")
+    next_start = F.lead("dt_effect").over(in_year)
     year_end = tariff_year_start(F.col("year") + 1)
     revised = winners.withColumn("dt_expire", F.coalesce(next_start, year_end))
 

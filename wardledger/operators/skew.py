@@ -29,7 +29,7 @@ def row_limit(rows: DataFrame, setting: str) -> int:
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that picks out the hot ones, or None if there are none.
 
-    Sizes are judged from a sample. That decides only which path a row takes, never the result.
+    Sizes are estimated from a sample. That affects which path a row takes, never the result.
     """
     threshold = row_limit(rows, HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)

@@ -1,4 +1,4 @@
--- One row per raw episode row and column, with its tidied text and what is wrong with it, if anything.
+-- One row per raw episode row and column, with its tidied text and any violation.
 WITH declared (column_no, column_name, kind, width, required) AS (
     VALUES
         (1, 'spell', 'id', NULL, true), (2, 'epiorder', 'small', NULL, true),

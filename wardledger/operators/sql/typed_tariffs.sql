@@ -11,7 +11,8 @@ WITH chosen AS (
                if(upper(rtrim(ssem_flag, ' ')) = 'NO', NULL, ssem_price)
            ]] AS money_texts,
            [trim(elective_trim, ' '), trim(nonelective_trim, ' ')] AS day_texts,
-           if(upper(rtrim(ssem_flag, ' ')) = 'NO', NULL, trim(replace(ssem_pct, '%', ''), ' ')) AS pct
+           if(upper(rtrim(ssem_flag, ' ')) = 'NO', NULL, trim(replace(ssem_pct, '%', ''), ' '))
+               AS pct
     FROM sheet_rows
 ), parsed AS (
     SELECT *,

@@ -22,8 +22,9 @@ def sheet_layouts(uploads: DataFrame) -> DataFrame:
 
     The leftmost matching header wins. A sheet without a header row misses all of them.
     """
+    first_row = "max(cells) FILTER (WHERE row_no = 1)"
     header_rows = uploads.groupBy("sheet_year").agg(
-        F.expr("max(cells) FILTER (WHERE row_no = 1)").alias("headers")
+        F.expr(f"transform({first_row}, h -> {header_form_sql('h')})").alias("headers")
     )
     positions = [
         f"int(coalesce(array_position(headers, {quoted(header_form(header))}), 0)) AS {cell}_at"
@@ -35,8 +36,7 @@ def sheet_layouts(uploads: DataFrame) -> DataFrame:
         " WHEN size(missing_headers) > 0 THEN 'missing_headers' END"
     )
     return (
-        header_rows.withColumn("headers", F.expr(f"transform(headers, h -> {header_form_sql('h')})"))
-        .selectExpr("sheet_year", *positions)
+        header_rows.selectExpr("sheet_year", *positions)
         .withColumn("missing_headers", F.expr(f"array_compact(array({', '.join(missing)}))"))
         .withColumn("refusal", F.expr(refusal))
     )

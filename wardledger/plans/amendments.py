@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.functions.calendar import each_of, month_of
+from wardledger.functions.calendar import month_of
+from wardledger.functions.generators import each_of
 from wardledger.operators import feed
 from wardledger.operators.adjustments import payment_adjustments
 from wardledger.operators.pricing import apply_tariffs, paid, payment_totals
@@ -39,8 +40,7 @@ def merge_messages(episodes: Table, messages: DataFrame) -> DataFrame:
     incoming = materialize(feed.winning_messages(messages))
     keys, winners = incoming.select(*EPISODE_KEY), incoming
     if episodes.exists():
-        amended = episodes.read().where("msg_id IS NOT NULL").select(*incoming.columns)
-        rivals = lookup_join(amended, keys, EPISODE_KEY, "semi")
+        rivals = episodes.read(matching=keys).where("msg_id IS NOT NULL").select(*incoming.columns)
         winners = feed.winning_messages(incoming.unionByName(rivals))
     episodes.replace_keys(winners.selectExpr(*messages.columns, "false AS rejected"), keys)
     return keys
@@ -78,13 +78,8 @@ class AmendableLedger:
     def amend(self, messages: DataFrame) -> Amendment:
         """Merge usable messages into the episodes, and work out what that does to the payments."""
         stays = materialize(merge_messages(self.episodes, messages).select(*STAY_KEY).distinct())
-        count = stays.count()
-
-        def touched(table: Table) -> DataFrame:
-            return lookup_join(table.read(), stays, STAY_KEY, "semi", lookup_rows=count)
-
-        after = materialize(self._price(touched(self.episodes)))
-        return Amendment(stays, touched(self.payments), after)
+        after = materialize(self._price(self.episodes.read(matching=stays)))
+        return Amendment(stays, self.payments.read(matching=stays), after)
 
     def settle(self, amendment: Amendment) -> None:
         """Replace, add or remove the stored payments of the touched stays."""

@@ -55,17 +55,17 @@ def import_extract_files(
 
 
 def admit_files(lines: DataFrame, store: Warehouse) -> tuple[Table, Table]:
-    """Judge the files that aren't registered yet. Returns the register and the episode table.
+    """Assess the files that aren't registered yet. Returns the register and the episode table.
 
     Episodes are published first, in place of any rows of the same files, and the register second.
-    After a stop between the two, the same files are judged again and none is doubled.
+    After a stop between the two, the same files are assessed again and none is doubled.
     """
     register, episodes = store.table("file_register"), store.table("admitted_episodes")
     registered = register.read() if register.exists() else None
     if registered is not None:
         lines = lookup_join(lines, registered.select("file_id"), ["file_id"], "anti")
     summaries = materialize(extracts.summarise_files(lines))
-    files = materialize(extracts.judge_files(summaries, registered))
+    files = materialize(extracts.assess_files(summaries, registered))
 
     loaded = files.where("status = 'loaded'").select("file_id")
     typed = conform_episodes(extracts.split_fields(lookup_join(lines, loaded, ["file_id"], "semi")))

@@ -167,14 +167,14 @@ def import_price_sheets(
     quarantine = store.table("quarantined_upload_rows", partition_by="sheet_year")
     refusals = store.table("refused_sheets")
     rejected = screened.where("rejected").select(*origin, "violations", "raw")
-    refused = layouts.where("refusal IS NOT NULL").select("sheet_year", "refusal", "missing_headers")
+    refused = layouts.where("refusal IS NOT NULL")
     together(
         spark,
         lambda: tariffs.replace_partitions(
             accepted(screened).select(*origin, *TARIFF_COLUMNS), years
         ),
         lambda: quarantine.replace_partitions(rejected, years),
-        lambda: refusals.replace(refused),
+        lambda: refusals.replace(refused.select("sheet_year", "refusal", "missing_headers")),
     )
     log.info("imported the sheets of %s; any refused ones are in %s", sorted(years), refusals.path)
     return tariffs.read().where(F.col("sheet_year").isin(years))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from wardledger.operators.pricing import apply_tariffs
 from wardledger.operators.spells import build_spells, withholding_reasons
 from wardledger.plans.loading import preprocess
 from wardledger.rules import AS_WRITTEN, CORRECTED, PricingRules
-from wardledger.schemas import PRICING_COLUMNS
+from wardledger.schemas import PRICING_COLUMNS, STAY_KEY
 from wardledger.session import small_table, together
 from wardledger.sources.files import Folder
 from wardledger.sources.staging import Staging
@@ -61,9 +62,51 @@ class PaymentRun(NamedTuple):
     checks: Sequence[Check]
 
 
-def _count(name: str, passed: DataFrame, failed: DataFrame) -> Check:
-    failures = failed.count()
-    return Check(name, passed.count() + failures, failures)
+class _Outcome(NamedTuple):
+    """The rows of one kind that passed their check, and those that failed it, with reasons."""
+
+    passed: DataFrame
+    failed: DataFrame
+
+
+def _work_out(
+    raw_episodes: DataFrame,
+    sheets: Mapping[int, DataFrame],
+    working: Warehouse,
+    rules: PricingRules,
+    date_format: str | None,
+) -> dict[str, _Outcome]:
+    """Check and price everything into working tables.
+
+    The raw episodes are read and parsed once; later steps read the few columns that they need.
+    """
+    episodes, tariffs = preprocess(
+        raw_episodes, sheets, working, rules, PRICING_COLUMNS, date_format
+    )
+    history, priced = tariffs.history.read(), working.screened_table("priced")
+    priced.replace(
+        apply_tariffs(build_spells(episodes.read()), history, rules).selectExpr(
+            *_PAID_COLUMNS, f"{_WHY_UNPAID} AS reason", "final_payment IS NULL AS rejected"
+        )
+    )
+    bad_episodes = episodes.quarantine().select(*STAY_KEY, "violations", "raw")
+    return {
+        "episodes": _Outcome(episodes.accepted(), bad_episodes),
+        "sheets": _Outcome(history, tariffs.quarantine.read()),
+        "payments": _Outcome(priced.accepted().select(*_PAID_COLUMNS), priced.quarantine()),
+    }
+
+
+def _count(name: str, outcome: _Outcome) -> Check:
+    failures = outcome.failed.count()
+    return Check(name, outcome.passed.count() + failures, failures)
+
+
+def _set_aside(outcomes: Mapping[str, _Outcome], area: Warehouse) -> None:
+    faults = {kind: outcome.failed for kind, outcome in outcomes.items()}
+    faults["stays"] = withholding_reasons(faults["episodes"]).drop("accepted_rows")
+    writes = [partial(area.table(kind).replace, rows) for kind, rows in faults.items()]
+    together(area.spark, *writes)
 
 
 def publish_payments(
@@ -76,52 +119,25 @@ def publish_payments(
 ) -> PaymentRun:
     """Price raw episodes by the sheets of any tariff years, and replace the payments table.
 
-    Each rule set has its own table, ``payments_<name>``. Rejected episodes and sheet rows,
-    withheld stays and null payments go to quarantine tables beside it. With
-    ``on_invalid="raise"`` any of them raises ``PaymentsRefused`` before payments are published.
-
-    The raw episodes are read and parsed once. The later steps work from working tables of the few
-    columns that they need, which are removed when the run ends.
+    Each rule set has its own table, ``payments_<rules>``. Rejected ``episodes`` and rows of
+    ``sheets``, withheld ``stays`` and null ``payments`` go to tables of those names under
+    ``payments_<rules>_quarantine``. With ``on_invalid="raise"`` any of them raises
+    ``PaymentsRefused`` instead, and they are listed under ``payments_<rules>_refusal``.
     """
     check_policy(on_invalid)
     spark, name = store.spark, f"payments_{rules.name}"
-
-    def set_aside(kind: str, rows: DataFrame) -> None:
-        store.table(f"{name}_quarantine/{kind}").replace(rows)
-
     with Folder.for_working_tables(spark) as folder:
         working = Warehouse(spark, folder.path)
-        episodes, tariffs = preprocess(
-            raw_episodes, sheets, working, rules, PRICING_COLUMNS, date_format
-        )
-        history, bad_sheet_rows = tariffs.history.read(), tariffs.quarantine.read()
-        bad_episodes = episodes.quarantine().select("hesid", "spell", "violations", "raw")
-        amounts = apply_tariffs(build_spells(episodes.read()), history, rules).selectExpr(
-            *_PAID_COLUMNS, f"{_WHY_UNPAID} AS reason", "final_payment IS NULL AS rejected"
-        )
-        priced = working.screened_table("priced")
-        together(
-            spark,
-            lambda: priced.replace(amounts),
-            lambda: set_aside("episodes", bad_episodes),
-            lambda: set_aside("stays", withholding_reasons(bad_episodes).drop("accepted_rows")),
-            lambda: set_aside("sheet_rows", bad_sheet_rows),
-        )
-        paid, unpaid = priced.accepted().select(*_PAID_COLUMNS), priced.quarantine()
-        set_aside("null_payments", unpaid)
-
+        outcomes = _work_out(raw_episodes, sheets, working, rules, date_format)
         checks = []
         if on_invalid == "raise":
-            checks = together(
-                spark,
-                lambda: _count("episodes", episodes.accepted(), bad_episodes),
-                lambda: _count("sheets", history, bad_sheet_rows),
-                lambda: _count("payments", paid, unpaid),
-            )
-            if any(check.rows_failed for check in checks):
-                raise PaymentsRefused(checks)
+            checks = together(spark, *(partial(_count, *item) for item in outcomes.items()))
+        if any(check.rows_failed for check in checks):
+            _set_aside(outcomes, store.area(f"{name}_refusal"))
+            raise PaymentsRefused(checks)
+        _set_aside(outcomes, store.area(f"{name}_quarantine"))
         table = store.table(name)
-        table.replace(add_surrogate_key(paid, "rid"))
+        table.replace(add_surrogate_key(outcomes["payments"].passed, "rid"))
     return PaymentRun(table, checks)
 
 

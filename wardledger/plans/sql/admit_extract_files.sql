@@ -1,6 +1,7 @@
 WITH files AS (
     SELECT file_id,
-           list(line_text ORDER BY line_no) FILTER (WHERE line_no <> 1 AND line_text <> '') AS content,
+           list(line_text ORDER BY line_no) FILTER (WHERE line_no <> 1 AND line_text <> '')
+               AS content,
            coalesce(len(content), 0) AS data_lines,
            data_lines - count(good.hesid) AS bad_lines
     FROM extract_lines LEFT JOIN import_extract_files AS good USING (file_id, line_no)

@@ -1,7 +1,7 @@
 WITH usable AS (
     SELECT hesid, spell, epiorder, msg_id, sent_at, outcome, hrgcode, epiend,
            list_value(UNPACK(COLUMNS(* EXCLUDE (msg_id, sent_at))::VARCHAR)) AS content
-    FROM judged_messages
+    FROM message_outcomes
     WHERE outcome IN ('put', 'delete')
 ), changes AS (
     SELECT * FROM usable

@@ -9,8 +9,8 @@ from wardledger.functions.calendar import tariff_year
 from wardledger.functions.money import total
 from wardledger.operators import pricing
 from wardledger.operators.quantiles import cumulative_histogram, quantile
-from wardledger.operators.skew import lookup_join
-from wardledger.operators.spells import roll_up_stays
+from wardledger.operators.skew import lookup_join, with_group_values
+from wardledger.operators.spells import build_spells, roll_up_stays
 from wardledger.plans import views
 from wardledger.rules import AS_WRITTEN, CORRECTED
 from wardledger.schemas import SPELL_KEY, STAY_KEY, TARIFF_VALUES
@@ -29,6 +29,7 @@ def payment_sense_check(spark: SparkSession, source: str) -> DataFrame:
         "episode_rows",
         "withheld",
         "if(withheld, NULL, hrgcodes) AS hrgcodes",
+        "if(withheld, 0, size(hrgcodes)) AS spell_rows",
         "if(withheld, NULL, speldur) AS speldur",
         "spelend",
         "admimeth",
@@ -45,7 +46,7 @@ def payment_sense_check(spark: SparkSession, source: str) -> DataFrame:
         F.expr("coalesce(sum(episode_rows), 0) AS staged_rows"),
         F.expr("count_if(NOT withheld) AS clean_stays"),
         F.expr("count_if(withheld AND hesid IS NOT NULL AND spell IS NOT NULL) AS withheld_stays"),
-        F.expr("coalesce(sum(array_size(hrgcodes)), 0) AS spell_rows"),
+        F.expr("coalesce(sum(spell_rows), 0) AS spell_rows"),
         F.expr("avg(int(speldur = 0)) AS same_day_share"),
         F.expr("max(speldur) AS max_speldur"),
         F.expr("coalesce(sum(paid_rows), 0) AS paid_rows"),
@@ -59,18 +60,51 @@ def payment_sense_check(spark: SparkSession, source: str) -> DataFrame:
 def unpaid_spells(spark: SparkSession, source: str) -> DataFrame:
     """The spell rows that the payment job leaves out, each with its reason."""
     spells, tariffs = views.spells_and_tariffs(spark, source)
-    outcomes = (
-        pricing.apply_tariffs(spells, tariffs, how="left")
-        .groupBy(*SPELL_KEY, "spelend", "speldur")
-        .agg(F.count("dt_effect").alias("matches"), F.count("final_payment").alias("paid_rows"))
+    unpaid = pricing.settle_spells(spells, tariffs).where("outcome != 'paid'")
+    return unpaid.selectExpr(*SPELL_KEY, "spelend", "speldur", "outcome AS reason")
+
+
+def episode_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Account for every staged row: it ends up in a paid spell, or is lost for one named reason."""
+    episodes = materialize(views.episodes(spark, source))
+    settled = pricing.settle_spells(build_spells(episodes), views.tariff_history(spark, source))
+    outcome = (
+        "CASE WHEN hesid IS NULL OR spell IS NULL THEN 'no_stay' WHEN rejected THEN 'rejected'"
+        " ELSE coalesce(max(outcome), 'withheld') END AS outcome"
     )
-    listed = tariffs.selectExpr("hrgcode", "true AS is_listed").distinct()
-    return lookup_join(outcomes.where("paid_rows = 0"), listed, ["hrgcode"], "left").selectExpr(
-        *SPELL_KEY,
-        "spelend",
-        "speldur",
-        "CASE WHEN matches > 0 THEN 'null_payment' WHEN is_listed THEN 'no_tariff_in_force'"
-        " ELSE 'unknown_hrg' END AS reason",
+    # Stacking the two sides instead of joining them lets a huge stay be counted where it lies.
+    return (
+        settled.selectExpr(*SPELL_KEY, "false AS rejected", "outcome", "total_payment")
+        .unionByName(episodes.select(*SPELL_KEY, "rejected"), allowMissingColumns=True)
+        .groupBy(*SPELL_KEY, "rejected")
+        .agg(
+            F.expr("count_if(outcome IS NULL) AS episode_rows"),
+            F.expr(outcome),
+            F.max("total_payment").alias("total_payment"),
+        )
+        .groupBy("outcome")
+        .agg(
+            F.sum("episode_rows").alias("episode_rows"),
+            F.count_distinct(*STAY_KEY).alias("stays"),
+            total("total_payment").alias("total_payment"),
+        )
+    )
+
+
+def duplicate_stays(spark: SparkSession, source: str) -> DataFrame:
+    """Stays that were entered again under a higher number, and what the repeat is paid.
+
+    A repeat has the same patient, admission and discharge times and codes. Most stays have no
+    night, so a search for overlapping nights misses these.
+    """
+    stays = views.clean_stays(spark, source).withColumn("codes", F.sort_array("hrgcodes"))
+    same = ("hesid", "spelstart", "spelend", "codes")
+    costed = pricing.cost_stays(stays, views.tariff_history(spark, source))
+    costed = materialize(costed.select(*same, "spell", "total_payment"))
+    return (
+        with_group_values(costed, same, {"duplicate_of": F.min("spell")})
+        .where("spell > duplicate_of")
+        .select(*STAY_KEY, "duplicate_of", "spelstart", "spelend", "total_payment")
     )
 
 
@@ -140,9 +174,9 @@ def rule_set_impact(spark: SparkSession, source: str) -> DataFrame:
         lambda: views.tariff_history(spark, source, CORRECTED),
     )
     # The spells are built and matched once, against both histories, each marked with its side.
-    tariffs = written.selectExpr("*", "true AS is_written").union(corrected.selectExpr("*", "false"))
+    both = written.selectExpr("*", "true AS is_written").union(corrected.selectExpr("*", "false"))
     sides = (
-        pricing.apply_tariffs(spells, tariffs, AS_WRITTEN)
+        pricing.apply_tariffs(spells, both, AS_WRITTEN)
         .withColumn("written", F.expr("if(is_written, final_payment, NULL)"))
         .transform(pricing.price_spells, CORRECTED)
         .withColumn("corrected", F.expr("if(is_written, NULL, final_payment)"))

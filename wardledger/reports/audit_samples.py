@@ -49,7 +49,7 @@ def stratified_audit_sample(spark: SparkSession, source: str, one_in: int = 100)
 
 
 def monetary_unit_sample(spark: SparkSession, source: str, points: int = 200) -> DataFrame:
-    """The stays that hold evenly spaced points of each year's total, so that costly ones are likelier.
+    """Select stays in proportion to their payment, at evenly spaced points of each year's total.
 
     The points are the middles of ``points`` equal parts of the total, in exact arithmetic.
     """

@@ -52,7 +52,7 @@ def profile_staged_columns(spark: SparkSession, source: str) -> DataFrame:
     for number, field in enumerate(EPISODE_FIELDS, start=1):
         numbers[field.declared].append(str(number))
     is_of = {declared: f"column_no IN ({', '.join(each)})" for declared, each in numbers.items()}
-    readable = " ".join(f"WHEN {test} THEN {kind.readable('value')}" for kind, test in is_of.items())
+    readable = " ".join(f"WHEN {is_of[kind]} THEN {kind.readable('value')}" for kind in is_of)
     is_silent_zero = f"({is_of[TINY]} OR {is_of[SMALL]}) AND {SMALL.is_placeholder('value')}"
 
     stacked = ", ".join(f"{no}, string({name})" for no, name in enumerate(EPISODE_COLUMNS, start=1))
@@ -133,18 +133,21 @@ def inconsistent_stays(spark: SparkSession, source: str) -> DataFrame:
         .where("suspect")
         .select(*STAY_KEY)
     )
-    stacked = ", ".join(f"'{fact}', string({fact})" for fact in facts)
-    values = (
+    pairs = ", ".join(f"'{fact}', string({fact})" for fact in facts)
+    each_fact = f"stack({len(facts)}, {pairs}) AS (column_name, value)"
+    return (
         lookup_join(episodes, suspects, STAY_KEY, "semi")
-        .selectExpr(*STAY_KEY, f"{EPISODE_ORDER} AS place", f"stack(4, {stacked}) AS (column_name, value)")
+        .selectExpr(*STAY_KEY, f"{EPISODE_ORDER} AS place", each_fact)
         .groupBy(*STAY_KEY, "column_name", "value")
         .agg(F.count("*").alias("value_rows"), F.min("place").alias("first_place"))
+        .groupBy(*STAY_KEY, "column_name")
+        .agg(
+            F.count("*").alias("distinct_values"),
+            F.sum("value_rows").alias("episode_rows"),
+            F.expr("sum(value_rows) - min_by(value_rows, first_place)").alias("overruled_rows"),
+        )
+        .where("distinct_values > 1")
     )
-    return values.groupBy(*STAY_KEY, "column_name").agg(
-        F.count("*").alias("distinct_values"),
-        F.sum("value_rows").alias("episode_rows"),
-        F.expr("sum(value_rows) - min_by(value_rows, first_place)").alias("overruled_rows"),
-    ).where("distinct_values > 1")
 
 
 def derived_field_audit(spark: SparkSession, source: str) -> DataFrame:

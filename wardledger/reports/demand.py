@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.calendar import FIRST_DAY, LAST_DAY, date_range, each_of, month_of
+from wardledger.functions.calendar import FIRST_DAY, LAST_DAY, date_range, month_of
 from wardledger.functions.categories import ADMISSION_GROUPS, admission_group, is_emergency
+from wardledger.functions.generators import each_of
 from wardledger.operators.quantiles import cumulative_histogram, quantile
 from wardledger.operators.timelines import dated_stays, stay_events
 from wardledger.plans import views
@@ -46,13 +47,11 @@ def elective_waiting_times(spark: SparkSession, source: str) -> DataFrame:
     """How long patients waited for planned admissions, by month of admission."""
     # Dates before 1900 stand for "no decision to admit".
     decided = F.expr("min(elecdate) FILTER (WHERE year(elecdate) >= 1900) AS decided")
+    days = F.datediff("spelstart", "decided")
     waits = (
         views.clean_stays(spark, source, decided, using=["elecdate"])
         .where(admission_group() == "planned")
-        .select(
-            month_of("spelstart").alias("admission_month"),
-            F.expr("if(date(decided) <= date(spelstart), datediff(spelstart, decided), NULL) AS wait"),
-        )
+        .withColumns({"admission_month": month_of("spelstart"), "wait": F.when(days >= 0, days)})
     )
     return (
         cumulative_histogram(waits, ["admission_month"], "wait")

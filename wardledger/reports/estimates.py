@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.functions.calendar import each_of, month_of, period_labels
+from wardledger.functions.calendar import month_of, period_labels
 from wardledger.functions.categories import chapter
+from wardledger.functions.generators import each_of
 from wardledger.operators.quantiles import cumulative_histogram, quantile
 from wardledger.plans import views
 from wardledger.session import materialize

@@ -11,12 +11,12 @@ from wardledger.functions.calendar import (
     LAST_DAY,
     LATEST_YEAR,
     date_range,
-    each_of,
     month_of,
     period_labels,
     tariff_year,
 )
 from wardledger.functions.categories import CATEGORIES, chapter
+from wardledger.functions.generators import each_of
 from wardledger.functions.money import ratio, total
 from wardledger.operators.ordered import ROW_NUMBER, GroupSum, scan_large_groups
 from wardledger.operators.pricing import apply_tariffs, payment_totals
@@ -178,11 +178,12 @@ def monthly_income_accrual(spark: SparkSession, source: str) -> DataFrame:
 
 def year_to_date_payments(spark: SparkSession, source: str) -> DataFrame:
     """Payments for every day and category, with year-to-date and trailing 28-day totals."""
-    every_day = date_range(spark, "discharge_date", FIRST_DAY, LAST_DAY)
+    days = date_range(spark, "discharge_date", FIRST_DAY, LAST_DAY)
+    every_day = days.withColumn("category", each_of(CATEGORIES))
     daily = (
         views.paid_rows(spark, source)
         .selectExpr("date(spelend) AS discharge_date", "category", "final_payment")
-        .unionByName(every_day.withColumn("category", each_of(CATEGORIES)), allowMissingColumns=True)
+        .unionByName(every_day, allowMissingColumns=True)
         .groupBy("discharge_date", "category")
         .agg(F.count("final_payment").alias("paid_rows"), total("final_payment").alias("day_total"))
     )

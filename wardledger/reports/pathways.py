@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.money import ratio
 from wardledger.operators import timelines
 from wardledger.operators.graphs import discounted_values
+from wardledger.operators.pricing import cost_stays
 from wardledger.plans import views
 from wardledger.schemas import STAY_KEY
 from wardledger.session import materialize
@@ -33,12 +36,16 @@ def continuous_care_periods(spark: SparkSession, source: str) -> DataFrame:
     return timelines.care_periods(timelines.dated_stays(views.costed_stays(spark, source)))
 
 
-def _code_pairs(stays: DataFrame, *extras: Column, using: tuple[str, ...] = ()) -> DataFrame:
-    """Stays counted by their smallest code and the next stay's, which is null if none follows."""
-    coded = timelines.dated_stays(stays).select(
-        "hesid", *timelines.STAY_ORDER, F.array_min("hrgcodes").alias("code"), *using
-    )
-    pairs = timelines.with_next_code(coded).groupBy(F.col("code").alias("from_code"), "to_code")
+def _coded_stays(spark: SparkSession, source: str) -> DataFrame:
+    """The dated stays, each going by its smallest ``code``."""
+    stays = timelines.dated_stays(views.clean_stays(spark, source))
+    return stays.withColumn("code", F.array_min("hrgcodes"))
+
+
+def _code_pairs(stays: DataFrame, *extras: Column, using: Sequence[str] = ()) -> DataFrame:
+    """Coded stays counted by their own and the next stay's code, which is null if none follows."""
+    linked = timelines.with_next_code(stays.select("hesid", *timelines.STAY_ORDER, "code", *using))
+    pairs = linked.groupBy(F.col("code").alias("from_code"), "to_code")
     # The window holds one row per code that can follow.
     share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_code"))
     return pairs.agg(F.count("*").alias("moves"), *extras).withColumn("move_share", share)
@@ -46,7 +53,7 @@ def _code_pairs(stays: DataFrame, *extras: Column, using: tuple[str, ...] = ())
 
 def hrg_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Care pathways: which code follows which for the same patient within 90 days."""
-    pairs = _code_pairs(views.clean_stays(spark, source), F.avg("gap_days").alias("mean_gap_days"))
+    pairs = _code_pairs(_coded_stays(spark, source), F.avg("gap_days").alias("mean_gap_days"))
     return pairs.where("to_code IS NOT NULL")
 
 
@@ -54,7 +61,7 @@ def expected_pathway_payment(spark: SparkSession, source: str) -> DataFrame:
     """What a stay under each code costs together with the chain of stays that tends to follow."""
     pairs = materialize(
         _code_pairs(
-            views.costed_stays(spark, source),
+            cost_stays(_coded_stays(spark, source), views.tariff_history(spark, source)),
             F.expr("count_if(paid_rows > 0) AS paid_stays"),
             F.expr("sum(total_payment) AS paid"),
             using=("paid_rows", "total_payment"),

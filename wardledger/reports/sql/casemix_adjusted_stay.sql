@@ -7,7 +7,8 @@ WITH expectations AS (
     WHERE speldur >= 0 AND admiage BETWEEN 0 AND 120
 )
 SELECT coalesce(band, 'all') AS age_band, coalesce(day_no, 0) AS admission_weekday,
-       count(*) AS spell_rows, sum(speldur)::BIGINT AS observed_days, sum(expected) AS expected_days,
+       count(*) AS spell_rows, sum(speldur)::BIGINT AS observed_days,
+       sum(expected) AS expected_days,
        observed_days / nullif(expected_days, 0) AS stay_ratio
 FROM expectations
 GROUP BY CUBE (band, day_no)

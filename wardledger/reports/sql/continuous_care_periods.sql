@@ -11,6 +11,7 @@ WITH marked AS (
 SELECT hesid, period_start, max(discharge_date) AS period_end, count(*) AS stays,
        coalesce(sum(paid), 0) AS total_payment
 FROM (
-    SELECT *, max(opens) OVER (PARTITION BY hesid ORDER BY admission_date) AS period_start FROM marked
+    SELECT *, max(opens) OVER (PARTITION BY hesid ORDER BY admission_date) AS period_start
+    FROM marked
 )
 GROUP BY ALL

@@ -6,7 +6,8 @@ WITH variants AS (
     QUALIFY max(epiend)::DATE <> lead(min(epistart)::DATE) OVER (
         PARTITION BY hesid, spell ORDER BY epiorder)
 )
-SELECT hesid, spell, sum(copies)::BIGINT AS episode_rows, count(DISTINCT epiorder) AS distinct_orders,
+SELECT hesid, spell, sum(copies)::BIGINT AS episode_rows,
+       count(DISTINCT epiorder) AS distinct_orders,
        max(copies) > 1 AS has_repeats,
        count(*) > distinct_orders AS has_order_tie,
        list_sort(list(DISTINCT epiorder)) <> generate_series(1, distinct_orders) AS has_order_gap,

@@ -6,7 +6,8 @@ WITH facts AS (
     FROM clean_episodes AS e
         JOIN (SELECT DISTINCT * EXCLUDE (hrgcode) FROM build_spells) AS s USING (hesid, spell)
 )
-SELECT hesid, spell, column_name, count(DISTINCT [own]) AS distinct_values, count(*) AS episode_rows,
+SELECT hesid, spell, column_name, count(DISTINCT [own]) AS distinct_values,
+       count(*) AS episode_rows,
        count(*) FILTER (own IS DISTINCT FROM kept) AS overruled_rows
 FROM facts
 GROUP BY hesid, spell, column_name

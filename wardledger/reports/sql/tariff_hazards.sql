@@ -1,6 +1,7 @@
 WITH listings AS (
     SELECT hrgcode, dt_effect, dt_expire, count(*) AS tariff_rows, count(DISTINCT t) AS variants,
-           flatten(list([trf_dayc, trf_oelec, trf_nelec, trim_oelec, trim_nelec, trim_pay])) AS needed,
+           flatten(list([trf_dayc, trf_oelec, trf_nelec, trim_oelec, trim_nelec, trim_pay]))
+               AS needed,
            count(*) OVER (PARTITION BY hrgcode) AS years_listed
     FROM load_tariff_history AS t
     GROUP BY hrgcode, dt_effect, dt_expire
@@ -14,8 +15,10 @@ WITH listings AS (
     ]) AS hazard
     FROM listings
 )
-SELECT h.hrgcode, year(dt_effect)::INTEGER AS tariff_year, hazard, tariff_rows, count(hesid) AS spell_rows
+SELECT h.hrgcode, year(dt_effect)::INTEGER AS tariff_year, hazard, tariff_rows,
+       count(hesid) AS spell_rows
 FROM hazards AS h
-    LEFT JOIN build_spells AS s ON s.hrgcode = h.hrgcode AND dt_effect <= spelend AND spelend < dt_expire
+    LEFT JOIN build_spells AS s
+        ON s.hrgcode = h.hrgcode AND dt_effect <= spelend AND spelend < dt_expire
 WHERE hazard IS NOT NULL
 GROUP BY ALL

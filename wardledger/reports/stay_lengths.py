@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.calendar import each_of
 from wardledger.functions.categories import admission_group
+from wardledger.functions.generators import each_of
 from wardledger.functions.money import ratio, total
 from wardledger.operators.pricing import add_excess_days
 from wardledger.operators.quantiles import cumulative_histogram, quantile
@@ -39,12 +39,13 @@ def casemix_adjusted_stay(spark: SparkSession, source: str) -> DataFrame:
         )
         .agg(F.count("*").alias("spell_rows"), F.sum("speldur").alias("observed_days"))
     )
+    measures = ("spell_rows", "observed_days", "expected_days")
     casemix = Window.partitionBy("hrgcode", "admission_group")
     mean_days = F.sum("observed_days").over(casemix) / F.sum("spell_rows").over(casemix)
     return (
         cells.withColumn("expected_days", F.col("spell_rows") * mean_days)
         .cube("age_band", "admission_weekday")
-        .agg(*(F.sum(name).alias(name) for name in ("spell_rows", "observed_days", "expected_days")))
+        .agg(*(F.sum(name).alias(name) for name in measures))
         .fillna({"age_band": "all", "admission_weekday": 0})
         .withColumn("stay_ratio", ratio(F.col("observed_days"), F.col("expected_days")))
     )
@@ -118,7 +119,7 @@ def converged_trimmed_stay(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("hrgcode", F.col("speldur").alias("longest"))
         .count()
         .withColumns(sums)
-        .selectExpr("hrgcode", "struct(longest, n, days, n * squares - days * days AS spread) AS cut")
+        .withColumn("cut", F.expr("struct(longest, n, days, n * squares - days * days AS spread)"))
         .groupBy("hrgcode")
         # One entry per distinct length: the calendar limits this list, not the number of stays.
         .agg(F.sort_array(F.collect_list("cut"), asc=False).alias("cuts"))
@@ -131,7 +132,8 @@ def converged_trimmed_stay(spark: SparkSession, source: str) -> DataFrame:
             struct(cut AS kept, state.passes + 1 AS passes),
             state))
     """
-    return candidates.selectExpr("hrgcode", "cuts[0].n AS started", f"inline(array({walk}))").selectExpr(
+    settled = candidates.selectExpr("hrgcode", "cuts[0].n AS started", f"inline(array({walk}))")
+    return settled.selectExpr(
         "hrgcode",
         "bigint(started) AS spell_rows",
         "bigint(kept.n) AS kept_rows",

@@ -22,7 +22,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Jobs share the code that parses episodes; these let them reuse it once it is compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
@@ -77,7 +79,7 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them have ended by the time this returns or raises.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        # Each thread needs its own copy of the caller's job group and other local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -31,6 +31,9 @@ from wardledger.schemas import PAYMENT_COLUMNS
 from wardledger.session import fresh_folder, together
 from wardledger.sources.files import Folder
 
+# A stream adds a change with every batch. This keeps the number of folders to read in bounds.
+CHANGES_BEFORE_COMPACTION = 250
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -78,8 +81,12 @@ class Table:
         version = self._current()
         return [f"{self.path}/{name}" for name in version.row_folders + version.key_folders]
 
-    def read(self) -> DataFrame:
-        """The current rows, with the schema they were written with. Later changes don't show."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, with the schema they were written with. Later changes don't show.
+
+        ``matching`` holds distinct values of some key columns, and selects the rows that have them.
+        It is applied first, so looking up a few keys doesn't shuffle a large table.
+        """
         version = self._current()
         if version.schema is None:
             raise TableStateError(f"no table has been published at {self.path}")
@@ -87,15 +94,27 @@ class Table:
         if not version.row_folders:
             nothing = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self._spark.range(0).select(*nothing)
-        rows = self._load("rows", version.row_folders, schema)
+        wanted = None if matching is None else matching.count()
+
+        def load(kind: str, folders: Sequence[str], columns: Sequence[str]) -> DataFrame:
+            stored = self._spark.read.load(
+                [f"{self.path}/{name}" for name in folders],
+                self._format,
+                StructType([schema[name] for name in columns]),
+                basePath=f"{self.path}/{kind}",
+                **self._options,
+            )
+            if matching is None:
+                return stored
+            return lookup_join(stored, matching, matching.columns, "semi", lookup_rows=wanted)
+
+        rows = load("rows", version.row_folders, schema.names)
         if version.key_folders:
             key = version.key_columns
-            replaced = (
-                self._load("keys", version.key_folders, StructType([schema[name] for name in key]))
-                .groupBy(*key)
-                .agg(F.max("table_version").alias("replaced_in"))
-            )
-            rows = lookup_join(rows, replaced, key, "anti", where="table_version < replaced_in")
+            changes = load("keys", version.key_folders, key)
+            latest = changes.groupBy(*key).agg(F.max("table_version").alias("replaced_in"))
+            is_older = "table_version < replaced_in"
+            rows = lookup_join(rows, latest, key, "anti", is_older, lookup_rows=changes.count())
         return rows.select(*(f"`{name}`" for name in schema.names))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -111,6 +130,7 @@ class Table:
         if not old.has_applied(batch_id):
             folders = self._write("rows", rows, old, self._partition_by)
             self._publish(old, rows, batch_id, row_folders=old.row_folders + folders)
+            self._compact_if_due(old)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Replace the partitions of the given numbers or dates, and leave the others untouched."""
@@ -148,26 +168,23 @@ class Table:
                 key_folders=old.key_folders + key_folders,
                 key_columns=keys.columns,
             )
+            self._compact_if_due(old)
 
     def compact(self) -> None:
         """Rewrite the table as one change, which makes it cheap to read after many small ones."""
         self.replace(self.read())
 
+    def _compact_if_due(self, old: _Version) -> None:
+        changes = {folder.split("/")[1] for folder in old.row_folders + old.key_folders}
+        if len(changes) >= CHANGES_BEFORE_COMPACTION:
+            self.compact()
+
     def _current(self) -> _Version:
         published = self._folder.list("versions")
         if not published:
             return _Version()
         return _Version(**json.loads(self._folder.read_text(f"versions/{published[-1]}")))
 
-    def _load(self, kind: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self._spark.read.load(
-            [f"{self.path}/{name}" for name in folders],
-            self._format,
-            schema,
-            basePath=f"{self.path}/{kind}",
-            **self._options,
-        )
-
     def _write(
         self, kind: str, rows: DataFrame, old: _Version, partition_by: str | None
     ) -> list[str]:

@@ -11,10 +11,10 @@ from wardledger.operators.ordered import ROW_NUMBER, scan_groups
 def scan_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the UTF-8 files in a folder: ``file_id``, ``line_no`` and ``line_text``.
 
-    A file called ``<number>.<anything>`` has that number as its id; any other gets a hash of its
-    name. A large file is read in blocks by many tasks, and its lines are numbered afterwards.
+    A file called ``<number>.txt`` has that number as its id; any other gets a hash of its name.
+    A large file is read in blocks by many tasks, and its lines are numbered afterwards.
     """
-    number = r"regexp_extract(_metadata.file_name, r'^(0|-?[1-9]\d*)(\.|\z)')"
+    number = r"regexp_extract(_metadata.file_name, r'^(0|-?[1-9]\d*)\.txt\z')"
     lines = spark.read.text(folder, lineSep="\n").selectExpr(
         f"coalesce(try_cast(nullif({number}, '') AS bigint), xxhash64(_metadata.file_name))"
         " AS file_id",

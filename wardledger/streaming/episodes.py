@@ -53,7 +53,7 @@ def stream_daily_admissions(
     table = store.table("counts")
     raw = Staging(spark, source).episode_stream(pace.max_batch_bytes)
     is_child = f"admiage < {AS_WRITTEN.adult_age}"
-    # A child's stay is entered twice, since it may be known as an adult's before it is as a child's.
+    # A child's stay is entered once per count, since an episode with an adult age may come first.
     entries = (
         accepted(conform_episodes(raw, (*EPISODE_KEY, "admidate", "admimeth", "admiage")))
         .where("epiorder = 1")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardledger.functions.calendar import month_of
 from wardledger.functions.money import total
 from wardledger.operators import feed
-from wardledger.operators.skew import lookup_join
 from wardledger.plans.amendments import AmendableLedger, merge_messages
 from wardledger.schemas import EPISODE_KEY, PRICING_COLUMNS, STAY_KEY
 from wardledger.session import materialize
@@ -72,7 +71,8 @@ def stream_amended_totals(
         ledger.settle(amendment)
 
     deliveries = Staging(spark, source).feed_stream(pace.max_batch_bytes)
-    run_streams(store, pace, Sink("messages", feed.usable_messages(deliveries, PRICING_COLUMNS), apply))
+    messages = feed.usable_messages(deliveries, PRICING_COLUMNS)
+    run_streams(store, pace, Sink("messages", messages, apply))
     return totals.read()
 
 
@@ -88,7 +88,7 @@ def stream_stay_completion(
 
     def update(messages: DataFrame, batch_id: int) -> None:
         stays = materialize(merge_messages(episodes, messages).select(*STAY_KEY).distinct())
-        current = lookup_join(episodes.read().where("NOT deleted"), stays, STAY_KEY, "semi")
+        current = episodes.read(matching=stays).where("NOT deleted")
         rows = current.groupBy(*STAY_KEY).agg(
             F.expr("int(count(*)) AS episodes_held"),
             F.expr("int(max(numepisodesinspell)) AS episodes_expected"),

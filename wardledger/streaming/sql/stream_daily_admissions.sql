@@ -1,6 +1,7 @@
 SELECT admidate::DATE AS admission_date,
        CASE WHEN regexp_full_match(admimeth, '2[1-58A-D]') THEN 'emergency'
-            WHEN regexp_full_match(admimeth, '1[1-3]') THEN 'planned' ELSE 'other' END AS admission_group,
+            WHEN regexp_full_match(admimeth, '1[1-3]') THEN 'planned'
+            ELSE 'other' END AS admission_group,
        count(DISTINCT (hesid, spell)) AS admissions,
        count(DISTINCT (hesid, spell)) FILTER (admiage < 19) AS child_admissions
 FROM conform_episodes

@@ -1 +1 @@
-SELECT msg_id, sent_at, outcome, hesid, spell, epiorder FROM judged_messages
+SELECT msg_id, sent_at, outcome, hesid, spell, epiorder FROM message_outcomes
