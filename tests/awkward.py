@@ -7,7 +7,16 @@ lists, so that rare coincidences happen all the time.
 import random
 from datetime import date, timedelta
 
-from tests.builders import delivered_file, episode, line, message, revision, sheet_row, stage, upload
+from tests.builders import (
+    delivered_file,
+    episode,
+    line,
+    message,
+    revision,
+    sheet_row,
+    stage,
+    upload,
+)
 from wardledger.schemas import EPISODE_COLUMNS, SHEET_HEADERS
 
 CODES = ["AA01A", "AA01A", "aa01a ", "BB02B", "CC03C", " CC03C", "", 'é,"\\\r\n', "DD04D", "ZZ99Z"]
@@ -15,10 +24,13 @@ JUNK = [None, "", "-", " 7 ", "+007", "-0", "1.0", "256", "n/a", "２", "1\t", "
 JUNK += ["2017-02-29", "2017-06-01T10:00:00", "1752-12-31", "2017-06-01 24:00:00", "x" * 3000]
 PRICES = ["100", "£1,250.50", " 80 ", "0.00005", "-40", "700", "910", "333.3333", "0", "-", "- "]
 ODD_PRICES = [None, " -", "", "tbc", "1e3", "999999999999999.9999", "1000000000000000"]
+YEAR_ENDS = [date(2017, 3, 28), date(2017, 12, 28), date(2018, 3, 27), date(2019, 3, 28)]
+SENT = ["2017-09-30 23:59:59", "2017-10-01", "2018-04-01", "2018-04-27", "2019-06-01"]
+EFFECTIVE = ["2017-03-31", "2017-04-01", "2018-01-01", "2018-03-31", "2018-04-01", "2019-03-31"]
 
 
 def _episode(rng, **key):
-    start = rng.choice([date(2017, 3, 28), date(2017, 12, 28), date(2018, 3, 27), date(2019, 3, 28)])
+    start = rng.choice(YEAR_ENDS)
     start += timedelta(rng.choice([0, 0, 1, 2, 3, 5, 31, 33]))
     end = start + timedelta(rng.choice([0, 0, 0, 0, 1, 1, 1, 2, 2, 3, 4, 12, -1, 95]))
     values = {
@@ -77,8 +89,7 @@ def _feed(rng, staged):
         content = rng.choice([about, _episode(rng, **key)])
         if kind == "delete" and rng.random() < 0.5:
             content = dict.fromkeys(EPISODE_COLUMNS) | key
-        sent = rng.choice(["2017-09-30 23:59:59", "2017-10-01", "2018-04-01", "2018-04-27", "2019-06-01"])
-        messages.append(message(msg_id, sent, kind, **content))
+        messages.append(message(msg_id, rng.choice(SENT), kind, **content))
     return _with_copies(rng, messages)
 
 
@@ -98,10 +109,11 @@ def _files(rng):
     ]
     files += [[line(_episode(rng)) for _ in range(rng.randrange(1, 6))] for _ in range(25)]
     files += [files[7], files[-1]]
+    headers = ["", "\ufeffheader", good[0]]
     return [
         row
         for file_id, lines in enumerate(files)
-        for row in delivered_file(100 - file_id, *lines, header=rng.choice(["", "﻿h", good[0]]))
+        for row in delivered_file(100 - file_id, *lines, header=rng.choice(headers))
     ]
 
 
@@ -116,7 +128,7 @@ def _uploads(rng):
         *upload(2016, *rows(), headers={"note": None, **untidy, "again": "HRG code"}),
         *upload(2018, *rows(), headers=shuffled),
         *upload(2019, *rows()),
-        *({"sheet_year": 2019, "row_no": 50 + no, "cells": cells} for no, cells in enumerate(short)),
+        *({"sheet_year": 2019, "row_no": 50 + no, "cells": row} for no, row in enumerate(short)),
         *upload(2017, *rows(), headers=dict(list(shuffled.items())[1:])),
         *upload(2015, *rows())[1:],
         *upload(10**12, *rows()),
@@ -126,7 +138,6 @@ def _uploads(rng):
 def stage_awkward_tables(folder, seed=1):
     rng = random.Random(seed)
     staged = [_episode(rng) for _ in range(700)]
-    days = [None, "2017-03-31", "2017-04-01", "2018-01-01", "2018-03-31", "2018-04-01", "2019-03-31"]
     return stage(
         folder,
         staged_episodes=_with_copies(rng, staged),
@@ -134,7 +145,7 @@ def stage_awkward_tables(folder, seed=1):
         price_sheet_1819=[sheet_row("FF06F"), *(_price_cells(rng) for _ in range(16))],
         sheet_uploads=_uploads(rng),
         price_revisions=[
-            revision(n, rng.choice(days), rng.choice(["2018-01-01", "2018-06-01"]), **_price_cells(rng))
+            revision(n, rng.choice([None, *EFFECTIVE]), rng.choice(SENT[:2]), **_price_cells(rng))
             for n in range(60)
         ],
         episode_feed=_feed(rng, staged),

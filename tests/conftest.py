@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Test queries are over long before the JVM's optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "4",
             # A zone with clock changes, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
