@@ -85,7 +85,35 @@ def test_integers_are_read_as_python_reads_them(spark, declared, noise):
     assert read(spark, declared, texts) == {t: read_integer_slowly(t, declared) for t in texts}
 
 
-def test_a_separator_in_one_value_does_not_hide_a_missing_one(spark):
+def test_every_text_of_up_to_two_characters_is_read_as_python_reads_it(spark):
+    characters = ["", "é", *map(chr, range(128))]
+    texts = list({first + second for first in characters for second in characters})
+    assert read(spark, TINY, texts) == {text: read_integer_slowly(text, TINY) for text in texts}
+
+
+def read_time_slowly(text):
+    text = text.strip(" ")
+    if not re.fullmatch(r"\d{4}-\d\d-\d\d([ T](?!24)\d\d:\d\d:\d\d)?", text, re.ASCII):
+        return MALFORMED
+    try:
+        return datetime.fromisoformat(text) if text >= "1753" else MALFORMED
+    except ValueError:
+        return MALFORMED
+
+
+def test_times_with_up_to_two_wrong_characters_are_read_as_python_reads_them(spark):
+    texts = {"2016-02-29", "1753-01-01", "2017-1-01 ", "2017-1-1 1", "2017-12-31 23:59:59"}
+    for _ in range(2):
+        texts |= {
+            text[:at] + wrong + text[at + 1 :]
+            for text in texts
+            for at in range(len(text))
+            for wrong in "049-+ T:\t\x7f"
+        }
+    assert read(spark, TIME, list(texts)) == {text: read_time_slowly(text) for text in texts}
+
+
+def test_a_fault_in_one_value_does_not_hide_that_in_another(spark):
     rows = [episode(sex=None, epitype="1;1"), episode(epiorder=None, epidur="1;1")]
     typed = conform_episodes(frame(spark, "staged_episodes", rows))
     assert values(typed, "rejected") == [(True,)] * 2

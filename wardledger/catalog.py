@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
-from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -32,26 +31,113 @@ from wardledger.streaming import episodes, messages
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (
-    *(payments, loading, deliveries, amendments, tariff_changes, backfill, steps),
-    *(data_quality, assurance, finance, stay_lengths, demand, pathways, estimates, audit_samples),
-    *(episodes, messages),
-    *(identity, linkage, coding, risks, stay_length, segments, forecast),
+_ALL = (
+    payments.calculate_payments,
+    payments.calculate_payments_corrected,
+    payments.calculate_payments_strict,
+    loading.load_episodes,
+    loading.load_tariff_history,
+    loading.preprocess_stage,
+    loading.build_spells,
+    loading.import_price_sheets,
+    steps.scan_episodes,
+    steps.normalise_codes,
+    steps.conform_episodes,
+    steps.enforce_contract,
+    steps.stamp_validity,
+    steps.scan_tariff_sheet,
+    steps.null_sentinel,
+    steps.resolve_elective_prices,
+    steps.mask_short_stay_rates,
+    steps.parse_money_columns,
+    steps.parse_percent_columns,
+    steps.normalise_tariff_sheet,
+    steps.build_tariff_history,
+    steps.preprocess,
+    steps.first_episode_values,
+    steps.last_episode_end,
+    steps.episode_spell_values,
+    steps.distinct_spells,
+    steps.add_stay_days,
+    steps.add_surrogate_key,
+    steps.match_tariff,
+    steps.flag_admission_method,
+    steps.flag_stay_conditions,
+    steps.classify_spells,
+    steps.register_sql_functions,
+    steps.add_excess_days,
+    steps.add_long_stay_payment,
+    steps.price_spells,
+    steps.replace_table,
+    steps.read_payments,
+    steps.write_clustered,
+    deliveries.import_extract_files,
+    deliveries.admit_extract_files,
+    deliveries.price_delivered_files,
+    amendments.merge_episode_feed,
+    amendments.reprice_amended_stays,
+    amendments.episode_version_history,
+    amendments.payments_as_known,
+    tariff_changes.merge_price_revisions,
+    tariff_changes.reprice_revised_tariffs,
+    tariff_changes.extend_tariff_years,
+    backfill.backfill_payment_months,
+    data_quality.episode_violations,
+    data_quality.withheld_stays,
+    data_quality.profile_staged_columns,
+    data_quality.episode_sequence_audit,
+    data_quality.inconsistent_stays,
+    data_quality.derived_field_audit,
+    assurance.payment_sense_check,
+    assurance.unpaid_spells,
+    assurance.episode_reconciliation,
+    assurance.duplicate_stays,
+    assurance.tariff_hazards,
+    assurance.stays_paid_twice,
+    assurance.rule_set_impact,
+    assurance.payment_outliers,
+    finance.payment_rollup,
+    finance.hrg_payment_statement,
+    finance.costliest_spells,
+    finance.price_volume_variance,
+    finance.monthly_income_accrual,
+    finance.year_to_date_payments,
+    finance.patient_cost_concentration,
+    stay_lengths.casemix_adjusted_stay,
+    stay_lengths.trim_point_sensitivity,
+    stay_lengths.recompute_trim_points,
+    stay_lengths.converged_trimmed_stay,
+    demand.daily_bed_occupancy,
+    demand.elective_waiting_times,
+    demand.frequent_emergency_patients,
+    pathways.emergency_readmissions,
+    pathways.overlapping_stays,
+    pathways.continuous_care_periods,
+    pathways.hrg_transitions,
+    pathways.expected_pathway_payment,
+    estimates.approx_distinct_patients,
+    estimates.approx_payment_quantiles,
+    estimates.approx_frequent_codings,
+    audit_samples.stratified_audit_sample,
+    audit_samples.monetary_unit_sample,
+    episodes.stream_spell_payments,
+    episodes.stream_daily_admissions,
+    messages.stream_feed_ingest,
+    messages.stream_amended_totals,
+    messages.stream_stay_completion,
+    messages.stream_feed_health,
+    identity.link_patient_ids,
+    linkage.probable_patient_matches,
+    risks.predict_long_stay,
+    risks.predict_readmission,
+    coding.estimate_uncoded_payment,
+    coding.suggest_hrg,
+    coding.unusual_coding_scores,
+    stay_length.stay_length_drivers,
+    segments.patient_segments,
+    forecast.forecast_weekly_payments,
 )
-
-
-def _jobs_in(module: ModuleType) -> dict[str, Job]:
-    jobs = {}
-    for name, function in vars(module).items():
-        if inspect.isfunction(function) and function.__module__ == module.__name__:
-            signature = inspect.signature(function, eval_str=True)
-            takes_staging = list(signature.parameters)[:2] == ["spark", "source"]
-            if takes_staging and signature.return_annotation is DataFrame and name[0] != "_":
-                jobs[name] = function
-    return jobs
-
-
-JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in _jobs_in(module).items()}
+JOBS: dict[str, Job] = {job.__name__: job for job in _ALL}
 
 
 def accepts(job: Job, parameter: str) -> bool:

@@ -13,10 +13,11 @@ def each_of(values: Sequence[object]) -> Column:
     return F.explode(F.lit(list(values)))
 
 
-def computed_once(sql: str) -> Column:
-    """A costly expression, as a column that later filters use instead of repeating it.
+def computed_once(**expressions: str) -> str:
+    """SQL that adds costly expressions as the named columns, through a one-row generator.
 
-    The optimiser copies a plain column's definition into every place where a filter mentions it.
-    It leaves the output of a generator alone.
+    The optimiser copies a plain column's definition into every place where a filter mentions it,
+    but leaves the output of a generator alone. A generator is also compiled as a method of its own.
     """
-    return F.expr(f"explode(array({sql}))")
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
+    return f"inline(array(struct({fields})))"

@@ -3,13 +3,15 @@
 Spark's casts are looser than the declarations in some ways (they skip tabs and take ``2017-2`` as
 a date) and stricter in others (a lone dash is not zero), so each type states its own rule. The
 rules are Spark SQL text, which lets a wide table be parsed in one ``selectExpr`` call.
+
+Regular expressions are the costly part of a scan. So integers and times first try a cheap test that
+proves their commonest form readable, and only the other values meet the full rule.
 """
 
 from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 EARLIEST_DATE = "DATE '1753-01-01'"
@@ -51,12 +53,6 @@ class DeclaredType(ABC):
         """The name of what is wrong with an unreadable value."""
         return "'malformed'"
 
-    def all_readable(self, required: Sequence[str], optional: Sequence[str]) -> str:
-        """Whether several values are all valid: readable, or null and optional. Never null."""
-        tests = [f"coalesce({self.readable(raw)}, false)" for raw in required]
-        tests += [f"({raw} IS NULL OR {self.readable(raw)})" for raw in optional]
-        return " AND ".join(tests)
-
     def read(self, raw: str) -> str:
         """The typed value, or null if it is unreadable."""
         return f"CASE WHEN {self.readable(raw)} THEN {self.convert(raw)} END"
@@ -76,23 +72,23 @@ def _at_most(limit: int) -> str:
 
 @dataclass(frozen=True)
 class Integer(DeclaredType):
-    """An optional sign and digits, within a range that holds 0. Empty text and a dash are 0."""
+    """An optional sign and digits, in a range that holds 0 to 99. Empty text and a dash are 0."""
 
     spark_type: str
     lowest: int
     highest: int
 
-    @property
-    def pattern(self) -> str:
-        """Exactly the readable values, without their outer blanks."""
-        return rf"\+?{_at_most(self.highest)}|-{_at_most(-self.lowest)}|-?"
-
     def is_placeholder(self, raw: str) -> str:
         """Whether the value is empty or a dash, and so silently reads as zero."""
         return f"startswith('-', trim({raw}))"
 
     def readable(self, raw: str) -> str:
-        return _matches(raw, self.pattern)
+        one_or_two_digits = (
+            f"octet_length({raw}) <= 2 AND {raw} >= '0'"
+            f" AND try_cast({raw} AS int) >= if(octet_length({raw}) = 1, 0, 10)"
+        )
+        in_range = _matches(raw, rf"\+?{_at_most(self.highest)}|-{_at_most(-self.lowest)}|-?")
+        return f"if({one_or_two_digits}, true, {in_range})"
 
     def convert(self, raw: str) -> str:
         return f"try_cast(if({self.is_placeholder(raw)}, '0', {raw}) AS {self.spark_type})"
@@ -101,24 +97,20 @@ class Integer(DeclaredType):
         well_formed = _matches(raw, r"[+-]?\d+")
         return f"if({well_formed}, 'out_of_range', 'malformed')"
 
-    def all_readable(self, required: Sequence[str], optional: Sequence[str]) -> str:
-        # A match for each value would generate a method too long for the JVM to compile, so the
-        # values are joined and matched at once. One that holds the separator makes too many fields.
-        raws = [*required, *(f"coalesce({raw}, '0')" for raw in optional)]
-        plain = rf"\d{{1,{len(str(self.highest)) - 1}}}+;"
-        field = f"(?>{plain}| *+(?:{self.pattern}) *;)"
-        joined = f"concat_ws(';', {', '.join(raws)}, '')"
-        present = [f"{raw} IS NOT NULL" for raw in required]
-        return " AND ".join([*present, rf"{joined} RLIKE r'^{field}{{{len(raws)}}}\z'"])
-
 
 @dataclass(frozen=True)
 class IsoTime(DeclaredType):
     """A real date as ``yyyy-MM-dd``, optionally followed by a blank or ``T`` and ``HH:mm:ss``."""
 
     def readable(self, raw: str) -> str:
+        bare_date = (
+            f"octet_length({raw}) = 10 AND {raw} >= '1753' AND {raw} < '3'"
+            f" AND locate('-', {raw}, 7) = 8 AND contains('0123456789', substr({raw}, 10))"
+            f" AND try_cast({raw} AS date) < DATE '3000-01-01'"
+        )
         shape = _matches(raw, r"\d\d\d\d-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?")
-        return f"({shape} AND coalesce(try_cast({raw} AS date) >= {EARLIEST_DATE}, false))"
+        is_real = f"coalesce(try_cast({raw} AS date) >= {EARLIEST_DATE}, false)"
+        return f"if({bare_date}, true, {shape} AND {is_real})"
 
     def convert(self, raw: str) -> str:
         return f"try_cast({raw} AS timestamp_ntz)"

@@ -52,11 +52,13 @@ def estimate_uncoded_payment(spark: SparkSession, source: str) -> DataFrame:
         .where(F.col("year").isin(BASE_YEAR, LATEST_YEAR))
     )
     training = stays.where(f"year = {BASE_YEAR} AND actual_payment IS NOT NULL")
-    median = F.expr("approx_percentile(double(actual_payment), 0.5, 1000) AS median")
-    groups = _PAYMENT_PEERS.spread(training).groupBy("peer_group")
-    medians = groups.agg(median, F.count("*").alias("n")).where(f"n >= {_FEWEST_FOR_A_MEDIAN}")
-    overall = training.agg(median).first().median or 0.0
-    estimate = F.greatest(F.coalesce("peers.median", F.lit(overall)), F.lit(0.0))
+    medians = (
+        cumulative_histogram(_PAYMENT_PEERS.spread(training), ["peer_group"], "actual_payment")
+        .where(f"group_rows >= {_FEWEST_FOR_A_MEDIAN}")
+        .groupBy("peer_group")
+        .agg(quantile("actual_payment", 50).cast("double").alias("median"))
+    )
+    estimate = F.greatest("peers.median", F.lit(0.0))
     estimated = _PAYMENT_PEERS.attach(stays.where(f"year = {LATEST_YEAR}"), medians)
     return estimated.select(*STAY_KEY, "actual_payment", estimate.alias("estimated_payment"))
 
@@ -75,13 +77,15 @@ def suggest_hrg(spark: SparkSession, source: str) -> DataFrame:
     )
     stays = materialize(lookup_join(stays, listed.distinct(), ["hrgcode"], "left"))
     training = stays.where("is_earlier AND recorded_code IS NOT NULL")
-    commonest = F.expr("min_by(recorded_code, struct(-count, recorded_code)) AS code")
-    counts = _CODE_PEERS.spread(training).groupBy("peer_group", "recorded_code").count()
-    overall = training.groupBy("recorded_code").count().agg(commonest).first().code
-    suggestion = F.coalesce("peers.code", F.lit(overall)).alias("suggested_code")
-    favourites = counts.groupBy("peer_group").agg(commonest)
-    later = _CODE_PEERS.attach(stays.where("NOT is_earlier"), favourites)
-    return later.select(*STAY_KEY, "recorded_code", suggestion)
+    commonest = (
+        _CODE_PEERS.spread(training)
+        .groupBy("peer_group", "recorded_code")
+        .count()
+        .groupBy("peer_group")
+        .agg(F.expr("min_by(recorded_code, struct(-count, recorded_code)) AS suggested_code"))
+    )
+    later = _CODE_PEERS.attach(stays.where("NOT is_earlier"), commonest)
+    return later.select(*STAY_KEY, "recorded_code", "peers.suggested_code")
 
 
 def unusual_coding_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from wardledger.operators.skew import lookup_join
 from wardledger.session import materialize
 
+_EVERYONE = 0
+
 
 @dataclass(frozen=True)
 class PeerGroups:
-    """Ways to group rows, from the narrowest to the broadest. Null is a value like any other."""
+    """Ways to group rows, from the narrowest on. The last resort is the group of all rows.
+
+    Null is a value like any other.
+    """
 
     levels: Sequence[Sequence[str]]
 
@@ -22,17 +27,21 @@ class PeerGroups:
         return [F.xxhash64(F.lit(number), *level) for number, level in enumerate(self.levels)]
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Each row once for each level, with the id of its ``peer_group`` there."""
-        return rows.withColumn("peer_group", F.explode(F.array(*self._ids())))
+        """Each row once for each group that it is in, whose id is ``peer_group``."""
+        return rows.withColumn("peer_group", F.explode(F.array(*self._ids(), F.lit(_EVERYONE))))
 
     def attach(self, rows: DataFrame, learned: DataFrame) -> DataFrame:
         """Add ``peers``: the row of ``learned`` for the narrowest group that has one, or null."""
         values = [name for name in learned.columns if name != "peer_group"]
         learned = materialize(learned.select("peer_group", F.struct(*values).alias("found")))
         size = learned.count()
-        for number, group in enumerate(self._ids()):
+        everyone = learned.where(F.col("peer_group") == _EVERYONE).select("found")
+        rows = rows.withColumn("peers", everyone.scalar())
+        for group in reversed(self._ids()):
             keyed = rows.withColumn("peer_group", group)
-            found = lookup_join(keyed, learned, ["peer_group"], "left", lookup_rows=size)
-            peers = F.coalesce("peers", "found") if number else F.col("found")
-            rows = found.withColumn("peers", peers).drop("peer_group", "found")
+            rows = (
+                lookup_join(keyed, learned, ["peer_group"], "left", lookup_rows=size)
+                .withColumn("peers", F.coalesce("found", "peers"))
+                .drop("peer_group", "found")
+            )
         return rows

@@ -6,14 +6,15 @@ or quietly turned into null.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
+from itertools import batched
 from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.errors import InvalidRowsError
+from wardledger.functions.generators import computed_once
 from wardledger.functions.parsing import (
     ID,
     MONEY,
@@ -30,10 +31,9 @@ OnInvalid = Literal["raise", "quarantine"]
 # The columns that `screen` adds.
 VERDICT_COLUMNS = ("rejected", "violations", "raw")
 
-# Whole-stage code generation fuses a projection into one method. Beyond this many typed columns
-# that method is too long for the JVM to compile, and runs several times slower. A lambda in the
-# projection makes Spark generate many small methods instead.
-_WIDEST_FUSED_PROJECTION = 14
+# Spark would fuse the checks of all columns into one method, which the JVM compiles late or never.
+# A few columns at a time make short methods, and a much faster scan.
+_COLUMNS_PER_METHOD = 5
 
 
 class _Declaration:
@@ -41,6 +41,7 @@ class _Declaration:
 
     def __init__(self, raw: DataFrame, fields: Sequence[Field]) -> None:
         stored = dict(raw.dtypes)
+        self.raw = raw
         self.fields = {field.name: field for field in fields}
         self.others = [f"`{name}`" for name in raw.columns if name not in self.fields]
         # An id that is stored as a number needs no parsing. All else is read from its text.
@@ -50,39 +51,38 @@ class _Declaration:
             if not (declared == ID and stored[name] == "bigint")
         }
 
-    def rejected(self) -> str:
-        tests = []
-        by_type = defaultdict(lambda: ([], []))
-        for name, declared, is_required in self.fields.values():
-            if name in self.texts:
-                required, optional = by_type[declared]
-                (required if is_required else optional).append(self.texts[name])
-            elif is_required:
-                tests.append(f"{name} IS NOT NULL")
-        tests += [declared.all_readable(*texts) for declared, texts in by_type.items()]
-        return f"NOT ({' AND '.join(tests)})"
+    def _is_valid(self, name: str) -> str:
+        _, declared, required = self.fields[name]
+        readable = declared.readable(self.texts[name]) if name in self.texts else "true"
+        return f"if({name} IS NULL, {not required}, {readable})"
 
     def _violation(self, name: str) -> str:
-        _, declared, required = self.fields[name]
-        branches = [f"WHEN {name} IS NULL THEN " + ("'missing'" if required else "string(NULL)")]
-        if text := self.texts.get(name):
-            branches.append(f"WHEN NOT {declared.readable(text)} THEN {declared.fault(text)}")
+        fault = self.fields[name].declared.fault(self.texts[name]) if name in self.texts else "NULL"
         return (
-            f"struct('{name}' AS column_name, CASE {' '.join(branches)} END AS violation,"
-            f" string({name}) AS raw_value)"
+            f"if({self._is_valid(name)}, NULL, struct('{name}' AS column_name,"
+            f" if({name} IS NULL, 'missing', {fault}) AS violation, string({name}) AS raw_value))"
         )
 
-    def violations(self) -> str:
-        each = ", ".join(map(self._violation, self.fields))
-        return f"filter(array({each}), found -> found.violation IS NOT NULL)"
+    def _typed(self, name: str, is_key: bool) -> str:
+        if name not in self.texts:
+            return name
+        declared, text = self.fields[name].declared, self.texts[name]
+        return declared.read(text) if is_key else declared.convert(text)
 
-    def converted(self, name: str) -> str:
-        text = self.texts.get(name)
-        return self.fields[name].declared.convert(text) if text else name
+    def violations(self) -> str:
+        """SQL for the list of what is wrong with a raw row."""
+        return f"array_compact(array({', '.join(map(self._violation, self.fields))}))"
 
-    def read(self, name: str) -> str:
-        text = self.texts.get(name)
-        return self.fields[name].declared.read(text) if text else name
+    def parsed(self, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+        """The raw rows with ``rejected``, and with each of ``columns`` as ``_typed_<name>``."""
+        verdicts, steps = [], []
+        for number, names in enumerate(batched(self.fields, _COLUMNS_PER_METHOD)):
+            step = {f"_typed_{n}": self._typed(n, n in keys) for n in names if n in columns}
+            step[f"_valid_{number}"] = " AND ".join(map(self._is_valid, names))
+            verdicts.append(f"_valid_{number}")
+            steps.append(computed_once(**step))
+        rejected = F.expr(f"NOT ({' AND '.join(verdicts)})")
+        return self.raw.selectExpr("*", *steps).withColumn("rejected", rejected)
 
 
 def conform(
@@ -97,14 +97,9 @@ def conform(
     can be trusted: each holds its value, or null if it is itself unreadable.
     """
     rule = _Declaration(raw, fields)
-    typed = [
-        f"{rule.read(name) if name in keys else rule.converted(name)} AS {name}"
-        for name in columns or rule.fields
-    ]
-    verdict = rule.rejected()
-    if len(typed) > _WIDEST_FUSED_PROJECTION:
-        verdict += " AND exists(array(true), always -> always)"
-    return raw.selectExpr(*rule.others, *typed, f"{verdict} AS rejected")
+    columns = columns or list(rule.fields)
+    typed = [f"_typed_{name} AS {name}" for name in columns]
+    return rule.parsed(columns, keys).selectExpr(*rule.others, *typed, "rejected")
 
 
 def screen(
@@ -119,13 +114,14 @@ def screen(
     columns other than the ``keys`` are null.
     """
     rule = _Declaration(raw, fields)
+    columns = columns or list(rule.fields)
     typed = [
-        f"{rule.read(name)} AS {name}"
+        f"_typed_{name} AS {name}"
         if name in keys
-        else f"if(rejected, NULL, {rule.converted(name)}) AS {name}"
-        for name in columns or rule.fields
+        else f"if(rejected, NULL, _typed_{name}) AS {name}"
+        for name in columns
     ]
-    return raw.selectExpr("*", f"{rule.rejected()} AS rejected").selectExpr(
+    return rule.parsed(columns, keys).selectExpr(
         *rule.others,
         *typed,
         "rejected",

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.functions.generators import computed_once
 from wardledger.operators.conform import conform_episodes, screen_episodes, single_violation
 from wardledger.operators.ordered import ROW_NUMBER, scan_groups
 from wardledger.operators.skew import with_group_values
@@ -23,16 +22,14 @@ def split_fields(lines: DataFrame) -> DataFrame:
     There is no quoting, and an empty field is null. A line with too few or too many fields is
     never padded or cut: all its fields are null, which rejects it.
     """
-    fields = [
-        f"if(get(fields, {at}) = '', NULL, get(fields, {at})) AS {name}"
-        for at, name in enumerate(EPISODE_COLUMNS)
-    ]
+    fields = "if(is_whole, transform(parts, part -> if(part = '', NULL, part)), NULL)"
+    by_position = [f"fields[{at}] AS {name}" for at, name in enumerate(EPISODE_COLUMNS)]
     return (
         lines.where("line_no != 1 AND line_text != ''")
-        .withColumn("fields", F.split("line_text", r"\|"))
-        .withColumn("is_whole", F.size("fields") == len(EPISODE_COLUMNS))
-        .withColumn("fields", computed_once("if(is_whole, fields, NULL)"))
-        .selectExpr(*lines.columns, "is_whole", *fields)
+        .withColumn("parts", F.split("line_text", r"\|"))
+        .withColumn("is_whole", F.size("parts") == len(EPISODE_COLUMNS))
+        .withColumn("fields", F.expr(fields))
+        .selectExpr(*lines.columns, "is_whole", *by_position)
     )
 
 

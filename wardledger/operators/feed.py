@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.functions.generators import computed_once
 from wardledger.operators.conform import conform_episodes, screen_episodes, single_violation
 from wardledger.operators.ordered import Following, Previous, RunningSum, scan_groups
 from wardledger.schemas import EPISODE_COLUMNS, EPISODE_KEY
@@ -36,7 +35,7 @@ def conform_messages(feed: DataFrame, columns: Sequence[str] = EPISODE_COLUMNS)
     ``outcome`` is ``put``, ``delete``, ``invalid`` or ``unknown_kind``.
     """
     typed = conform_episodes(feed, columns)
-    return typed.withColumn("outcome", computed_once(_OUTCOME)).drop("msg_kind", "rejected")
+    return typed.withColumn("outcome", F.expr(_OUTCOME)).drop("msg_kind", "rejected")
 
 
 def screen_messages(feed: DataFrame) -> DataFrame:

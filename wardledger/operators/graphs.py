@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.skew import BROADCAST_ROWS, lookup_join, row_limit, with_group_values
 from wardledger.session import materialize, small_table
 
+# An edge in plain arrays takes about an eighth of the memory of a row in a broadcast hash table.
+_EDGES_PER_BROADCAST_ROW = 8
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
@@ -49,37 +52,52 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def discounted_values(
-    rewards: DataFrame, moves: DataFrame, discount: float, tolerance: float = 1e-13
+    rewards: DataFrame, moves: DataFrame, discount: float, tolerance: float = 1e-12
 ) -> DataFrame:
     """Solve ``value = reward + discount * sum(share * value of target)`` for every node.
 
     ``rewards`` has a string ``node`` and its ``reward``. ``moves`` has ``node``, ``target`` and
     ``share``, and a node's shares add up to at most 1, so each step of the iteration shrinks the
-    error by the discount. A graph that is small enough to broadcast is iterated as arrays, which
-    saves hundreds of tiny jobs.
+    error by the discount. ``tolerance`` is relative to the largest reward.
+
+    A graph whose counted size is modest is iterated as arrays, which saves hundreds of tiny jobs.
+    Any other is iterated with joins.
     """
-    steps = math.ceil(math.log(tolerance * (1 - discount), discount))
+    negligible = tolerance * (1 - discount)
     nodes = rewards.count()
-    if nodes + moves.count() <= row_limit(moves, BROADCAST_ROWS):
-        return _iterate_arrays(rewards, moves, discount, steps)
-
-    values = own = rewards.selectExpr("node", "reward AS value")
-    for _ in range(steps):
-        ahead = values.withColumnRenamed("node", "target")
-        passed_back = lookup_join(moves, ahead, ["target"], lookup_rows=nodes).select(
-            "node", F.col("share") * F.col("value") * discount
+    if nodes + moves.count() <= _EDGES_PER_BROADCAST_ROW * row_limit(moves, BROADCAST_ROWS):
+        return _iterate_arrays(rewards, moves, discount, negligible)
+    return _iterate_joins(rewards, moves, discount, negligible, nodes)
+
+
+def _iterate_joins(
+    rewards: DataFrame, moves: DataFrame, discount: float, negligible: float, nodes: int
+) -> DataFrame:
+    """Pass each step's gain back along the moves, until no node gains anything worth adding."""
+    state = rewards.selectExpr("node", "reward AS value", "reward AS gain")
+    largest_reward = rewards.agg(F.max(F.abs("reward"))).first()[0] or 0.0
+    while not state.where(F.abs("gain") > negligible * largest_reward).isEmpty():
+        ahead = state.selectExpr("node AS target", "gain")
+        gain = F.col("gain") * F.col("share") * discount
+        passed_back = lookup_join(moves, ahead, ["target"], lookup_rows=nodes)
+        state = materialize(
+            state.withColumn("gain", F.lit(0.0))
+            .union(passed_back.select("node", gain, gain))
+            .groupBy("node")
+            .agg(F.sum("value").alias("value"), F.sum("gain").alias("gain"))
         )
-        parts = own.union(passed_back)
-        values = materialize(parts.groupBy("node").agg(F.sum("value").alias("value")))
-    return values
+    return state.drop("gain")
 
 
-def _iterate_arrays(rewards: DataFrame, moves: DataFrame, discount: float, steps: int) -> DataFrame:
-    nodes, edges = rewards.toArrow().to_pandas(), moves.toArrow().to_pandas()
-    index = pd.Index(nodes["node"])
-    origin, target = index.get_indexer(edges["node"]), index.get_indexer(edges["target"])
+def _iterate_arrays(
+    rewards: DataFrame, moves: DataFrame, discount: float, negligible: float
+) -> DataFrame:
+    nodes, edges = rewards.toArrow(), moves.toArrow()
+    origin = pc.index_in(edges["node"], nodes["node"]).to_numpy()
+    target = pc.index_in(edges["target"], nodes["node"]).to_numpy()
     weight = discount * edges["share"].to_numpy()
     value = reward = nodes["reward"].to_numpy()
-    for _ in range(steps):
-        value = reward + np.bincount(origin, weight * value[target], minlength=len(index))
-    return small_table(rewards.sparkSession, zip(index, value), "node string, value double")
+    for _ in range(math.ceil(math.log(negligible, discount))):
+        value = reward + np.bincount(origin, weight * value[target], minlength=len(nodes))
+    solved = zip(nodes["node"].to_pylist(), value)
+    return small_table(rewards.sparkSession, solved, "node string, value double")

@@ -129,8 +129,11 @@ def scan_large_groups(
         )
     )
     carried = materialize(summaries.select(*slice_key, inherited.alias("_inherited")))
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    within_slices = _windowed(sliced.repartitionById(tasks, _SLICE), slice_key, order, measures)
     return (
-        lookup_join(_windowed(sliced, slice_key, order, measures), carried, slice_key)
+        lookup_join(within_slices, carried, slice_key)
         .withColumns(
             {
                 name: measure.combine(F.col(name), F.col(f"_inherited.{name}"))

@@ -42,7 +42,7 @@ def flag_stay_conditions(matched: DataFrame, rules: PricingRules = AS_WRITTEN) -
 def classify_spells(matched: DataFrame, rules: PricingRules = AS_WRITTEN) -> DataFrame:
     """Add the seven flags and the ``category`` that follows from them."""
     flagged = flag_stay_conditions(flag_admission_method(matched, rules), rules)
-    return flagged.withColumn("category", computed_once(category_sql()))
+    return flagged.selectExpr("*", computed_once(category=category_sql()))
 
 
 def register_sql_functions(spark: SparkSession, rules: PricingRules = AS_WRITTEN) -> None:

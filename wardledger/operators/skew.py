@@ -88,7 +88,8 @@ def with_group_values(
     """Give every row some aggregates of its whole group. The keys must not be null.
 
     Ordinary groups take one window. Hot groups are never brought together: they are aggregated
-    where they lie, and the one result row of each is broadcast back.
+    where they lie, and the one result row of each is broadcast back. ``rows`` is read more than
+    once, so it should be cheap to compute.
     """
     group = Window.partitionBy(*keys)
     windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.skew import with_group_values
 from wardledger.schemas import SPELL_COLUMNS, STAY_KEY
+from wardledger.session import materialize
 
 # Episodes are ordered by `epiorder`. The further fields break ties, nulls first, so that the
 # first and last episode never depend on the order of the rows.
@@ -89,7 +90,7 @@ def _with_stay_facts(episodes: DataFrame, facts: dict[str, str]) -> DataFrame:
     aggregates = {"_first": _FIRST_EPISODE, "_last": _LAST_EPISODE, "_bad": "bool_or(rejected)"}
     keyed = _with_verdict(episodes).where("hesid IS NOT NULL AND spell IS NOT NULL")
     return (
-        with_group_values(keyed, STAY_KEY, _as_columns(aggregates))
+        with_group_values(materialize(keyed), STAY_KEY, _as_columns(aggregates))
         .where("NOT _bad")
         .withColumns(_as_columns(facts))
         .drop("rejected", *aggregates)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.calendar import age_on, month_of
 from wardledger.functions.parsing import SMALL, TINY
-from wardledger.operators.conform import screen_episodes
+from wardledger.operators.conform import conform, screen_episodes
 from wardledger.operators.skew import lookup_join
 from wardledger.operators.spells import EPISODE_ORDER, withholding_reasons
 from wardledger.plans import views
@@ -32,14 +32,13 @@ def withheld_stays(spark: SparkSession, source: str, warehouse: str | None = Non
     """
     rejected = views.episodes(spark, source, STAY_KEY).where("rejected").dropna()
     withheld = materialize(rejected.selectExpr(*STAY_KEY, "true AS withheld").distinct())
-    raw = Staging(spark, source).episodes()
-    screened = screen_episodes(raw.withColumn("row", F.struct("*")), STAY_KEY)
+    # The second pass picks rows by their key alone, and checks only those that it picks.
+    raw = Staging(spark, source).episodes().selectExpr(*STAY_KEY, "struct(*) AS row")
+    keyed = conform(raw, [field for field in EPISODE_FIELDS if field.name in STAY_KEY])
+    picked = lookup_join(keyed, withheld, STAY_KEY, "left").where("withheld OR rejected")
+    screened = screen_episodes(picked.select("row.*", "row"), STAY_KEY)
     quarantine = Warehouse(spark, warehouse).table("withheld_episodes")
-    quarantine.replace(
-        lookup_join(screened, withheld, STAY_KEY, "left")
-        .where("withheld OR rejected")
-        .selectExpr(*STAY_KEY, "violations", "row AS raw")
-    )
+    quarantine.replace(screened.selectExpr(*STAY_KEY, "violations", "row AS raw"))
     return withholding_reasons(quarantine.read())
 
 
@@ -125,7 +124,7 @@ def inconsistent_stays(spark: SparkSession, source: str) -> DataFrame:
     A cheap first pass finds the few stays that disagree at all; only their values are counted.
     """
     facts = ("admiage", "admidate", "admimeth", "classpat")
-    episodes = views.episodes(spark, source)
+    episodes = materialize(views.episodes(spark, source))
     all_facts = f"struct({', '.join(facts)})"
     suspects = materialize(
         episodes.groupBy(*STAY_KEY)
