@@ -31,19 +31,27 @@ from wardledger.sources.tables import Table, Warehouse
 REPORTING_CUTOFFS = (date(2017, 10, 1), date(2018, 4, 1), date(2018, 10, 1), date(2019, 4, 1))
 
 
-def merge_messages(episodes: Table, messages: DataFrame) -> DataFrame:
-    """Apply usable messages to a stored episode table, and return the keys that they name.
+def newest_messages(messages: DataFrame) -> DataFrame:
+    """The winner of each key among some usable messages, ready to be merged."""
+    return materialize(feed.winning_messages(messages).select(*messages.columns))
+
+
+def merge_messages(episodes: Table, newest: DataFrame) -> None:
+    """Apply ``newest_messages`` to a stored episode table.
 
     The table keeps each key's winning message, deletes included. So an older message that arrives
     later loses to it, and can't bring a deleted episode back.
     """
-    incoming = materialize(feed.winning_messages(messages))
-    keys, winners = incoming.select(*EPISODE_KEY), incoming
+    keys, winners = newest.select(*EPISODE_KEY), newest
     if episodes.exists():
-        rivals = episodes.read(matching=keys).where("msg_id IS NOT NULL").select(*incoming.columns)
-        winners = feed.winning_messages(incoming.unionByName(rivals))
-    episodes.replace_keys(winners.selectExpr(*messages.columns, "false AS rejected"), keys)
-    return keys
+        rivals = episodes.read(matching=keys).where("msg_id IS NOT NULL").select(*newest.columns)
+        winners = feed.winning_messages(newest.union(rivals))
+    episodes.replace_keys(winners.selectExpr(*newest.columns, "false AS rejected"), keys)
+
+
+def touched_stays(messages: DataFrame) -> DataFrame:
+    """The keys of the stays that some messages name."""
+    return materialize(messages.select(*STAY_KEY).distinct())
 
 
 class Amendment(NamedTuple):
@@ -77,7 +85,9 @@ class AmendableLedger:
 
     def amend(self, messages: DataFrame) -> Amendment:
         """Merge usable messages into the episodes, and work out what that does to the payments."""
-        stays = materialize(merge_messages(self.episodes, messages).select(*STAY_KEY).distinct())
+        newest = newest_messages(messages)
+        merge_messages(self.episodes, newest)
+        stays = touched_stays(newest)
         after = materialize(self._price(self.episodes.read(matching=stays)))
         return Amendment(stays, self.payments.read(matching=stays), after)
 
@@ -101,16 +111,18 @@ def merge_episode_feed(spark: SparkSession, source: str, warehouse: str | None =
     deliveries = Staging(spark, source).feed()
     episodes = store.table("merged_episodes")
 
-    def merge() -> None:
-        _fill_episodes(episodes, spark, source, EPISODE_COLUMNS)
-        merge_messages(episodes, feed.usable_messages(deliveries))
-
     def quarantine() -> None:
         rejected = feed.screen_messages(deliveries).where("rejected")
         unusable = materialize(rejected.drop("rejected", *EPISODE_COLUMNS).distinct())
         store.table("quarantined_messages").replace_keys(unusable, unusable.select("msg_id"))
 
-    together(spark, merge, quarantine)
+    _, newest, _ = together(
+        spark,
+        lambda: _fill_episodes(episodes, spark, source, EPISODE_COLUMNS),
+        lambda: newest_messages(feed.usable_messages(deliveries)),
+        quarantine,
+    )
+    merge_messages(episodes, newest)
     return episodes.read().where("NOT rejected AND NOT deleted").select(*PRICING_COLUMNS, "msg_id")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.calendar import (
@@ -34,8 +34,20 @@ _CATEGORY_COLUMNS = {
 }
 
 
+def _opens(*columns: str) -> Column:
+    """Whether a row is the first of its patient's that have its values in ``columns``."""
+    order = ("category", "month") if "category" in columns else ("month", "category")
+    group = F.struct("hesid", *columns)
+    return ~group.eqNullSafe(F.lag(group).over(Window.partitionBy("hesid").orderBy(*order)))
+
+
 def payment_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Activity, exact patient counts and payments by month, year and category, with subtotals."""
+    """Activity, exact patient counts and payments by month, year and category, with subtotals.
+
+    A patient is reduced to one row per month and category, and for each subtotal the first of
+    those rows is marked. Marks add up like amounts, so subtotals come from the small table of
+    months and categories instead of from six copies of every row.
+    """
     sums = {
         "excess_days": F.sum("excess_days"),
         "base_total": total("base_price"),
@@ -43,21 +55,26 @@ def payment_rollup(spark: SparkSession, source: str) -> DataFrame:
         "total_payment": total("final_payment"),
     }
     added_up = [F.sum(name).alias(name) for name in ("paid_rows", *sums)]
-    group = ("period_label", "category")
-    # A patient is reduced to a row per month and category, and brought together once. Repeating
-    # those rows for the six subtotals, and counting the patient once in each, is then local work.
-    return (
+    periods = (["month"], ["tariff_year"], [])
+    marks = [_opens(*period, *category) for period in periods for category in (["category"], [])]
+    patients = F.array(*(F.count_if(F.col("marks")[at]) for at in range(len(marks))))
+    cells = (
         views.paid_rows(spark, source)
-        .groupBy("hesid", month_of("spelend").alias("month"), "category")
+        .groupBy("hesid", "tariff_year", month_of("spelend").alias("month"), "category")
         .agg(F.count("*").alias("paid_rows"), *(value.alias(name) for name, value in sums.items()))
-        .repartition("hesid")
-        .withColumn("period_label", F.explode(period_labels("month")))
-        .withColumn("category", F.expr("explode(array(category, 'all'))"))
-        .groupBy("hesid", *group)
-        .agg(*added_up)
-        .groupBy(*group)
-        .agg(F.count("*").alias("patients"), *added_up)
-        .select(*group, "paid_rows", "patients", *sums)
+        .withColumn("marks", F.array(*marks))
+        .groupBy("month", "category")
+        .agg(patients.alias("patients"), *added_up)
+    )
+    return (
+        cells.select(
+            F.posexplode(period_labels("month")).alias("period_no", "period_label"),
+            F.posexplode(F.array("category", F.lit("all"))).alias("label_no", "label"),
+            "*",
+        )
+        .groupBy("period_label", F.col("label").alias("category"))
+        .agg(F.expr("sum(patients[2 * period_no + label_no]) AS patients"), *added_up)
+        .select("period_label", "category", "paid_rows", "patients", *sums)
     )
 
 

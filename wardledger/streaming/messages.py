@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from wardledger.functions.calendar import month_of
 from wardledger.functions.money import total
 from wardledger.operators import feed
-from wardledger.plans.amendments import AmendableLedger, merge_messages
+from wardledger.plans.amendments import (
+    AmendableLedger,
+    merge_messages,
+    newest_messages,
+    touched_stays,
+)
 from wardledger.schemas import EPISODE_KEY, PRICING_COLUMNS, STAY_KEY
-from wardledger.session import materialize
 from wardledger.sources.staging import Staging
 from wardledger.sources.tables import Warehouse
 from wardledger.streaming.runner import Pace, Sink, drop_copies, run_streams
@@ -87,7 +91,8 @@ def stream_stay_completion(
     )
 
     def update(messages: DataFrame, batch_id: int) -> None:
-        stays = materialize(merge_messages(episodes, messages).select(*STAY_KEY).distinct())
+        merge_messages(episodes, newest_messages(messages))
+        stays = touched_stays(messages)
         current = episodes.read(matching=stays).where("NOT deleted")
         rows = current.groupBy(*STAY_KEY).agg(
             F.expr("int(count(*)) AS episodes_held"),
