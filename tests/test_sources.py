@@ -16,7 +16,7 @@ from wardledger.schemas import EPISODE_FIELDS, SHEET_HEADERS
 from wardledger.session import CHECKPOINT_DIR, shared_folder, small_table
 from wardledger.sources import tables
 from wardledger.sources.staging import scan_episodes, scan_tariff_sheet
-from wardledger.sources.tables import Table, replace_table, write_clustered
+from wardledger.sources.tables import Layout, Table, replace_table, write_clustered
 from wardledger.sources.text_files import scan_extract_folder
 
 
@@ -106,8 +106,9 @@ def test_a_replayed_batch_is_skipped_even_after_compaction(spark, warehouse, mon
 
 
 def test_only_the_named_partitions_are_replaced(spark, warehouse):
-    table = Table(spark, warehouse, partition_by="key")
-    table.replace(pairs(spark, (1, "a"), (2, "b"), (11, "c")))
+    Table(spark, warehouse, Layout("key")).replace(pairs(spark, (1, "a"), (2, "b"), (11, "c")))
+    table = Table(spark, warehouse)
+    table.compact()
     table.replace_partitions(pairs(spark, (2, "new"), (11, "not asked for")), [1, 2])
     assert values(table.read()) == [(2, "new"), (11, "c")]
 

@@ -21,6 +21,7 @@ from wardledger.models.match_weights import Comparison, learn_match_weights, pai
 from wardledger.operators.skew import lookup_join, with_group_values
 from wardledger.session import materialize
 
+_TRAITS = ("sex", "ethnos")
 _ANYONE = {"different": ["''"]}
 _TWO_DATE_PARTS = [
     "year(born) * 100 + month(born)",
@@ -42,12 +43,11 @@ _PATTERNS = tuple(len(comparison.levels) for comparison in _COMPARISONS)
 
 def _candidates(spark: SparkSession, source: str) -> DataFrame:
     """The ids that share a number with another, each under the identity of most of its episodes."""
-    traits = ("sex", "ethnos")
-    identities = recorded_identities(spark, source, *traits)
+    identities = recorded_identities(spark, source, *_TRAITS)
     profiles = materialize(
         without_catch_alls(identities, patient_ids(identities))
         .groupBy("hesid")
-        .agg(F.max(F.struct("count", *IDENTITY, *traits)).alias("usual"))
+        .agg(F.max(F.struct("count", *IDENTITY, *_TRAITS)).alias("usual"))
         .select("hesid", "usual.*")
     )
     for number in ("natno", "lopatid"):
@@ -92,14 +92,15 @@ def _learn(ties: DataFrame) -> tuple[Column, Column]:
 def _with_patterns(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add the ``pattern`` of ``hesid`` and ``lowest``: the top level at which they share a key."""
     keys = F.array(*(comparison.keys() for comparison in _COMPARISONS))
-    own = candidates.select("hesid", keys.alias("own"))
-    other = candidates.select(F.col("hesid").alias("lowest"), keys.alias("other"))
+    profile = (*IDENTITY, *_TRAITS)
+    for end in ("hesid", "lowest"):
+        described = lookup_join(pairs, candidates.selectExpr(f"hesid AS {end}", *profile), [end])
+        pairs = described.withColumn(f"{end}_keys", keys).drop(*profile)
     pattern = (
-        "zip_with(own, other, (a, b) ->"
+        "zip_with(hesid_keys, lowest_keys, (a, b) ->"
         " array_max(filter(array_intersect(a, b), shared -> shared.key IS NOT NULL).level))"
     )
-    described = lookup_join(lookup_join(pairs, own, ["hesid"]), other, ["lowest"])
-    return described.withColumn("pattern", F.expr(pattern))
+    return pairs.withColumn("pattern", F.expr(pattern))
 
 
 def probable_patient_matches(spark: SparkSession, source: str, threshold: float = 0.5) -> DataFrame:

@@ -22,6 +22,7 @@ from wardledger.schemas import (
     EPISODE_KEY,
     LIVE_PAYMENT_COLUMNS,
     PRICING_COLUMNS,
+    SPELL_COLUMNS,
     STAY_KEY,
 )
 from wardledger.session import materialize, together
@@ -157,44 +158,46 @@ def episode_version_history(
     )
 
 
-def payments_as_known(
-    spark: SparkSession, source: str, cutoffs: Sequence[date] = REPORTING_CUTOFFS
-) -> DataFrame:
-    """Restate monthly payments as they stood at each cut-off, given the messages sent before it.
+def _spells_as_known(staged: DataFrame, winners: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """Spell rows with the ``cutoffs`` at which they hold, given each cut-off's winning messages.
 
     Most stays are never amended and are built once. Only the others are rebuilt per cut-off.
     """
+    known_key = ("cutoff_date", *EPISODE_KEY)
+    amended, size = winners.select(*STAY_KEY).distinct(), winners.count()
+    steady = lookup_join(staged, amended, STAY_KEY, "anti", lookup_rows=size)
+    moving = lookup_join(staged, amended, STAY_KEY, "semi", lookup_rows=size)
+
+    repeated = moving.withColumn("cutoff_date", each_of(cutoffs))
+    kept = lookup_join(repeated, winners.select(*known_key), known_key, "anti", lookup_rows=size)
+    puts = winners.where("NOT deleted").withColumn("rejected", F.lit(False)).select(*kept.columns)
+    rebuilt = spells_of(clean_stays(roll_up_stays(kept.union(puts), by=("cutoff_date", *STAY_KEY))))
+    return (
+        build_spells(steady)
+        .withColumn("cutoffs", F.lit(list(cutoffs)))
+        .union(rebuilt.select(*SPELL_COLUMNS, F.array("cutoff_date")))
+    )
+
+
+def payments_as_known(
+    spark: SparkSession, source: str, cutoffs: Sequence[date] = REPORTING_CUTOFFS
+) -> DataFrame:
+    """Restate monthly payments as they stood at each cut-off, given the messages sent before it."""
     messages = (
         feed.usable_messages(Staging(spark, source).feed(), PRICING_COLUMNS)
         .withColumn("cutoff_date", each_of(cutoffs))
         .where("date(sent_at) < cutoff_date")
     )
-    known_key = ("cutoff_date", *EPISODE_KEY)
     staged, winners, tariffs = together(
         spark,
         lambda: materialize(views.episodes(spark, source)),
-        lambda: materialize(feed.winning_messages(messages, by=known_key)),
+        lambda: materialize(feed.winning_messages(messages, by=("cutoff_date", *EPISODE_KEY))),
         lambda: views.tariff_history(spark, source),
     )
-    amended = winners.select(*STAY_KEY).distinct()
-    count = winners.count()
-
-    steady = build_spells(lookup_join(staged, amended, STAY_KEY, "anti", lookup_rows=count))
-    moving = lookup_join(staged, amended, STAY_KEY, "semi", lookup_rows=count)
-    surviving = lookup_join(
-        moving.withColumn("cutoff_date", each_of(cutoffs)),
-        winners.select(*known_key),
-        known_key,
-        "anti",
-        lookup_rows=count,
-    )
-    puts = winners.where("NOT deleted").withColumn("rejected", F.lit(False))
-    as_known = surviving.unionByName(puts.select(*surviving.columns))
-    rebuilt = spells_of(clean_stays(roll_up_stays(as_known, by=("cutoff_date", *STAY_KEY))))
-
-    spells = steady.withColumn("cutoff_date", each_of(cutoffs)).unionByName(rebuilt)
     return (
-        paid(apply_tariffs(spells.where("date(spelend) < cutoff_date"), tariffs))
+        paid(apply_tariffs(_spells_as_known(staged, winners, cutoffs), tariffs))
+        .withColumn("cutoff_date", F.explode("cutoffs"))
+        .where("date(spelend) < cutoff_date")
         .groupBy("cutoff_date", month_of("spelend").alias("discharge_month"))
         .agg(*payment_totals())
     )

@@ -18,7 +18,7 @@ from wardledger.plans import views
 from wardledger.schemas import EPISODE_COLUMNS, YEARLY_PAYMENT_COLUMNS
 from wardledger.session import materialize
 from wardledger.sources.staging import Staging
-from wardledger.sources.tables import Table, Warehouse
+from wardledger.sources.tables import Layout, Table, Warehouse
 from wardledger.sources.text_files import scan_extract_folder
 
 log = logging.getLogger(__name__)
@@ -95,7 +95,8 @@ def price_delivered_files(
     tariffs = views.tariff_history(spark, source)
     _, episodes = admit_files(_delivered_lines(spark, source, folder), store)
     payments = paid(apply_tariffs(build_spells(episodes.read()), tariffs))
-    export = Table(spark, f"{store.path}/payment_export", "tariff_year", "csv", _LOSSLESS_CSV)
+    layout = Layout(partition_by="tariff_year", file_format="csv", options=_LOSSLESS_CSV)
+    export = Table(spark, f"{store.path}/payment_export", layout)
     export.replace(payments.select(*YEARLY_PAYMENT_COLUMNS))
     log.info("exported payments to %s", export.folders())
     return export.read()

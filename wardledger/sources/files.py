@@ -22,13 +22,14 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def list(self, name: str) -> list[str]:
-        """The sorted names in a subfolder, without hidden ones; none if it doesn't exist."""
-        folder = self._at(name)
-        if not self._files.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(folder))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of what matches a pattern."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._at(pattern))]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others from the JVM."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -35,11 +35,21 @@ from wardledger.sources.files import Folder
 CHANGES_BEFORE_COMPACTION = 250
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's files are written."""
+
+    partition_by: str | None = None
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class _Version:
     """The content of a version file. ``batch_id`` is the last stream batch that was applied."""
 
     number: int = 0
+    layout: Layout = Layout()
     schema: dict | None = None
     row_folders: list[str] = field(default_factory=list)
     key_folders: list[str] = field(default_factory=list)
@@ -51,30 +61,21 @@ class _Version:
 
 
 class Table:
-    """A stored table.
+    """A stored table. ``layout`` applies to a new one; an existing table keeps its own.
 
     A change that is given the ``batch_id`` of a stream is skipped if the table already has that
     batch, which makes a batch harmless to replay after a restart.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._partition_by = partition_by
-        self._format = file_format
-        self._options = dict(options or {})
+        self._layout = layout
         self.path = self._folder.path
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self._folder.list("versions"))
+        return self._current().number > 0
 
     def folders(self) -> list[str]:
         """The data folders that the current version uses."""
@@ -99,10 +100,10 @@ class Table:
         def load(kind: str, folders: Sequence[str], columns: Sequence[str]) -> DataFrame:
             stored = self._spark.read.load(
                 [f"{self.path}/{name}" for name in folders],
-                self._format,
+                version.layout.file_format,
                 StructType([schema[name] for name in columns]),
                 basePath=f"{self.path}/{kind}",
-                **self._options,
+                **version.layout.options,
             )
             if matching is None:
                 return stored
@@ -121,26 +122,28 @@ class Table:
         """Make ``rows`` the whole table."""
         old = self._current()
         if not old.has_applied(batch_id):
-            folders = self._write("rows", rows, old, self._partition_by)
+            folders = self._write("rows", rows, old)
             self._publish(old, rows, batch_id, row_folders=folders, key_folders=[])
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``."""
         old = self._current()
         if not old.has_applied(batch_id):
-            folders = self._write("rows", rows, old, self._partition_by)
+            folders = self._write("rows", rows, old)
             self._publish(old, rows, batch_id, row_folders=old.row_folders + folders)
             self._compact_if_due(old)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Replace the partitions of the given numbers or dates, and leave the others untouched."""
         old, values = self._current(), list(values)
-        names = tuple(f"/{self._partition_by}={value}" for value in values)
+        column = old.layout.partition_by
+        if column is None:
+            raise TableStateError(f"{self.path} has no partitions")
+        names = tuple(f"/{column}={value}" for value in values)
         kept = [folder for folder in old.row_folders if not folder.endswith(names)]
-        rows = rows.where(F.col(self._partition_by).isin(values))
         # Rebalancing gives few files to a small partition and several writers to a large one.
-        balanced = rows.hint("rebalance", self._partition_by)
-        folders = self._write("rows", balanced, old, self._partition_by)
+        balanced = rows.where(F.col(column).isin(values)).hint("rebalance", column)
+        folders = self._write("rows", balanced, old)
         self._publish(old, rows, None, row_folders=kept + folders)
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None) -> None:
@@ -157,8 +160,8 @@ class Table:
                 raise TableStateError(f"{self.path} is keyed by {old.key_columns}")
             row_folders, key_folders = together(
                 self._spark,
-                lambda: self._write("rows", rows, old, self._partition_by),
-                lambda: self._write("keys", keys, old, None),
+                lambda: self._write("rows", rows, old),
+                lambda: self._write("keys", keys, old),
             )
             self._publish(
                 old,
@@ -180,19 +183,20 @@ class Table:
             self.compact()
 
     def _current(self) -> _Version:
-        published = self._folder.list("versions")
-        if not published:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"versions/{published[-1]}")))
-
-    def _write(
-        self, kind: str, rows: DataFrame, old: _Version, partition_by: str | None
-    ) -> list[str]:
+        latest = self._folder.last_name("versions/[0-9]*.json")
+        if latest is None:
+            return _Version(layout=self._layout)
+        stored = json.loads(self._folder.read_text(f"versions/{latest}"))
+        return _Version(layout=Layout(**stored.pop("layout")), **stored)
+
+    def _write(self, kind: str, rows: DataFrame, old: _Version) -> list[str]:
         name = f"{kind}/table_version={old.number + 1}/attempt=a{uuid.uuid4().hex}"
-        rows.write.save(
-            f"{self.path}/{name}", self._format, partitionBy=partition_by, **self._options
-        )
-        return [f"{name}/{part}" for part in self._folder.list(name)] if partition_by else [name]
+        partition_by = old.layout.partition_by if kind == "rows" else None
+        writer = rows.write.format(old.layout.file_format).options(**old.layout.options)
+        writer.save(f"{self.path}/{name}", partitionBy=partition_by)
+        if partition_by is None:
+            return [name]
+        return [f"{name}/{part}" for part in self._folder.names(f"{name}/{partition_by}=*")]
 
     def _publish(
         self, old: _Version, rows: DataFrame, batch_id: int | None, **changes: list[str]
@@ -214,7 +218,7 @@ class ScreenedTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, partition_by="rejected")
+        super().__init__(spark, path, Layout(partition_by="rejected"))
 
     def accepted(self) -> DataFrame:
         """The typed rows."""
@@ -238,7 +242,7 @@ class Warehouse:
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """The Parquet table of that name, which need not exist yet."""
-        return Table(self.spark, f"{self.path}/{name}", partition_by)
+        return Table(self.spark, f"{self.path}/{name}", Layout(partition_by))
 
     def screened_table(self, name: str) -> ScreenedTable:
         """The table of that name together with its quarantine."""
