@@ -30,6 +30,10 @@ def working_folders(spark):
     return set(Path(shared_folder(spark)).glob("wardledger-working-*"))
 
 
+def checkpoints(spark):
+    return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+
+
 def test_everything_unpaid_for_a_fault_is_quarantined_with_its_reason(spark, tmp_path, warehouse):
     source = stage(tmp_path, staged_episodes=FAULTY, price_sheet_1718=SHEET)
     payments = calculate_payments(spark, source, warehouse)
@@ -49,7 +53,7 @@ def test_everything_unpaid_for_a_fault_is_quarantined_with_its_reason(spark, tmp
 def test_a_stopped_run_keeps_the_old_table_and_a_restart_replaces_it(spark, tmp_path, warehouse):
     source = stage(tmp_path, staged_episodes=[episode(1)])
     Path(shared_folder(spark), "wardledger-working-of-a-killed-run/episodes").mkdir(parents=True)
-    leftovers = working_folders(spark)
+    leftovers, earlier_checkpoints = working_folders(spark), checkpoints(spark)
     calculate_payments(spark, source, warehouse)
     deliver(source, "staged_episodes", [episode(2)])
     with stopped_before_publishing("payments_written"):
@@ -57,6 +61,7 @@ def test_a_stopped_run_keeps_the_old_table_and_a_restart_replaces_it(spark, tmp_
     assert values(read_payments(spark, f"{warehouse}/payments_written"), "hesid") == [(1,)]
     assert values(calculate_payments(spark, source, warehouse), "hesid") == [(1,), (2,)]
     assert working_folders(spark) == leftovers
+    assert checkpoints(spark) <= earlier_checkpoints
 
 
 def test_a_strict_run_publishes_only_faultless_input(spark, tmp_path, warehouse, capsys):

@@ -5,7 +5,11 @@ import re
 import pytest
 
 from wardledger.catalog import JOBS
+from wardledger.operators.conform import conform
+from wardledger.operators.spells import build_spells
 from wardledger.plans import views
+from wardledger.schemas import EPISODE_FIELDS, PRICING_COLUMNS
+from wardledger.sources.staging import Staging
 
 # HotSpot interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -48,6 +52,13 @@ def test_a_tariff_that_is_too_large_is_salted_instead_of_broadcast(crowded_spark
     assert "Broadcast" not in plan
 
 
+def test_a_caller_who_checks_only_the_pricing_columns_reads_only_those(planner, source, explain):
+    fields = [field for field in EPISODE_FIELDS if field.name in PRICING_COLUMNS]
+    plan = explain(build_spells(conform(Staging(planner, source).episodes(), fields)), "formatted")
+    (columns,) = re.findall("ReadSchema: struct<(.*)>", plan)
+    assert set(re.findall(r"(\w+):", columns)) == set(PRICING_COLUMNS)
+
+
 def test_a_top_ten_is_cut_before_its_shuffle(planner, source, explain):
     plan = explain(JOBS["costliest_spells"](planner, source))
     assert re.search("WindowGroupLimit .* Partial", plan)

@@ -2,7 +2,7 @@
 WITH price_lists AS (
     SELECT 'written' AS price_list, * FROM load_tariff_history
     UNION ALL BY NAME
-    SELECT 'corrected' AS price_list, * FROM normalise_tariff_sheet
+    SELECT 'corrected' AS price_list, * FROM typed_tariffs WHERE origin = 'corrected'
     UNION ALL BY NAME
     SELECT 'revised' AS price_list, * FROM merge_price_revisions
     UNION ALL BY NAME

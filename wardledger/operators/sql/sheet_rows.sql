@@ -23,7 +23,7 @@ WITH wanted AS (
     FROM sheet_uploads JOIN wanted USING (sheet_year)
     WHERE row_no <> 1 AND list_has_all(found, headers)
 )
-SELECT unnest(['written', 'corrected']) AS origin, * FROM scan_tariff_sheet
+SELECT unnest(['written', 'corrected']) AS origin, * FROM staged_sheets
 UNION ALL BY NAME
 SELECT 'revision' AS origin, * FROM price_revisions
 UNION ALL BY NAME

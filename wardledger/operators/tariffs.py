@@ -7,6 +7,7 @@ then read, so junk in a cell that nothing uses does not reject its row.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from decimal import Decimal
 from functools import reduce
 
@@ -37,11 +38,12 @@ _TARIFF_NAMES = {
 }
 
 
-def stamp_validity(sheet: DataFrame, valid_from: Column, valid_to: Column) -> DataFrame:
+def stamp_validity(
+    sheet: DataFrame, valid_from: Column | date, valid_to: Column | date
+) -> DataFrame:
     """Add the period in which prices hold: from ``dt_effect`` until just before ``dt_expire``."""
-    return sheet.withColumns(
-        {"dt_effect": valid_from.cast("timestamp_ntz"), "dt_expire": valid_to.cast("timestamp_ntz")}
-    )
+    ends = {"dt_effect": valid_from, "dt_expire": valid_to}
+    return sheet.withColumns({name: F.lit(end).cast("timestamp_ntz") for name, end in ends.items()})
 
 
 def stamp_year(sheet: DataFrame, year: Column) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardledger.operators import spells
 from wardledger.operators.conform import accepted, screen_episodes
 from wardledger.operators.keys import add_surrogate_key
-from wardledger.operators.tariffs import screen_tariff_sheet, stack_sheets
+from wardledger.operators.tariffs import build_tariff_history, screen_tariff_sheet, stack_sheets
 from wardledger.operators.uploads import sheet_layouts, uploaded_sheets
 from wardledger.plans import views
 from wardledger.rules import AS_WRITTEN, PricingRules
@@ -52,7 +52,7 @@ def store_tariffs(
     sheets: Mapping[int, DataFrame], store: Warehouse, rules: PricingRules = AS_WRITTEN
 ) -> StoredTariffs:
     """Check raw sheets, given by tariff year, and replace the tariff history."""
-    screened = materialize(screen_tariff_sheet(stack_sheets(sheets), rules.daycase_overrides))
+    screened = screen_tariff_sheet(stack_sheets(sheets), rules.daycase_overrides)
     rejected = screened.where("rejected").selectExpr(
         "year(dt_effect) AS sheet_year", "violations", "raw"
     )
@@ -60,7 +60,7 @@ def store_tariffs(
     history, _ = together(
         store.spark,
         lambda: write_clustered(
-            accepted(screened).select(*TARIFF_COLUMNS),
+            build_tariff_history(sheets, rules),
             f"{store.path}/tariffs",
             ["hrgcode", "dt_effect", "dt_expire"],
             surrogate_key="tid",

@@ -1,0 +1,6 @@
+-- The staged episodes per code and tariff year of their end.
+SELECT upper(rtrim(cells[34], ' ')) AS code, year(epiend - INTERVAL 3 MONTH) AS ended_in,
+       count(*) AS episodes
+FROM raw_episodes JOIN typed_episodes USING (origin, row_id)
+WHERE origin = 'staged'
+GROUP BY ALL

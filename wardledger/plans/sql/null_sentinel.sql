@@ -1,2 +1,3 @@
-SELECT sheet_year, hrg, if(regexp_full_match(outpatient, '- *'), NULL, outpatient) AS outpatient
+SELECT sheet_year, hrg, episode_rows,
+       if(regexp_full_match(outpatient, '- *'), NULL, outpatient) AS outpatient
 FROM scan_tariff_sheet

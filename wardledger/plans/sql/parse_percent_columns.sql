@@ -1,4 +1,4 @@
-SELECT sheet_year, hrg,
+SELECT sheet_year, hrg, episode_rows,
        try_cast(regexp_extract(replace(ssem_pct, '%', ''), '^ *([+-]?\d+(\.\d+)?) *$', 1) AS DOUBLE)
            / 100 AS ssem_pct
 FROM scan_tariff_sheet

@@ -4,7 +4,7 @@ FROM (
         ('staged_episodes', (SELECT count(*) FROM staged_episodes),
          (SELECT count(*) FROM conform_episodes)),
         ('price_sheet_1718', (SELECT count(*) FROM price_sheet_1718),
-         (SELECT count(*) FROM build_tariff_history WHERE year(dt_effect) = 2017)),
+         (SELECT count(*) FROM load_tariff_history WHERE year(dt_effect) = 2017)),
         ('price_sheet_1819', (SELECT count(*) FROM price_sheet_1819),
-         (SELECT count(*) FROM build_tariff_history WHERE year(dt_effect) = 2018))
+         (SELECT count(*) FROM load_tariff_history WHERE year(dt_effect) = 2018))
 ) AS t (source_table, rows_read, rows_stored)

@@ -1,4 +1,4 @@
-SELECT sheet_year, hrg,
+SELECT sheet_year, hrg, episode_rows,
        if(regexp_full_match(combined, '- *'), if(sheet_year = 2018, '1', daycase), combined)
            AS daycase,
        if(regexp_full_match(combined, '- *'), elective, combined) AS elective

@@ -1,3 +1,3 @@
-SELECT 2017 AS sheet_year, * EXCLUDE (hrg_name) FROM price_sheet_1718
-UNION ALL
-SELECT 2018, * EXCLUDE (hrg_name) FROM price_sheet_1819
+SELECT s.*, coalesce(episodes, 0) AS episode_rows
+FROM staged_sheets AS s
+    LEFT JOIN code_usage ON code = upper(rtrim(hrg, ' ')) AND ended_in = sheet_year

@@ -1,12 +1,19 @@
-"""Each step of the payment job, run alone over a staging folder to show what it does."""
+"""Each step of the payment job, run alone over a staging folder to show what it does.
+
+The steps on price sheets show each row with ``episode_rows``: the staged episodes that carry its
+code and end in its year. That tells an odd cell that matters from one that doesn't.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.functions.calendar import tariff_year
 from wardledger.functions.categories import admission_flags, stay_flags
+from wardledger.functions.parsing import TIME, code_form
 from wardledger.operators import conform, keys, pricing, spells, tariffs
+from wardledger.operators.skew import lookup_join
 from wardledger.plans import loading, views
 from wardledger.rules import AS_WRITTEN
 from wardledger.schemas import (
@@ -58,13 +65,29 @@ def enforce_contract(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _with_episode_rows(prices: DataFrame, source: str, code: str) -> DataFrame:
+    """Add ``episode_rows`` to stamped price rows, whose normalised code is the SQL ``code``."""
+    usage = (
+        scan_episodes(prices.sparkSession, source)
+        .groupBy(
+            F.expr(code_form("hrgcode")).alias("code"),
+            tariff_year(F.expr(TIME.read("string(epiend)"))).alias("year"),
+        )
+        .agg(F.count("*").alias("episode_rows"))
+    )
+    keyed = prices.withColumns({"code": F.expr(code), "year": F.year("dt_effect")})
+    counted = lookup_join(keyed, materialize(usage), ["code", "year"], "left")
+    return counted.fillna({"episode_rows": 0}).drop("code", "year")
+
+
 def stamp_validity(spark: SparkSession, source: str) -> DataFrame:
     """The raw rows of all price sheets, each with the period in which it holds."""
-    return tariffs.stack_sheets(Staging(spark, source).price_sheets())
+    sheets = tariffs.stack_sheets(Staging(spark, source).price_sheets())
+    return _with_episode_rows(sheets, source, code_form("hrg"))
 
 
 def _by_year(sheets: DataFrame, *cells: str) -> DataFrame:
-    return sheets.select(F.year("dt_effect").alias("sheet_year"), *cells)
+    return sheets.select(F.year("dt_effect").alias("sheet_year"), *cells, "episode_rows")
 
 
 def scan_tariff_sheet(spark: SparkSession, source: str) -> DataFrame:
@@ -105,12 +128,13 @@ def parse_percent_columns(spark: SparkSession, source: str) -> DataFrame:
 
 def normalise_tariff_sheet(spark: SparkSession, source: str) -> DataFrame:
     """The typed prices as the sheets state them, before a rule set overrides any."""
-    return tariffs.normalise_tariff_sheet(stamp_validity(spark, source)).select(*TARIFF_COLUMNS)
+    typed = tariffs.normalise_tariff_sheet(stamp_validity(spark, source))
+    return typed.select(*TARIFF_COLUMNS, "episode_rows")
 
 
 def build_tariff_history(spark: SparkSession, source: str) -> DataFrame:
     """The tariff history as the payment job uses it, without storing it."""
-    return views.tariff_history(spark, source)
+    return _with_episode_rows(views.tariff_history(spark, source), source, "hrgcode")
 
 
 def preprocess(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
