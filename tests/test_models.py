@@ -141,6 +141,14 @@ def test_segments_are_tight(sample):
     assert (within**2).to_numpy().sum() < 0.35 * (usage**2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("kinds", [2, 3, 6])
+def test_few_kinds_of_patient_get_a_segment_each(spark, tmp_path, kinds):
+    ends = ["2017-06-02", "2018-06-01", "2018-06-02", "2018-06-03", "2018-06-04", "2018-06-05"]
+    source = stage(tmp_path, staged_episodes=[episode(n, epiend=ends[n % kinds]) for n in range(9)])
+    pairs = set(values(JOBS["patient_segments"](spark, source), "segment", "bed_days"))
+    assert sorted(segment for segment, _ in pairs) == list(range(kinds))
+
+
 def test_the_forecast_keeps_up_with_simple_means(sample):
     weeks = sample.of("forecast_weekly_payments").merge(
         sample.sql(

@@ -32,12 +32,14 @@ def patient_segments(spark: SparkSession, source: str, segments: int = 6) -> Dat
         )
     )
     logs = [F.expr(f"log1p(greatest(double({name}), 0))") for name in _USAGE]
+    # Spark's k-means fails unless it can start from k different points.
+    k = patients.select(*logs).distinct().limit(segments).count()
+    if k < 2:
+        return patients.withColumn("segment", F.lit(0))
     scales = patients.agg(
         *(F.struct(F.avg(value).alias("mean"), F.stddev_pop(value).alias("sd")) for value in logs)
     ).first()
-    if not any(scale.sd for scale in scales):
-        return patients.withColumn("segment", F.lit(0))
     scaled = [(value - mean) / sd if sd else F.lit(0.0) for value, (mean, sd) in zip(logs, scales)]
     points = patients.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, predictionCol="segment", seed=1, maxIter=20, tol=0.02).fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=k, initSteps=k - 1, predictionCol="segment", seed=1, maxIter=20, tol=0.02)
+    return k_means.fit(points).transform(points).drop("features")
