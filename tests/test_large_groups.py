@@ -11,7 +11,7 @@ from tests.comparing import values
 from wardledger.operators.graphs import connected_components, discounted_values
 from wardledger.operators.keys import add_surrogate_key, cluster_by
 from wardledger.operators.ordered import Following, GroupSum, Previous, RunningSum, scan_groups
-from wardledger.operators.skew import lookup_join, with_group_values
+from wardledger.operators.skew import HotKeys, lookup_join, with_group_values
 from wardledger.session import small_table
 
 RNG = random.Random(5)
@@ -76,6 +76,17 @@ def test_no_task_gets_the_whole_hot_key(crowded_spark):
         assert largest_task(result) < 350
 
 
+def test_every_hot_key_is_found_however_many_there_are(crowded_spark):
+    rows = crowded_spark.range(15_100).selectExpr("if(id < 15000, id % 3000, id) AS key")
+    ordinary, hot = HotKeys.find(rows, ["key"]).split(rows)
+    assert (ordinary.count(), hot.count()) == (100, 15_000)
+
+
+def test_exact_copies_are_clustered_into_several_ranges(crowded_spark):
+    copies = crowded_spark.range(0, 400, 1, 8).selectExpr("int(id div 1000) AS key")
+    assert largest_task(cluster_by(copies, ["key"])) <= 200
+
+
 def test_ordered_keys_have_no_gaps_even_among_equal_rows(either_spark):
     keyed = add_surrogate_key(skewed(either_spark).select("key"), "id", order_by=["key"])
     assert values(keyed) == list(enumerate(sorted(key for key, _, _ in ROWS), start=1))
@@ -99,3 +110,16 @@ def test_discounted_values_solve_their_equations(either_spark):
     solved = values(discounted_values(rewards, moves, discount=0.2, tolerance=1e-5))
     exact = np.linalg.solve(np.eye(3) - 0.2 * shares, [10, -4, 7])
     assert [value for _, value in solved] == pytest.approx(exact, rel=1e-5)
+
+
+def test_discounted_values_converge_on_a_ring_longer_than_one_cycle(spark):
+    rewards = [(str(node), float(node == 0)) for node in range(20)]
+    moves = [(str(node), str((node - 1) % 20), 1.0) for node in range(20)]
+    solved = discounted_values(
+        small_table(spark, rewards, "node string, reward double"),
+        small_table(spark, moves, "node string, target string, share double"),
+        discount=0.5,
+        tolerance=1e-8,
+    )
+    exact = {str(node): 0.5**node / (1 - 0.5**20) for node in range(20)}
+    assert dict(values(solved)) == pytest.approx(exact, abs=1e-8)

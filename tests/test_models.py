@@ -61,8 +61,8 @@ FIXED_PARTS = {
 
 
 class Results:
-    def __init__(self, spark, folder, without=None):
-        self.jobs = run_jobs(spark, folder, [name for name in OPEN_ENDED if name != without])
+    def __init__(self, spark, folder):
+        self.jobs = run_jobs(spark, folder, OPEN_ENDED)
         self.database = Database(folder)
 
     def of(self, name):
@@ -79,9 +79,7 @@ def sample(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def awkward(crowded_spark, tmp_path_factory):
-    # The pathway iteration has its own test for graphs that are too large to broadcast.
-    folder = stage_awkward_tables(tmp_path_factory.mktemp("awkward"))
-    return Results(crowded_spark, folder, without="expected_pathway_payment")
+    return Results(crowded_spark, stage_awkward_tables(tmp_path_factory.mktemp("awkward")))
 
 
 @pytest.fixture(scope="module")

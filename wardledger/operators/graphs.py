@@ -2,40 +2,41 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.skew import BROADCAST_ROWS, lookup_join, row_limit, with_group_values
-from wardledger.session import materialize, small_table
+from wardledger.operators.skew import lookup_join
+from wardledger.session import materialize
 
-# An edge in plain arrays takes about an eighth of the memory of a row in a broadcast hash table.
-_EDGES_PER_BROADCAST_ROW = 8
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+# More gains than this are too nearly parallel for a least-squares fit in double precision.
+_GAINS_PER_CYCLE = 8
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node")
+    nodes = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)").groupBy("node")
     tangled = nodes.agg(F.expr("min(other) < node AND count(*) > 1 AS is_tangled"))
     return tangled.where("is_tangled").isEmpty()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_lowest_neighbour(edges: DataFrame, end: str, most_edges: int) -> DataFrame:
+    """Add ``lowest``, the lowest node in the neighbourhood of the edge's ``end``."""
+    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    joined = lookup_join(edges, lowest, [end], "left", lookup_rows=most_edges)
+    return joined.withColumn("lowest", F.coalesce("lowest", end))
+
+
+def _large_star(edges: DataFrame, most_edges: int) -> DataFrame:
     """Hang each node's higher neighbours on the lowest node of its neighbourhood."""
-    around = with_group_values(_both_ways(edges), ["node"], {"lowest": F.min("other")})
-    return around.where("other > node").selectExpr("other AS high", "least(node, lowest) AS low")
+    return _with_lowest_neighbour(edges, "low", most_edges).selectExpr("high", "lowest AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, most_edges: int) -> DataFrame:
     """Hang each node and its lower neighbours on the lowest of them."""
-    below = with_group_values(edges, ["high"], {"lowest": F.min("low")})
+    below = _with_lowest_neighbour(edges, "high", most_edges)
     return below.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
 
@@ -46,58 +47,67 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and others (2014): the edges never multiply, and a chain takes logarithmically many steps.
     """
     edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+    count = edges.count()
+    while count and not _are_stars(edges):
+        edges = materialize(_large_star(edges, count))
+        edges = materialize(_small_star(edges, count).distinct())
     return edges.selectExpr("high AS node", "low AS component")
 
 
+def _with_gains(state: DataFrame, edges: DataFrame, nodes: int) -> DataFrame:
+    """Pass ``gain_0`` back along the edges again and again, and keep every ``gain_<step>``."""
+    kept = ["value"]
+    for step in range(_GAINS_PER_CYCLE):
+        kept.append(f"gain_{step}")
+        ahead = state.withColumnRenamed("node", "target")
+        state = (
+            lookup_join(edges, ahead, ["target"], lookup_rows=nodes)
+            .groupBy("node")
+            .agg(
+                *(F.expr(f"sum({name}) FILTER (WHERE is_own) AS {name}") for name in kept),
+                F.expr(f"sum(weight * gain_{step}) AS gain_{step + 1}"),
+            )
+        )
+    return materialize(state)
+
+
+def _weighted(terms: Sequence[Column], weights: np.ndarray) -> Column:
+    return sum(term * weight for term, weight in zip(terms, weights.tolist()))
+
+
+def _add_gains(state: DataFrame) -> tuple[DataFrame, float]:
+    """Add the best mix of the gains to the values. Also return the largest error that remains.
+
+    The mix is the one with the least squared error, as in restarted GMRES. If the plain sum does
+    better on the largest error it is taken instead, because that is certain to converge.
+    """
+    gains = [F.col(f"gain_{step}") for step in range(_GAINS_PER_CYCLE + 1)]
+    effects = [gain - following for gain, following in zip(gains, gains[1:])]
+    products = state.agg(*(F.sum(a * b) for a in effects for b in [*effects, gains[0]])).first()
+    equations = np.reshape(products, (len(effects), -1))
+    mixes = [np.linalg.lstsq(equations[:, :-1], equations[:, -1], 1e-13)[0], np.ones(len(effects))]
+    errors = [gains[0] - _weighted(effects, mix) for mix in mixes]
+    largest = state.agg(*(F.max(F.abs(error)) for error in errors)).first()
+    best = int(np.argmin(largest))
+    value = F.col("value") + _weighted(gains, mixes[best])
+    return state.select("node", value.alias("value"), errors[best].alias("gain_0")), largest[best]
+
+
 def discounted_values(
     rewards: DataFrame, moves: DataFrame, discount: float, tolerance: float = 1e-12
 ) -> DataFrame:
     """Solve ``value = reward + discount * sum(share * value of target)`` for every node.
 
     ``rewards`` has a string ``node`` and its ``reward``. ``moves`` has ``node``, ``target`` and
-    ``share``, and a node's shares add up to at most 1, so each step of the iteration shrinks the
+    ``share``, and a node's shares add up to at most 1, so each pass along the moves shrinks the
     error by the discount. ``tolerance`` is relative to the largest reward.
-
-    A graph whose counted size is modest is iterated as arrays, which saves hundreds of tiny jobs.
-    Any other is iterated with joins.
     """
-    negligible = tolerance * (1 - discount)
-    nodes = rewards.count()
-    if nodes + moves.count() <= _EDGES_PER_BROADCAST_ROW * row_limit(moves, BROADCAST_ROWS):
-        return _iterate_arrays(rewards, moves, discount, negligible)
-    return _iterate_joins(rewards, moves, discount, negligible, nodes)
-
-
-def _iterate_joins(
-    rewards: DataFrame, moves: DataFrame, discount: float, negligible: float, nodes: int
-) -> DataFrame:
-    """Pass each step's gain back along the moves, until no node gains anything worth adding."""
-    state = rewards.selectExpr("node", "reward AS value", "reward AS gain")
-    largest_reward = rewards.agg(F.max(F.abs("reward"))).first()[0] or 0.0
-    while not state.where(F.abs("gain") > negligible * largest_reward).isEmpty():
-        ahead = state.selectExpr("node AS target", "gain")
-        gain = F.col("gain") * F.col("share") * discount
-        passed_back = lookup_join(moves, ahead, ["target"], lookup_rows=nodes)
-        state = materialize(
-            state.withColumn("gain", F.lit(0.0))
-            .union(passed_back.select("node", gain, gain))
-            .groupBy("node")
-            .agg(F.sum("value").alias("value"), F.sum("gain").alias("gain"))
-        )
-    return state.drop("gain")
-
-
-def _iterate_arrays(
-    rewards: DataFrame, moves: DataFrame, discount: float, negligible: float
-) -> DataFrame:
-    nodes, edges = rewards.toArrow(), moves.toArrow()
-    origin = pc.index_in(edges["node"], nodes["node"]).to_numpy()
-    target = pc.index_in(edges["target"], nodes["node"]).to_numpy()
-    weight = discount * edges["share"].to_numpy()
-    value = reward = nodes["reward"].to_numpy()
-    for _ in range(math.ceil(math.log(negligible, discount))):
-        value = reward + np.bincount(origin, weight * value[target], minlength=len(nodes))
-    solved = zip(nodes["node"].to_pylist(), value)
-    return small_table(rewards.sparkSession, solved, "node string, value double")
+    nodes, error = rewards.agg(F.count("*"), F.expr("coalesce(max(abs(reward)), 0)")).first()
+    negligible = tolerance * (1 - discount) * error
+    # A weightless edge to itself lets a node keep its own columns through the same join.
+    own = rewards.selectExpr("node", "node AS target", "0D AS weight", "true AS is_own")
+    edges = own.union(moves.select("node", "target", F.col("share") * discount, F.lit(False)))
+    state = rewards.selectExpr("node", "0D AS value", "reward AS gain_0")
+    while error > negligible:
+        state, error = _add_gains(_with_gains(state, edges, nodes))
+    return state.selectExpr("node", "value + gain_0 AS value")

@@ -27,7 +27,9 @@ def add_surrogate_key(rows: DataFrame, name: str, order_by: Sequence[str] = ())
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Arrange rows in sorted ranges of ``keys``, so that file statistics let readers skip files.
 
-    The ranges also cut on a hash of the row, which lets a hot key span several files.
+    The ranges also cut on a row's hash and origin, which lets a hot key span several files even
+    if its rows are exact copies.
     """
-    ranged = rows.repartitionByRange(*keys, F.xxhash64(*rows.columns))
-    return ranged.sortWithinPartitions(*keys)
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(*keys, F.xxhash64(*rows.columns), "_origin")
+    return ranged.drop("_origin").sortWithinPartitions(*keys)

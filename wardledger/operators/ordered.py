@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardledger.operators.skew import hot_key_test, lookup_join
+from wardledger.operators.skew import HotKeys, lookup_join
 from wardledger.session import materialize
 
 _SLICE = "_slice"
@@ -149,9 +149,10 @@ def scan_groups(
 ) -> DataFrame:
     """As ``scan_large_groups``, for groups that are mostly small: only hot ones are sliced."""
     rows = materialize(rows)
-    is_hot = hot_key_test(rows, group)
-    if is_hot is None:
+    hot_keys = HotKeys.find(rows, group)
+    if hot_keys is None:
         return _windowed(rows, group, order, measures)
-    return _windowed(rows.where(~is_hot), group, order, measures).unionByName(
-        scan_large_groups(rows.where(is_hot), group, order, **measures)
+    ordinary, hot = hot_keys.split(rows)
+    return _windowed(ordinary, group, order, measures).unionByName(
+        scan_large_groups(hot, group, order, **measures)
     )

@@ -7,18 +7,19 @@ who couldn't be traced. Two session settings say what counts as small and what a
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardledger.session import materialize
+
 BROADCAST_ROWS = "spark.wardledger.broadcastRows"
 HOT_KEY_ROWS = "spark.wardledger.hotKeyRows"
 _DEFAULTS = {BROADCAST_ROWS: 500_000, HOT_KEY_ROWS: 200_000}
 
-# Only the heaviest keys are singled out. Each of the others then holds less than a thousandth of
-# the rows, and takes the ordinary path.
-_MOST_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_IS_HOT = "_is_hot"
 
 
 def row_limit(rows: DataFrame, setting: str) -> int:
@@ -26,24 +27,91 @@ def row_limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULTS[setting])))
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on ``keys`` that picks out the hot ones, or None if there are none.
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: str, strategy: str
+) -> DataFrame:
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_key = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
+    lookup = lookup.withColumnsRenamed(renamed).hint(strategy)
+    return rows.join(lookup, F.expr(f"{same_key} AND ({where})"), how).drop(*renamed.values())
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: str, is_hot: Column
+) -> DataFrame:
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Salting by origin spreads even exact copies, and gives the same salt on a retry.
+    rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return _join(rows, lookup, [*keys, "_salt"], how, where, "merge").drop("_salt")
+
+
+def _join_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int
+) -> DataFrame:
+    """A left join to a lookup all of whose keys are hot."""
+    if lookup_rows <= row_limit(rows, BROADCAST_ROWS):
+        return _join(rows, lookup, keys, "left", "true", "broadcast")
+    return _salted_join(rows, lookup, keys, "left", "true", F.lit(True))
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of all values of ``keys`` that have very many rows. They stay distributed."""
+
+    keys: Sequence[str]
+    hashes: DataFrame
+    count: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+        """The hot keys of ``rows``, or None if there are none.
+
+        Sizes are estimated from a sample. That affects which path a row takes, never the result.
+        """
+        threshold = row_limit(rows, HOT_KEY_ROWS)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+        hashes = (
+            rows.select(*keys)
+            .sample(fraction, seed=1)
+            .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+            .count()
+            .where(F.col("count") >= threshold * fraction)
+            .select("_key_hash", F.lit(True).alias(_IS_HOT))
+        )
+        if hashes.isEmpty():
+            return None
+        hashes = materialize(hashes)
+        return cls(keys, hashes, hashes.count())
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add a column that is true for the rows of hot keys, and otherwise null."""
+        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.keys))
+        return _join_hot_keys(hashed, self.hashes, ["_key_hash"], self.count).drop("_key_hash")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        marked, is_hot = self.mark(rows), F.col(_IS_HOT)
+        return marked.where(is_hot.isNull()).drop(_IS_HOT), marked.where(is_hot).drop(_IS_HOT)
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
+) -> DataFrame:
+    """Join ``rows``, which may have hot keys, to a ``lookup`` of any size with few rows per key.
+
+    Both sides are shuffled. The rows of hot keys are spread over all tasks, and those keys' lookup
+    rows are copied to each of them.
 
-    Sizes are estimated from a sample. That affects which path a row takes, never the result.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``, and ``where`` is a further condition in
+    SQL. The keys must have the same types on both sides.
     """
-    threshold = row_limit(rows, HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    key_hash = F.xxhash64(*keys)
-    heaviest = (
-        rows.select(*keys)
-        .sample(fraction, seed=1)
-        .groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
-    )
-    return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else None
+    hot = HotKeys.find(rows, keys)
+    if hot is None:
+        return _join(rows, lookup, keys, how, where, "merge")
+    joined = _salted_join(hot.mark(rows), hot.mark(lookup), keys, how, where, F.col(_IS_HOT))
+    return joined.drop(_IS_HOT)
 
 
 def lookup_join(
@@ -54,32 +122,14 @@ def lookup_join(
     where: str = "true",
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a narrow ``lookup`` with few rows per key.
-
-    The lookup is counted, unless the caller has a bound ``lookup_rows``, and is broadcast only if
-    it is small. Otherwise both sides are shuffled; the rows of hot keys are then spread over all
-    tasks, and those keys' lookup rows are copied to each of them.
+    """As ``spread_join``, for a narrow ``lookup``, which is broadcast instead if it is small.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``, and ``where`` is a further condition in
-    SQL. The keys must have the same types on both sides.
+    The lookup is counted, unless the caller has a bound ``lookup_rows``.
     """
-    keys = list(keys)
     size = lookup.count() if lookup_rows is None else lookup_rows
-    is_small = size <= row_limit(rows, BROADCAST_ROWS)
-    is_hot = None if is_small else hot_key_test(rows, keys)
-    if is_hot is not None:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Salting by origin spreads even exact copies, and gives the same salt on a retry.
-        rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-        last_salt = F.when(is_hot, salts - 1).otherwise(0)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        keys.append("_salt")
-
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    lookup = lookup.withColumnsRenamed(renamed).hint("broadcast" if is_small else "merge")
-    same_key = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
-    joined = rows.join(lookup, F.expr(f"{same_key} AND ({where})"), how)
-    return joined.drop("_salt", *renamed.values())
+    if size <= row_limit(rows, BROADCAST_ROWS):
+        return _join(rows, lookup, keys, how, where, "broadcast")
+    return spread_join(rows, lookup, keys, how, where)
 
 
 def with_group_values(
@@ -88,15 +138,15 @@ def with_group_values(
     """Give every row some aggregates of its whole group. The keys must not be null.
 
     Ordinary groups take one window. Hot groups are never brought together: they are aggregated
-    where they lie, and the one result row of each is broadcast back. ``rows`` is read more than
-    once, so it should be cheap to compute.
+    where they lie, and the one result row of each is joined back. ``rows`` is read more than once,
+    so it should be stored or cheap to compute.
     """
     group = Window.partitionBy(*keys)
     windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
+    hot_keys = HotKeys.find(rows, keys)
+    if hot_keys is None:
         return rows.withColumns(windowed)
-    hot = rows.where(is_hot)
+    ordinary, hot = hot_keys.split(rows)
     values = hot.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    hot = lookup_join(hot, values, keys, lookup_rows=_MOST_HOT_KEYS)
-    return rows.where(~is_hot).withColumns(windowed).unionByName(hot)
+    hot = _join_hot_keys(hot, values, keys, hot_keys.count)
+    return ordinary.withColumns(windowed).unionByName(hot)

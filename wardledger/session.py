@@ -67,6 +67,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame, purpose: str) -> DataFrame:
+    """As ``materialize``, but in compressed columns: for rows that are wide or very many."""
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows as a DataFrame. They travel as Arrow, so reading them needs no Python worker."""
     struct = StructType.fromDDL(schema)
