@@ -1,4 +1,6 @@
-"""The errors that jobs raise on purpose."""
+"""The errors and warnings that jobs raise on purpose."""
+
+import warnings
 
 
 class WardledgerError(Exception):
@@ -15,3 +17,12 @@ class InvalidRowsError(WardledgerError):
 
 class TableStateError(WardledgerError):
     """A stored table is missing, or disagrees with what was recorded about it."""
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit was still improving when it reached its limit of steps."""
+
+
+def warn_unconverged(fit: str, steps: int) -> None:
+    """Report that a fit's result is used although more steps would have changed it."""
+    warnings.warn(f"{fit} has not converged in {steps} steps", ConvergenceWarning, stacklevel=2)
