@@ -237,7 +237,8 @@ def pseudonymise(
             findings.alias("findings"),
         )
 
-    judged = F.transform(_matches(text, pattern), lambda x: _judge(x, kinds, secret, backwards))
+    finds = F.coalesce(_matches(text, pattern), F.array())
+    judged = F.transform(finds, lambda value: _judge(value, kinds, secret, backwards))
     return docs.select("doc_id", F.inline(F.transform(F.array(judged), outcome)))
 
 
