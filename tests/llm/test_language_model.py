@@ -11,7 +11,7 @@ from wardledger.llm.language_model import (
     held_out_scores,
     score_texts,
 )
-from wardledger.llm.maxent import PLACES, context_hashes
+from wardledger.llm.maxent import PLACES, WIDTH, MaxEnt, earlier_words
 
 
 def sentences(seed):
@@ -83,6 +83,15 @@ def test_the_chances_of_all_words_add_up_to_one(model):
     shares = model.head.place_shares()
     assert shares.sum() == pytest.approx(1)
     places = np.arange(PLACES)[shares > 0]
-    for context in context_hashes(np.array([3, 700, 25, 1]), np.array([4])).T:
+    for context in earlier_words(np.array([3, 700, 25, 1]), np.array([4])).T:
         gains = model.context.log10_gains(np.repeat(context[:, None], len(places), 1), places)
         assert shares[places] @ 10**gains == pytest.approx(1, abs=1e-5)
+
+
+def test_steps_that_meet_in_one_row_all_count():
+    rng = np.random.default_rng(2)
+    weights, steps = (rng.normal(size=(rows, WIDTH)).astype(np.float32) for rows in (50, 200))
+    rows, expected = rng.integers(40, size=200), weights.copy()
+    np.add.at(expected, rows, steps)
+    MaxEnt(weights, np.zeros(50), np.ones(PLACES))._add(rows, weights[rows], steps)
+    assert weights == pytest.approx(expected, abs=1e-5)

@@ -12,7 +12,7 @@ score is its unigram score plus what the contexts gain, and it is a true probabi
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.llm.corpus import map_texts, read_table, text_slices
-from wardledger.llm.maxent import PLACES, WIDTH, MaxEnt, context_hashes
+from wardledger.llm.maxent import PLACES, WIDTH, MaxEnt, earlier_words
 from wardledger.llm.words import Words, bounds_of, lists
 from wardledger.operators.skew import spread_join
 from wardledger.session import materialize, spool
 
 SMOOTHING = 0.1
-# No word is empty, so this can stand for the end of a text.
-_END = b""
 # Looking words up builds a hash table for each slice, so the slices are larger than usual.
 _SLICE_BYTES = 1 << 22
 # A task learns from about this many words for each row of weights that it sends back.
@@ -71,16 +69,16 @@ class Head:
     tokens: int
     distinct: int
 
-    def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
         """All tokens of some texts, their numbers, and how many each text has."""
         tokens, counts = _tokens(texts)
         return tokens, pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy(), counts
 
-    def places(self, numbers: np.ndarray) -> np.ndarray:
-        """Half of the places have one word each, the last has the tail, and the others the rest."""
-        half = PLACES // 2
+    def places(self) -> np.ndarray:
+        """The place of each number. The commonest words have their own, and the tail has the last."""
+        numbers, half = np.arange(len(self.words), dtype=np.int32), PLACES // 2
         places = np.where(numbers < half, numbers, half + numbers % (half - 1))
-        return np.where(numbers == len(self.words), PLACES - 1, places)
+        return np.append(places, PLACES - 1).astype(np.int16)
 
     def chance(self, count: np.ndarray, words: int = 1) -> np.ndarray:
         """The smoothed unigram probability of so many words that together have this count."""
@@ -90,7 +88,7 @@ class Head:
         """The unigram probability of each place. The tail includes the one unknown word."""
         tail = self.chance(self.tokens - self.counts.sum(), self.distinct + 1 - len(self.words))
         chances = np.append(self.chance(self.counts), tail)
-        return np.bincount(self.places(np.arange(len(chances))), chances, PLACES)
+        return np.bincount(self.places(), chances, PLACES)
 
 
 @dataclass(frozen=True)
@@ -102,19 +100,24 @@ class LanguageModel:
     context: MaxEnt
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _tokens(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
     """The words of some texts, each text followed by its end, and how many tokens each has."""
-    words = Words.of(texts)
-    spelled = pa.concat_arrays([words.spelled(), pa.array([_END])])
-    order = np.insert(np.arange(len(words.starts)), words.bounds[1:], len(words.starts))
-    return spelled.take(order), words.counts + 1
+    tokens, counts = [], []
+    for part in text_slices(texts):
+        words = Words.of(texts[part])
+        # An end is an empty word at the start of the next one.
+        places = np.append(words.starts, len(words.data))[words.bounds[1:]]
+        starts, ends = (np.insert(x, words.bounds[1:], places) for x in (words.starts, words.ends))
+        tokens.append(replace(words, starts=starts, ends=ends).spelled())
+        counts.append(words.counts + 1)
+    return pa.chunked_array(tokens), np.concatenate(counts)
 
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches):
-        for batch in batches:
-            slices = [_tokens(batch["text"][part])[0] for part in text_slices(batch["text"])]
-            yield pa.record_batch(pa.chunked_array(slices).value_counts().flatten(), ["token", "n"])
+        for batch in filter(len, batches):
+            counted = _tokens(batch["text"])[0].value_counts()
+            yield pa.record_batch(counted.flatten(), ["token", "n"])
 
     counted = texts.select("text").mapInArrow(count, "token binary, n long")
     return counted.groupBy("token").agg(F.sum("n").alias("count"))
@@ -130,7 +133,7 @@ def _train_round(texts: DataFrame, head: Head, model: MaxEnt) -> MaxEnt:
         for batch in batches:
             for part in text_slices(batch["text"], _SLICE_BYTES):
                 _, numbers, counts = known.encode(batch["text"][part])
-                own.learn(context_hashes(numbers, counts), known.places(numbers))
+                own.learn(earlier_words(numbers, counts), known.places()[numbers])
         visits = own.visits - before.visits
         rows = np.flatnonzero(visits)
         changes = lists((own.weights - before.weights)[rows].ravel(), np.full(len(rows), WIDTH))
@@ -195,10 +198,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         in_tail = numbers == len(head.words)
         # Words of the tail count as unknown here. The join below adds what their counts give.
         base = np.log10(head.chance(np.append(head.counts, 0)))[numbers]
-        gains = context.log10_gains(context_hashes(numbers, counts), head.places(numbers))
+        gains = context.log10_gains(earlier_words(numbers, counts), head.places()[numbers])
         starts = bounds_of(counts)[:-1]
         base, gains, tails = (np.add.reduceat(x, starts) for x in (base, gains, in_tail.astype(int)))
-        return counts, counts - tails, base, gains, lists(tokens.filter(in_tail), tails)
+        tail = lists(tokens.filter(in_tail).combine_chunks(), tails)
+        return counts, counts - tails, base, gains, tail
 
     texts = docs.selectExpr("doc_id", "monotonically_increasing_id() AS row_id", "text")
     schema = "n_tokens long, n_head long, head_score double, gain double, tail array<binary>"

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from wardledger.llm.words import combine, ranges
+from wardledger.llm.words import bounds_of, combine, ranges
 
 # The number of classes, of members in each, and so of weights in a row.
 WIDTH = 32
@@ -22,22 +22,30 @@ PLACES = WIDTH * WIDTH
 # The distances of the earlier words in each feature: a bigram, a trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
-_BATCH_TOKENS = 2048
+_WHOLE_ROW = np.dtype((np.void, 4 * WIDTH))
+_BATCH_TOKENS = 1024
 _LEARNING_RATE = 1.0
 # A row's steps shrink with the root of its visits, counted from here so that the first are small.
 _FIRST_VISITS = 100
 
 
-def context_hashes(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each feature and word, a hash of the words before it in its text. Words are numbers."""
-    positions = ranges(0, counts)
-    hashes = np.empty((len(FEATURES), len(words)), np.uint64)
-    for number, distances in enumerate(FEATURES):
-        hashes[number] = number + 1
+def earlier_words(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each distance and word, 1 plus the word that far before it, or 0 at its text's start."""
+    earlier = np.zeros((max(map(max, FEATURES)), len(words)), np.uint32)
+    starts = bounds_of(counts)[:-1]
+    for distance, row in enumerate(earlier, start=1):
+        row[distance:] = words[:-distance] + 1
+        row[ranges(starts, np.minimum(counts, distance))] = 0
+    return earlier
+
+
+def _feature_hashes(earlier: np.ndarray) -> np.ndarray:
+    packed = np.zeros((len(FEATURES), earlier.shape[1]), np.uint64)
+    for feature, distances in zip(packed, FEATURES):
         for distance in distances:
-            earlier = np.where(positions >= distance, np.roll(words, distance) + 1, 0)
-            hashes[number] = combine(hashes[number], earlier.astype(np.uint64))
-    return hashes
+            feature <<= np.uint64(32)
+            feature |= earlier[distance - 1]
+    return combine(packed, np.arange(len(FEATURES), dtype=np.uint64)[:, None])
 
 
 @dataclass(frozen=True)
@@ -48,41 +56,65 @@ class MaxEnt:
     visits: np.ndarray
     shares: np.ndarray
 
-    def log10_gains(self, contexts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def log10_gains(self, earlier: np.ndarray, places: np.ndarray) -> np.ndarray:
         """For each word, how much likelier its context makes its place than its share says."""
-        gains = -np.log10(self.shares[places])
-        for batch, _, chosen, chances in self._softmaxes(contexts, places):
-            gains[batch] += np.log10(chances[np.arange(len(chosen)), chosen], dtype=np.float64)
-        return gains
+        chances = np.ones(len(places))
+        for batch, rows, priors, chosen in self._choices(earlier, places):
+            odds = _odds(self.weights.take(rows, axis=0), priors)
+            chances[batch] *= odds.take(chosen) / np.einsum("ij->i", odds)
+        return np.log10(chances / self.shares[places])
 
-    def learn(self, contexts: np.ndarray, places: np.ndarray) -> None:
+    def learn(self, earlier: np.ndarray, places: np.ndarray) -> None:
         """Take a gradient step for each batch of words. Only the rows of its features change."""
-        # Scattering is the slow part, and as complex numbers it moves two weights at a time.
-        pairs, within_row = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for _, rows, chosen, errors in self._softmaxes(contexts, places):
-            errors[np.arange(len(chosen)), chosen] -= 1
-            before = self.visits[rows]
+        for _, rows, priors, chosen in self._choices(earlier, places):
+            weights = self.weights.take(rows, axis=0)
+            errors = _odds(weights, priors)
+            errors /= np.einsum("ij->i", errors)[:, None]
+            errors.ravel()[chosen] -= 1
+            before = self.visits.take(rows)
             np.add.at(self.visits, rows.ravel(), 1)
-            after = self.visits[rows]
+            after = self.visits.take(rows)
+            uses, after = (after - before).astype(np.float32), after.astype(np.float32)
             # The errors of a row that fills a batch all point one way, so their sum is limited.
-            rates = np.minimum(_LEARNING_RATE / np.sqrt(after + _FIRST_VISITS), 1 / (after - before))
-            for row, rate in zip(rows, rates.astype(np.float32)):
-                steps = (errors * -rate[:, None]).view(np.complex64)
-                np.add.at(pairs, (row[:, None] * len(within_row) + within_row).ravel(), steps.ravel())
-
-    def _softmaxes(self, contexts: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
-        """For each batch of words and level: the rows, the true choices and all the chances."""
-        shares = self.shares.reshape(WIDTH, WIDTH) + 1e-20
-        class_priors, member_priors = (np.log(x, dtype=np.float32) for x in (shares.sum(1), shares))
+            rates = np.minimum(_LEARNING_RATE / np.sqrt(after + _FIRST_VISITS), 1 / uses)
+            steps = np.einsum("fi,ij->fij", -rates, errors)
+            self._add(rows.ravel(), weights.reshape(-1, WIDTH), steps.reshape(-1, WIDTH))
+
+    def _add(self, rows: np.ndarray, weights: np.ndarray, steps: np.ndarray) -> None:
+        """Add ``steps`` to ``rows``, whose present ``weights`` are already at hand.
+
+        One step of each row is written back whole. Only its others need the slow scattered sum,
+        which moves two weights at a time as a complex number.
+        """
+        order, written = np.arange(len(rows), dtype=np.int16), np.empty(len(self.weights), np.int16)
+        written[rows] = order
+        weights += steps
+        self.weights.view(_WHOLE_ROW).put(rows, weights.view(_WHOLE_ROW))
+        others = np.flatnonzero(written.take(rows) != order)
+        cells = rows[others, None] * (WIDTH // 2) + np.arange(WIDTH // 2)
+        pairs = steps.take(others, axis=0).view(np.complex64)
+        np.add.at(self.weights.view(np.complex64).ravel(), cells.ravel(), pairs.ravel())
+
+    def _choices(self, earlier: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
+        """For each batch and level: its rows, the shares of the choices, and the true cells."""
+        shares = self.shares.reshape(WIDTH, WIDTH).astype(np.float32)
         for start in range(0, len(places), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             classes, members = np.divmod(places[batch], WIDTH)
-            in_class = combine(contexts[:, batch], classes.astype(np.uint64))
+            features = _feature_hashes(earlier[:, batch])
             for hashes, priors, chosen in (
-                (contexts[:, batch], class_priors, classes),
-                (in_class, member_priors.take(classes, axis=0), members),
+                (features, shares.sum(axis=1), classes),
+                (combine(features, classes.astype(np.uint64)), shares.take(classes, 0), members),
             ):
-                rows = (hashes % len(self.weights)).astype(np.int64)
-                scores = self.weights.take(rows, axis=0).sum(axis=0)
-                chances = np.exp(scores.clip(-20, 20) + priors)
-                yield batch, rows, chosen, chances / np.einsum("ij->i", chances)[:, None]
+                rows = (hashes >> np.uint64(32)).view(np.int64) * len(self.weights) >> 32
+                yield batch, rows, priors, np.arange(len(chosen)) * WIDTH + chosen
+
+
+def _odds(weights: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """The chances of all choices up to a factor, from the rows of each feature."""
+    odds = weights[0] + weights[1]
+    for more in weights[2:]:
+        odds += more
+    np.exp(odds.clip(-20, 20, out=odds), out=odds)
+    odds *= priors
+    return odds
