@@ -17,6 +17,7 @@ from wardledger.errors import warn_unconverged
 _REMEMBERED_STEPS = 10
 # A faint pull on the thresholds keeps them finite when a grade has no examples.
 _THRESHOLD_PENALTY = 1e-3
+_TYPICAL_CURVATURE = 0.01
 
 
 @dataclass(frozen=True)
@@ -112,13 +113,17 @@ def _minimise(objective: Callable, point: np.ndarray, max_steps: int) -> np.ndar
 
 
 def fit_ordinal(
-    features: SparseRows, grades: np.ndarray, penalty: float, max_steps: int = 1000
+    features: SparseRows, grades: np.ndarray, penalty: float, max_steps: int = 2000
 ) -> OrdinalModel:
     """Fit the model to grades from 0 by maximum likelihood, with a ridge ``penalty``."""
     columns, thresholds = features.shape[1], grades.max(initial=1)
     penalties = np.repeat([penalty, _THRESHOLD_PENALTY], [columns, thresholds])
+    # The search runs in units in which the loss curves about equally along every parameter.
+    squares = np.bincount(features.columns, features.values**2, columns)
+    units = (penalties + _TYPICAL_CURVATURE * np.append(squares, [len(grades)] * thresholds)) ** -0.5
 
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        return penalised_loss(parameters, features, grades, penalties)
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = penalised_loss(point * units, features, grades, penalties)
+        return loss, gradient * units
 
-    return _model(_minimise(objective, np.zeros(len(penalties)), max_steps), columns)
+    return _model(_minimise(objective, np.zeros(len(units)), max_steps) * units, columns)
