@@ -12,6 +12,7 @@ from tests.builders import deliver, episode, sheet_row, stage
 from tests.comparing import Database, assert_same_rows, run_jobs, values
 from wardledger import cross_checks
 from wardledger.catalog import JOBS
+from wardledger.errors import ConvergenceWarning
 
 OPEN_ENDED = [name for name in JOBS if name not in cross_checks.names()]
 
@@ -217,6 +218,25 @@ def test_a_costly_code_among_cheap_ones_scores_highest(spark, tmp_path):
     assert all(score < 0 for score, _ in ordinary)
 
 
+def test_a_later_diagnosis_can_justify_a_costly_code(spark, tmp_path):
+    episodes = [episode(hesid) for hesid in range(30)]
+    episodes += [episode(hesid, hrgcode="DEAR", diag_01="Z99") for hesid in range(30, 60)]
+    episodes += [episode(97, hrgcode="FREE"), episode(98, hrgcode="DEAR")]
+    episodes += [episode(99, hrgcode="DEAR"), episode(99, epiorder=2, hrgcode="DEAR", diag_01="z99")]
+    sheet = [sheet_row(), sheet_row("DEAR", combined="5000"), sheet_row("FREE", combined="0")]
+    source = stage(tmp_path, staged_episodes=episodes, price_sheet_1718=sheet)
+    scores = values(JOBS["unusual_coding_scores"](spark, source), "hesid", "diagnosis", "score")
+    free, unexplained, justified = scores[-3:]
+    assert free == (97, "X01", None) and unexplained[2] > 5
+    assert justified == (99, "Z99", pytest.approx(0, abs=1e-6))
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, data_dir):
+    for name in ("patient_segments", "predict_long_stay", "probable_patient_matches"):
+        with pytest.warns(ConvergenceWarning):
+            JOBS[name](spark, str(data_dir / "sf0.001"), max_steps=1)
+
+
 def test_mistyped_twins_are_matched_and_strangers_with_one_number_are_not(spark, tmp_path):
     rng, episodes, twins = random.Random(2), [], []
     for hesid in range(1, 300):
@@ -226,6 +246,9 @@ def test_mistyped_twins_are_matched_and_strangers_with_one_number_are_not(spark,
             mistyped = {"dob": born.replace(year=born.year - 4)} if hesid % 5 == 0 else {}
             episodes.append(episode(1000 + hesid, natno=hesid, **person | mistyped))
             twins.append((1000 + hesid, hesid))
+            if hesid % 10 == 1:
+                # The shared number is on a minority of this twin's episodes.
+                episodes += [episode(1000 + hesid, spell, **person) for spell in (2, 3)]
         elif hesid <= 200:
             person |= {"natno": 0, "natno_check": "N"}
         else:

@@ -93,32 +93,42 @@ def unusual_coding_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score how unusually costly each priced spell's code is, as leads for a coding audit.
 
     ``score`` is the number of standard deviations by which the log of the base price exceeds that
-    of the *other* spells with a like diagnosis, kind, age and length; it is null without enough of
-    them. Corrected prices are used, so that the known pricing faults don't pass for odd coding.
+    of the *other* spells with a like diagnosis, kind, age and length. Every diagnosis of the stay
+    is tried, and the one that best justifies the code is shown. The score is null without enough
+    peers or a positive price. Corrected prices are used, so that the known pricing faults don't
+    pass for odd coding.
     """
     tariffs = views.tariff_history(spark, source, CORRECTED)
-    spells = materialize(
+    readings = materialize(
         apply_tariffs(spells_of(described_stays(spark, source)), tariffs, CORRECTED)
-        .where("base_price > 0")
-        .groupBy(*SPELL_KEY, *_FEATURES)
+        .groupBy(*SPELL_KEY, "diagnoses", *_FEATURES[1:])
         .agg(F.max("base_price").alias("base_price"))
-        .withColumn("cost", F.log("base_price"))
+        .selectExpr("*", "ln(base_price) AS cost", "posexplode_outer(diagnoses) AS (nth, diagnosis)")
+        .drop("diagnoses")
     )
-    sums = _PAYMENT_PEERS.spread(spells).groupBy("peer_group").agg(
-        F.expr("count(*) - 1 AS others"),
+    # A spell counts once in a group, however many diagnoses it has.
+    members = _PAYMENT_PEERS.spread(readings.where("coalesce(nth, 0) = 0")).union(
+        _PAYMENT_PEERS.spread_by(readings.where("nth > 0"), "diagnosis")
+    )
+    sums = members.groupBy("peer_group").agg(
+        F.expr("count(cost) - 1 AS others"),
         F.expr("sum(cost) AS costs"),
         F.expr("sum(cost * cost) AS squares"),
     )
+    score = f"(cost - mean) / sqrt(mean_square - mean * mean + pow({_LEAST_SPREAD}, 2))"
+    verdict = f"struct({score} AS score, diagnosis, exp(mean) AS typical_price, peers.others)"
     return (
-        _PAYMENT_PEERS.attach(spells, sums.where(f"others >= {_FEWEST_FOR_A_SPREAD}"))
+        _PAYMENT_PEERS.attach(readings, sums.where(f"others >= {_FEWEST_FOR_A_SPREAD}"))
         .withColumn("mean", F.expr("(peers.costs - cost) / peers.others"))
         .withColumn("mean_square", F.expr("(peers.squares - cost * cost) / peers.others"))
+        .groupBy(*SPELL_KEY, "base_price")
+        .agg(F.expr(f"min({verdict}) AS mildest"))
         .selectExpr(
             *SPELL_KEY,
-            "diagnosis",
+            "mildest.diagnosis",
             "base_price",
-            "exp(mean) AS typical_price",
-            "coalesce(peers.others, 0) AS peer_rows",
-            f"(cost - mean) / sqrt(mean_square - mean * mean + pow({_LEAST_SPREAD}, 2)) AS score",
+            "mildest.typical_price",
+            "coalesce(mildest.others, 0) AS peer_rows",
+            "mildest.score",
         )
     )

@@ -31,15 +31,19 @@ def length_band() -> Column:
 def described_stays(spark: SparkSession, source: str) -> DataFrame:
     """The clean stays with features that don't depend on their code.
 
-    ``diagnosis`` is the first one recorded. ``kind`` is the category that the stay would have if
-    its code had a short-stay price.
+    ``diagnoses`` are all distinct ones, and ``diagnosis`` is the first recorded. ``kind`` is the
+    category that the stay would have if its code had a short-stay price.
     """
     first_diagnosis = (
         "(min(struct(epiorder, upper(diag_01) AS code)) FILTER (WHERE diag_01 IS NOT NULL)).code"
     )
     kind = category_sql(admission_flags(AS_WRITTEN) | stay_flags(AS_WRITTEN, ssem_valid="'YES'"))
     stays = views.clean_stays(
-        spark, source, F.expr(first_diagnosis).alias("diagnosis"), using=["diag_01"]
+        spark,
+        source,
+        F.expr(first_diagnosis).alias("diagnosis"),
+        F.expr("sort_array(collect_set(upper(diag_01))) AS diagnoses"),
+        using=["diag_01"],
     )
     return stays.withColumns(
         {"kind": F.expr(kind), "age_band": age_band(), "length_band": length_band()}

@@ -42,46 +42,52 @@ _PATTERNS = tuple(len(comparison.levels) for comparison in _COMPARISONS)
 
 
 def _candidates(spark: SparkSession, source: str) -> DataFrame:
-    """The ids that share a number with another, each under the identity of most of its episodes."""
+    """Every recorded identity that shares a number with another id, under a ``record`` number."""
     identities = recorded_identities(spark, source, *_TRAITS)
-    profiles = materialize(
-        without_catch_alls(identities, patient_ids(identities))
-        .groupBy("hesid")
-        .agg(F.max(F.struct("count", *IDENTITY, *_TRAITS)).alias("usual"))
-        .select("hesid", "usual.*")
-    )
+    records = without_catch_alls(identities, patient_ids(identities))
     for number in ("natno", "lopatid"):
-        profiles = with_group_values(profiles, [number], {f"{number}_holders": F.count("*")})
-    return materialize(profiles.where("natno_holders > 1 OR lopatid_holders > 1"))
+        holders = {f"{number}_from": F.min("hesid"), f"{number}_to": F.max("hesid")}
+        records = with_group_values(materialize(records), [number], holders)
+    shared = records.where("natno_from < natno_to OR lopatid_from < lopatid_to")
+    return materialize(shared.withColumn("record", F.monotonically_increasing_id()))
 
 
 def _ties(candidates: DataFrame) -> DataFrame:
-    """Per block and member other than its ``lowest``: the block's ``pattern`` and ``size``."""
+    """Each id in each block that it shares, with its ``records`` there and the block's ``size``.
+
+    ``own`` and ``lowest`` name one record of the id and one of the block's lowest id.
+    """
     members = candidates
     for comparison in _COMPARISONS:
         members = members.withColumn(comparison.name, F.explode(comparison.keys()))
     members = members.where(
         "national_number.key IS NOT NULL AND national_number.level + local_number.level > 0"
-        " AND (national_number.level = 0 OR natno_holders > 1)"
-        " AND (local_number.level = 0 OR lopatid_holders > 1)"
+        " AND (national_number.level = 0 OR natno_from < natno_to)"
+        " AND (local_number.level = 0 OR lopatid_from < lopatid_to)"
     ).select(
         "hesid",
+        "record",
         F.array(*(f"{comparison.name}.level" for comparison in _COMPARISONS)).alias("pattern"),
         F.xxhash64(*(comparison.name for comparison in _COMPARISONS)).alias("block"),
     )
-    blocks = with_group_values(members, ["block"], {"size": F.count("*"), "lowest": F.min("hesid")})
-    return materialize(blocks.where("hesid > lowest"))
+    ids = members.groupBy("block", "pattern", "hesid").agg(
+        F.count("*").alias("records"), F.expr("struct(hesid, min(record) AS record) AS own")
+    )
+    of_block = {"size": F.sum("records"), "lowest": F.min("own")}
+    blocks = with_group_values(materialize(ids), ["block"], of_block)
+    return materialize(blocks.where("size > records"))
 
 
-def _learn(ties: DataFrame) -> tuple[Column, Column]:
+def _learn(ties: DataFrame, max_steps: int) -> tuple[Column, Column]:
     """The match weight and the match probability, as functions of a ``pattern`` column."""
     agreeing = np.zeros(_PATTERNS)
-    # A block of n ids has n - 1 ties and n (n - 1) / 2 pairs. This collects one row per pattern.
-    for pattern, pairs in ties.groupBy("pattern").agg(F.sum(F.col("size") / 2)).collect():
+    # Every pair of records is counted from both ends. This collects one row per pattern.
+    pairs_of_block = F.expr("sum(records * (size - records) / 2)")
+    for pattern, pairs in ties.groupBy("pattern").agg(pairs_of_block).collect():
         agreeing[tuple(pattern)] = pairs
     counts = pairs_by_pattern(agreeing, _COMPARISONS)
     # Every pair shares one number or the other, so the two aren't independent and count as one.
-    weights, probabilities = learn_match_weights(counts.reshape(-1, *_PATTERNS[2:]))
+    weights, probabilities = learn_match_weights(counts.reshape(-1, *_PATTERNS[2:]), max_steps)
 
     place = F.lit(0)
     for at, levels in enumerate(_PATTERNS):
@@ -90,41 +96,47 @@ def _learn(ties: DataFrame) -> tuple[Column, Column]:
 
 
 def _with_patterns(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Add the ``pattern`` of ``hesid`` and ``lowest``: the top level at which they share a key."""
+    """Add the ``pattern`` of ``own`` and ``lowest``: the top level at which they share a key."""
     keys = F.array(*(comparison.keys() for comparison in _COMPARISONS))
     profile = (*IDENTITY, *_TRAITS)
-    for end in ("hesid", "lowest"):
-        described = lookup_join(pairs, candidates.selectExpr(f"hesid AS {end}", *profile), [end])
-        pairs = described.withColumn(f"{end}_keys", keys).drop(*profile)
+    for end in ("own", "lowest"):
+        records = candidates.selectExpr(f"struct(hesid, record) AS {end}", *profile)
+        pairs = lookup_join(pairs, records, [end]).withColumn(f"{end}_keys", keys).drop(*profile)
     pattern = (
-        "zip_with(hesid_keys, lowest_keys, (a, b) ->"
+        "zip_with(own_keys, lowest_keys, (a, b) ->"
         " array_max(filter(array_intersect(a, b), shared -> shared.key IS NOT NULL).level))"
     )
     return pairs.withColumn("pattern", F.expr(pattern))
 
 
-def probable_patient_matches(spark: SparkSession, source: str, threshold: float = 0.5) -> DataFrame:
+def probable_patient_matches(
+    spark: SparkSession, source: str, threshold: float = 0.5, max_steps: int = 10_000
+) -> DataFrame:
     """Ids that probably belong to one person despite mistyped birth dates or unverified numbers.
 
     Among all pairs that share a national or local number, a Fellegi-Sunter model learns without
     labels how much each kind of agreement is worth. An id is then matched to the lowest id with
-    which it agrees in a convincing way. The result shows how the two compare, the weight of that
-    in bits, and the probability.
+    which it agrees in a convincing way, under any identity that either was recorded with. The
+    result shows how the two compare at best, the weight of that in bits, and the probability.
+    A model that hasn't converged in ``max_steps`` is used with a ``ConvergenceWarning``.
     """
     candidates = _candidates(spark, source)
     ties = _ties(candidates)
-    weight, probability = _learn(ties)
-    pairs = ties.where(probability >= threshold).select("hesid", "lowest").distinct()
+    weight, probability = _learn(ties, max_steps)
+    convincing = ties.where(probability >= threshold).where("hesid > lowest.hesid")
+    pairs = convincing.select("own", "lowest").distinct()
     levels = [
         F.lit(list(comparison.levels))[F.col("pattern")[at]].alias(comparison.name)
         for at, comparison in enumerate(_COMPARISONS)
     ]
     return (
         _with_patterns(pairs, candidates)
+        .groupBy(F.col("own.hesid").alias("hesid"), F.col("lowest.hesid").alias("matched_hesid"))
+        .agg(F.max_by("pattern", F.struct(weight, "pattern")).alias("pattern"))
         .where(probability >= threshold)
         .select(
             "hesid",
-            F.col("lowest").alias("matched_hesid"),
+            "matched_hesid",
             *levels,
             weight.alias("match_weight"),
             probability.alias("match_probability"),

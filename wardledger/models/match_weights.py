@@ -14,6 +14,11 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardledger.errors import warn_unconverged
+
+# The fit ends when no probability moves by this much in a step.
+_SETTLED = 1e-8
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -53,7 +58,7 @@ def _independent(counts: np.ndarray) -> np.ndarray:
     return reduce(np.multiply.outer, [margin / margin.sum() for margin in margins])
 
 
-def learn_match_weights(counts: np.ndarray, steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
+def learn_match_weights(counts: np.ndarray, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Each pattern's weight of evidence in bits, and its probability of being a match.
 
     Expectation-maximisation starts from the guess that the pairs at the top level of the second
@@ -61,9 +66,13 @@ def learn_match_weights(counts: np.ndarray, steps: int = 200) -> tuple[np.ndarra
     """
     probability = np.full(counts.shape, 0.05)
     probability[:, -1] = 0.95
-    for _ in range(steps):
+    for _ in range(max_steps):
         matches, others = counts * probability, counts * (1 - probability)
         likelihood_ratio = _independent(matches) / _independent(others)
         odds = likelihood_ratio * (matches.sum() + 1) / (others.sum() + 1)
-        probability = odds / (1 + odds)
+        before, probability = probability, odds / (1 + odds)
+        if np.abs(probability - before).max() < _SETTLED:
+            break
+    else:
+        warn_unconverged("the fit of match weights", max_steps)
     return np.log2(likelihood_ratio), probability

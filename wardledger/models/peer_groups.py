@@ -30,6 +30,11 @@ class PeerGroups:
         """Each row once for each group that it is in, whose id is ``peer_group``."""
         return rows.withColumn("peer_group", F.explode(F.array(*self._ids(), F.lit(_EVERYONE))))
 
+    def spread_by(self, rows: DataFrame, feature: str) -> DataFrame:
+        """As ``spread``, but only over the groups that depend on ``feature``."""
+        ids = [group for group, level in zip(self._ids(), self.levels) if feature in level]
+        return rows.withColumn("peer_group", F.explode(F.array(*ids)))
+
     def attach(self, rows: DataFrame, learned: DataFrame) -> DataFrame:
         """Add ``peers``: the row of ``learned`` for the narrowest group that has one, or null."""
         values = [name for name in learned.columns if name != "peer_group"]

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.errors import warn_unconverged
 from wardledger.functions.calendar import BASE_YEAR, LATEST_YEAR, tariff_year
 from wardledger.functions.categories import admission_group, chapter, is_emergency
 from wardledger.models.features import age_band, band, length_band
@@ -22,15 +23,17 @@ from wardledger.session import materialize
 # The penalty is that of a normal prior with this variance on every coefficient, so a rare code
 # stays near the average, and the penalty fades as data grows.
 _PRIOR_VARIANCE = 0.1
+MAX_STEPS = 200
 
 
 def score_risk(
-    training: DataFrame, scoring: DataFrame, label: str, features: Sequence[str]
+    training: DataFrame, scoring: DataFrame, label: str, features: Sequence[str], max_steps: int
 ) -> DataFrame:
     """Add ``risk`` to ``scoring``, by logistic regression on categorical ``features``.
 
     Features are hashed, so null and unseen values need no vocabulary. Equal training rows are
     merged into one weighted row first. Without both outcomes to learn from, all get the base rate.
+    A fit that hasn't converged in ``max_steps`` is used with a ``ConvergenceWarning``.
     """
     cells = materialize(
         training.groupBy(*features, F.col(label).cast("double").alias("outcome")).count()
@@ -49,14 +52,17 @@ def score_risk(
         weightCol="count",
         regParam=1 / (_PRIOR_VARIANCE * rows),
         standardization=False,
-        maxIter=40,
+        maxIter=max_steps,
         tol=1e-4,
     )
-    scored = Pipeline(stages=[hasher, regression]).fit(cells).transform(scoring)
+    model = Pipeline(stages=[hasher, regression]).fit(cells)
+    if model.stages[-1].summary.totalIterations >= max_steps:
+        warn_unconverged(f"the regression of {label}", max_steps)
+    scored = model.transform(scoring)
     return scored.select(*scoring.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
-def predict_long_stay(spark: SparkSession, source: str) -> DataFrame:
+def predict_long_stay(spark: SparkSession, source: str, max_steps: int = MAX_STEPS) -> DataFrame:
     """Learn from one tariff year which spells pass their trim point, and score the next year's.
 
     Only what is known on admission is used.
@@ -81,10 +87,11 @@ def predict_long_stay(spark: SparkSession, source: str) -> DataFrame:
         spells.where(f"tariff_year = {LATEST_YEAR}"),
         "is_long_stay",
         ("hrgcode", *features),
+        max_steps,
     ).select(*SPELL_KEY, "is_long_stay", "risk")
 
 
-def predict_readmission(spark: SparkSession, source: str) -> DataFrame:
+def predict_readmission(spark: SparkSession, source: str, max_steps: int = MAX_STEPS) -> DataFrame:
     """Score each discharge of the latest year for an emergency readmission within 30 days.
 
     Training stops a month before that year, so that no outcome in it reaches into the year. Of the
@@ -115,4 +122,5 @@ def predict_readmission(spark: SparkSession, source: str) -> DataFrame:
         stays.where(tariff_year("discharge_date") == LATEST_YEAR),
         "was_readmitted",
         ("route", "hrgcode", "age_band", "length_band", *history),
+        max_steps,
     ).select(*STAY_KEY, "was_readmitted", "risk")

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.errors import warn_unconverged
 from wardledger.functions.calendar import BASE_YEAR, LATEST_YEAR, tariff_year
 from wardledger.functions.categories import is_emergency
 from wardledger.plans import views
@@ -15,10 +16,13 @@ from wardledger.session import materialize
 _USAGE = ("stays", "emergency_stays", "bed_days", "total_payment")
 
 
-def patient_segments(spark: SparkSession, source: str, segments: int = 6) -> DataFrame:
+def patient_segments(
+    spark: SparkSession, source: str, segments: int = 6, max_steps: int = 100
+) -> DataFrame:
     """Segment patients by their stays, emergencies, bed days and cost, with k-means.
 
-    The four measures are very skewed, so they are clustered as standardised logarithms.
+    The four measures are very skewed, so they are clustered as standardised logarithms. Centres
+    that still move after ``max_steps`` are used with a ``ConvergenceWarning``.
     """
     patients = materialize(
         views.costed_stays(spark, source)
@@ -41,5 +45,8 @@ def patient_segments(spark: SparkSession, source: str, segments: int = 6) -> Dat
     ).first()
     scaled = [(value - mean) / sd if sd else F.lit(0.0) for value, (mean, sd) in zip(logs, scales)]
     points = patients.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=k, initSteps=k - 1, predictionCol="segment", seed=1, maxIter=20, tol=0.02)
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=k, initSteps=k - 1, seed=1, maxIter=max_steps, tol=0.02)
+    model = k_means.setPredictionCol("segment").fit(points)
+    if model.summary.numIter >= max_steps:
+        warn_unconverged("the segmentation of patients", max_steps)
+    return model.transform(points).drop("features")
