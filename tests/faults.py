@@ -10,14 +10,19 @@ from wardledger.sources.files import Folder
 
 @contextmanager
 def stopped_before_publishing(table, version=None):
-    """The block must fail when the table's rows are written but its new version isn't yet."""
-    create_text = Folder.create_text
+    """The block must fail when the table's rows are written but not yet published."""
+    create_text, move_to = Folder.create_text, Folder.move_to
 
-    def failing(folder, name, text):
+    def create_unless_stopped(folder, name, text):
         if folder.path.endswith(f"/{table}") and (version is None or f"0{version}." in name):
             raise RuntimeError("stopped by the test")
         create_text(folder, name, text)
 
-    with patch.object(Folder, "create_text", failing):
+    def move_unless_stopped(folder, path):
+        if path.endswith(f"/{table}") and "/draft-" in folder.path:
+            raise RuntimeError("stopped by the test")
+        move_to(folder, path)
+
+    with patch.multiple(Folder, create_text=create_unless_stopped, move_to=move_unless_stopped):
         with pytest.raises(Exception, match="stopped by the test"):
             yield

@@ -8,6 +8,7 @@ from tests.builders import (
     deliver,
     delivered_file,
     episode,
+    frame,
     line,
     message,
     revision,
@@ -17,7 +18,9 @@ from tests.builders import (
 )
 from tests.comparing import Database, assert_same_rows, rows_of, values
 from tests.faults import stopped_before_publishing
+from wardledger.catalog import JOBS
 from wardledger.errors import TableStateError
+from wardledger.operators import extracts
 from wardledger.plans import amendments, deliveries, tariff_changes
 from wardledger.plans.backfill import backfill_payment_months
 from wardledger.plans.loading import import_price_sheets
@@ -52,11 +55,25 @@ def test_no_content_is_admitted_twice_whenever_its_copies_arrive(spark, tmp_path
     source = stage(tmp_path, extract_lines=delivered_file(9, content))
     with stopped_before_publishing("file_register"):
         deliveries.admit_extract_files(spark, source, store.path)
-    for file_id in (5, 2):
+    for file_id in (5, 2, 7):
         deliver(source, "extract_lines", delivered_file(file_id, content))
         register = deliveries.admit_extract_files(spark, source, store.path)
-    assert values(register, "file_id", "copy_of") == [(2, 5), (5, None), (9, 5)]
-    assert values(store.table("admitted_episodes").read(), "file_id") == [(5,)]
+    assert values(register, "file_id", "copy_of") == [(2, None), (5, 2), (7, 2), (9, 2)]
+    assert_same_rows(rows_of(register), Database(source).rows("admit_extract_files"))
+    assert values(store.table("admitted_episodes").read(), "file_id") == [(2,)]
+
+
+def test_long_files_are_copies_only_if_every_line_is_equal(spark, monkeypatch):
+    monkeypatch.setattr(extracts, "_DIGESTS_PER_NODE", 2)
+    contents = {1: "abcde", 2: "abcde", 3: "abced", 4: "ab"}
+    rows = [row for file_id, texts in contents.items() for row in delivered_file(file_id, *texts)]
+    lines = frame(spark, "extract_lines", rows)
+    files = extracts.assess_files(extracts.summarise_files(lines))
+    assert values(files, "file_id", "copy_of") == [(1, None), (2, 1), (3, None), (4, None)]
+    extracts.confirm_copies(files, lines)
+    # A made-up collision of fingerprints.
+    with pytest.raises(TableStateError, match="other lines"):
+        extracts.confirm_copies(files.replace(2, 3, "file_id"), lines)
 
 
 def test_a_rerun_replaces_the_export_and_odd_codes_survive_it(spark, tmp_path, store):
@@ -66,7 +83,8 @@ def test_a_rerun_replaces_the_export_and_odd_codes_survive_it(spark, tmp_path, s
     source = stage(tmp_path, extract_lines=delivered_file(1, *lines), price_sheet_1718=sheet)
     deliveries.price_delivered_files(spark, source, store.path)
     exported = rows_of(deliveries.price_delivered_files(spark, source, store.path))
-    assert len(exported) == len(codes)
+    plain = spark.read.csv(f"{store.path}/payment_export", header=True, multiLine=True, escape='"')
+    assert len(exported) == plain.where("tariff_year = 2017").count() == len(codes)
     assert_same_rows(exported, Database(source).rows("price_delivered_files"))
 
 
@@ -91,7 +109,8 @@ def test_amended_payments_end_up_as_if_recalculated(spark, tmp_path, store):
         message(3, "2018-01-01", "delete", hesid=4, epiorder=2),
     ]
     source = stage(tmp_path, staged_episodes=staged, episode_feed=feed)
-    for expected in ([(1, "changed", 400), (2, "removed", -500), (4, "added", 500)], []):
+    expected = [(1, "changed", 400), (2, "removed", -500), (4, "added", 500)]
+    for _ in range(2):
         adjustments = amendments.reprice_amended_stays(spark, source, store.path)
         assert values(adjustments, "hesid", "change_kind", "adjustment") == expected
         stored = store.area("amended").table("payments").read()
@@ -108,7 +127,7 @@ def test_revisions_can_arrive_in_any_order(spark, tmp_path, store):
     for name, notices in {"first": late, "second": backdated, "all": late + backdated}.items():
         source = stage(tmp_path / name, staged_episodes=staged, price_revisions=notices)
         adjustments = tariff_changes.reprice_revised_tariffs(spark, source, store.path)
-    assert adjustments.isEmpty()
+    assert_same_rows(rows_of(adjustments), Database(source).rows("reprice_revised_tariffs"))
     stored = store.table("revised_payments").read()
     assert values(stored, "hesid", "final_payment") == [(5, 500), (10, 900), (18, 500)]
     history = store.table("revised_tariffs").read().drop("published_at")
@@ -117,6 +136,33 @@ def test_revisions_can_arrive_in_any_order(spark, tmp_path, store):
     assert values(quarantine, "revision_id", "violations.violation") == [(4, ["missing"])]
 
 
+@pytest.mark.parametrize(
+    ("name", "stored"),
+    [
+        ("merge_episode_feed", "merged_episodes"),
+        ("reprice_amended_stays", "amended/payments"),
+        ("reprice_revised_tariffs", "revised_payments"),
+        ("extend_tariff_years", "payments_by_year"),
+        ("stream_amended_totals", "amended_totals/payments"),
+    ],
+)
+def test_a_rerun_takes_in_what_was_staged_since(spark, tmp_path, store, name, stored):
+    source = stage(
+        tmp_path,
+        staged_episodes=[episode(1)],
+        episode_feed=[message(n, "2018-01-01", hesid=n, epiend="2017-06-08") for n in (1, 2)],
+        price_revisions=[revision(1, "2017-05-01", combined="900")],
+    )
+    used, fresh = store.area("used"), store.area("fresh")
+    JOBS[name](spark, source, used.path)
+    deliver(source, "staged_episodes", [episode(2), in_year(3, 2018), episode(4, hrgcode="NEW")])
+    deliver(source, "price_sheet_1718", [sheet_row("NEW")])
+    assert_same_rows(rows_of(JOBS[name](spark, source, used.path)), Database(source).rows(name))
+    JOBS[name](spark, source, fresh.path)
+    assert values(used.table(stored).read()) == values(fresh.table(stored).read())
+    assert used.table(stored).read().count() == 4
+
+
 def test_importing_a_year_replaces_only_that_year(spark, tmp_path, store):
     first = [row for year in (2015, 2016, 2019) for row in upload(year, sheet_row())]
     import_price_sheets(spark, stage(tmp_path / "first", sheet_uploads=first), store.path)

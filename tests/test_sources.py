@@ -15,8 +15,9 @@ from wardledger.operators.conform import enforce_contract
 from wardledger.schemas import EPISODE_FIELDS, SHEET_HEADERS
 from wardledger.session import CHECKPOINT_DIR, shared_folder, small_table
 from wardledger.sources import tables
+from wardledger.sources.results import Result, replace_table, write_clustered
 from wardledger.sources.staging import scan_episodes, scan_tariff_sheet
-from wardledger.sources.tables import Layout, Table, replace_table, write_clustered
+from wardledger.sources.tables import Layout, Table
 from wardledger.sources.text_files import scan_extract_folder
 
 
@@ -68,7 +69,8 @@ def test_lines_of_a_file_that_spans_many_blocks_keep_their_order(either_spark, t
 
 
 def test_a_failed_or_stopped_refresh_leaves_the_earlier_rows(spark, warehouse):
-    table = replace_table(pairs(spark, (1, "old")), warehouse)
+    table = Table(spark, warehouse)
+    table.replace(pairs(spark, (1, "old")))
     with pytest.raises(Exception, match="bad row"):
         table.replace(spark.range(1).selectExpr("int(raise_error('bad row')) AS key"))
     with stopped_before_publishing("warehouse"):
@@ -79,14 +81,45 @@ def test_a_failed_or_stopped_refresh_leaves_the_earlier_rows(spark, warehouse):
     assert values(table.read()) == [(3, "new")]
 
 
-def test_reading_a_table_that_was_never_published_fails(spark, warehouse):
+def test_a_plain_reader_sees_exactly_the_last_result_that_succeeded(spark, warehouse):
+    for value in ("old", "new"):
+        replace_table(pairs(spark, (1, value)), warehouse, name="analysts.pairs")
+    with pytest.raises(Exception, match="bad row"):
+        replace_table(spark.range(1).selectExpr("int(raise_error('bad row')) AS key"), warehouse)
+    with stopped_before_publishing("warehouse"):
+        replace_table(pairs(spark, (2, "half done")), warehouse)
+    assert values(spark.read.parquet(warehouse)) == [(1, "new")]
+    assert values(spark.sql("SELECT * FROM analysts.pairs")) == [(1, "new")]
+    (earlier,) = Path(f"{warehouse}.history").iterdir()
+    assert values(spark.read.parquet(str(earlier))) == [(1, "old")]
+
+
+def test_a_result_outlives_a_kill_in_the_middle_of_a_swap(spark, warehouse):
+    pairs(spark, (1, "old")).write.parquet(f"{warehouse}.history/outgoing")
+    assert values(Result(spark, warehouse).read()) == [(1, "old")]
+    assert values(replace_table(pairs(spark, (1, "new")), warehouse).read()) == [(1, "new")]
+
+
+@pytest.mark.parametrize("kind", [Table, Result])
+def test_reading_what_was_never_published_fails(spark, warehouse, kind):
     with pytest.raises(TableStateError):
-        Table(spark, warehouse).read()
+        kind(spark, warehouse).read()
+
+
+def test_only_buckets_with_many_changes_are_compacted(spark, warehouse):
+    table = Table(spark, warehouse, Layout(bucket_by=["key"], buckets=4))
+    table.replace(pairs(spark, *((key, "old") for key in range(40))))
+    first = set(table.folders())
+    table.replace_keys(pairs(spark, (7, "new")), pairs(spark, (7, "")).select("key"))
+    table.compact()
+    assert len(first) == len(table.folders()) == 4 and len(first & set(table.folders())) == 3
+    assert values(table.read()) == [(key, "new" if key == 7 else "old") for key in range(40)]
 
 
 def test_keys_are_replaced_removed_and_added_again(either_spark, warehouse):
     spark = either_spark
-    table = replace_table(pairs(spark, (1, "a"), (1, "a"), (2, "b"), (None, "c")), warehouse)
+    table = Table(spark, warehouse)
+    table.replace(pairs(spark, (1, "a"), (1, "a"), (2, "b"), (None, "c")))
     (untouched,) = table.folders()
     keys = pairs(spark, (1, ""), (2, "")).select("key")
     table.replace_keys(pairs(spark, (1, "d")), keys)
@@ -115,7 +148,7 @@ def test_only_the_named_partitions_are_replaced(spark, warehouse):
 
 def test_clustered_files_hold_consecutive_sorted_ranges(crowded_spark, warehouse):
     rows = crowded_spark.range(400).selectExpr("id * 7919 % 400 AS key")
-    (folder,) = write_clustered(rows, warehouse, ["key"], surrogate_key="id").folders()
+    folder = write_clustered(rows, warehouse, ["key"], surrogate_key="id").path
     files = sorted(Path(folder).glob("*.parquet"))
     assert len(files) > 1
     stored = [key for file in files for key in pq.ParquetFile(file).read()["key"].to_pylist()]

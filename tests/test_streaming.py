@@ -1,15 +1,20 @@
 """Streams reach the batch result however their input is cut up, and wherever they are stopped."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import stage_awkward_tables
-from tests.builders import TABLES, deliver, episode, stage
+from tests.builders import TABLES, arrow_table, deliver, episode, message, stage
 from tests.comparing import Database, assert_same_rows, rows_of, values
 from tests.faults import stopped_before_publishing
 from wardledger.catalog import JOBS
+from wardledger.errors import SourceShapeError
+from wardledger.session import small_table
 from wardledger.sources.tables import Table
 from wardledger.streaming.episodes import stream_spell_payments
+from wardledger.streaming.messages import stream_amended_totals
 from wardledger.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(max_batch_bytes=1)
@@ -55,3 +60,45 @@ def test_late_episodes_change_and_take_back_payments(spark, tmp_path, warehouse)
     assert values(payments, "hesid", "final_payment") == [(1, 900), (4, 500)]
     quarantine = Table(spark, f"{warehouse}/live_payments/quarantined_episodes").read()
     assert values(quarantine, "hesid", "violations.column_name") == [(3, ["sex"])]
+
+
+def stage_reshaped(folder, streamed, reshape):
+    """A staging folder of one stay and one message, whose streamed table is changed in shape."""
+    rows = {"staged_episodes": [episode(1)], "episode_feed": [message(1, "2018-01-01", hesid=2)]}
+    source = stage(folder, **rows)
+    table = reshape(arrow_table(streamed, rows[streamed]))
+    pq.write_table(table, folder / f"{streamed}.parquet/000.parquet")
+    return source
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_columns_are_bound_by_position_and_counted(spark, tmp_path, name):
+    def renamed(table):
+        return table.rename_columns([f"field.{n} `x`" for n in range(table.num_columns)])
+
+    streamed, _ = STREAMS[name]
+    expected = Database(stage_reshaped(tmp_path / "usual", streamed, lambda t: t)).rows(name)
+    result = JOBS[name](spark, stage_reshaped(tmp_path / "renamed", streamed, renamed))
+    assert expected
+    assert_same_rows(rows_of(result), expected)
+    narrow = stage_reshaped(tmp_path / "narrow", streamed, lambda t: t.drop_columns("sex"))
+    with pytest.raises(SourceShapeError):
+        JOBS[name](spark, narrow)
+
+
+def test_one_message_opens_one_bucket_and_shuffles_no_stored_table(spark, tmp_path, warehouse):
+    source = stage(tmp_path, staged_episodes=[episode(hesid) for hesid in range(40)])
+    stream_amended_totals(spark, source, warehouse)
+    episodes = Table(spark, f"{warehouse}/amended_totals/episodes")
+    stay = small_table(spark, [(7, 1)], "hesid long, spell long")
+    (own_bucket,) = {Path(file).parent.name for file in episodes.read(stay).inputFiles()}
+    others = [f for f in Path(warehouse).rglob("bucket=*/*.parquet") if f.parent.name != own_bucket]
+    assert others
+    # These files are corrupted on purpose, so that opening any of them fails the stream.
+    for file in others:
+        file.write_bytes(b"unreadable")
+
+    deliver(source, "episode_feed", [message(1, "2018-01-01", "delete", hesid=7)])
+    assert values(stream_amended_totals(spark, source, warehouse), "paid_rows") == [(39,)]
+    plan = episodes.read(stay)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -12,7 +12,7 @@ from wardledger.errors import WardledgerError
 from wardledger.plans.payments import run_payment_job
 from wardledger.rules import AS_WRITTEN, RULE_SETS
 from wardledger.session import build_session
-from wardledger.sources.tables import replace_table
+from wardledger.sources.results import replace_table
 from wardledger.streaming.runner import Pace
 
 
@@ -24,7 +24,8 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _pay(args: argparse.Namespace) -> None:
     on_invalid = "raise" if args.strict else "quarantine"
     rules = RULE_SETS[args.rules]
-    run = run_payment_job(build_session(), args.source, args.warehouse, rules, on_invalid)
+    spark = build_session()
+    run = run_payment_job(spark, args.source, args.warehouse, rules, on_invalid, args.name)
     print(f"published {run.table.read().count()} payments to {run.table.path}")
 
 
@@ -47,15 +48,16 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs").set_defaults(action=_list_jobs)
 
     pay = commands.add_parser("pay", help="price all spells and publish the payments")
-    pay.add_argument("source", help="the staging folder")
+    pay.add_argument("source", help="the staging folder, or catalog:SCHEMA")
     pay.add_argument("warehouse", help="the folder of stored tables")
     pay.add_argument("--rules", choices=RULE_SETS, default=AS_WRITTEN.name)
     pay.add_argument("--strict", action="store_true", help="fail if any row is bad")
+    pay.add_argument("--name", help="the name by which SQL reads the result, as SCHEMA.NAME")
     pay.set_defaults(action=_pay)
 
     run = commands.add_parser("run", help="run any job")
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("source", help="the staging folder")
+    run.add_argument("source", help="the staging folder, or catalog:SCHEMA")
     run.add_argument("--warehouse", help="the folder of stored tables (default: a new one)")
     run.add_argument("--files", help="a folder of delivered text files to read")
     run.add_argument("--every", type=Pace, help="keep a stream running, such as '5 minutes'")

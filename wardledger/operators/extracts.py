@@ -8,13 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.errors import TableStateError
 from wardledger.operators.conform import conform_episodes, screen_episodes, single_violation
 from wardledger.operators.ordered import ROW_NUMBER, scan_groups
-from wardledger.operators.skew import with_group_values
+from wardledger.operators.skew import lookup_join, with_group_values
 from wardledger.schemas import EPISODE_COLUMNS, STAY_KEY
+from wardledger.session import materialize
 
 REGISTER_COLUMNS = ("file_id", "data_lines", "bad_lines", "copy_of", "status")
 
+_IS_DATA = "line_no != 1 AND line_text != ''"
+_DIGESTS_PER_NODE = 4096
+
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """The data lines with their raw fields. Headers and empty lines are skipped.
@@ -25,7 +30,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
     fields = "if(is_whole, transform(parts, part -> if(part = '', NULL, part)), NULL)"
     by_position = [f"fields[{at}] AS {name}" for at, name in enumerate(EPISODE_COLUMNS)]
     return (
-        lines.where("line_no != 1 AND line_text != ''")
+        lines.where(_IS_DATA)
         .withColumn("parts", F.split("line_text", r"\|"))
         .withColumn("is_whole", F.size("parts") == len(EPISODE_COLUMNS))
         .withColumn("fields", F.expr(fields))
@@ -48,51 +53,74 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_places(data_lines: DataFrame) -> DataFrame:
+    return scan_groups(data_lines, ["file_id"], ["line_no"], place=ROW_NUMBER)
+
+
+def _hash_level(nodes: DataFrame) -> DataFrame:
+    children = "array_join(sort_array(collect_list(struct(place, digest))).digest, '')"
+    parent = F.expr(f"(place - 1) div {_DIGESTS_PER_NODE} + 1").alias("place")
+    return nodes.groupBy("file_id", parent).agg(
+        F.expr(f"sha2({children}, 256) AS digest"),
+        F.sum("data_lines").alias("data_lines"),
+        F.sum("bad_lines").alias("bad_lines"),
+    )
+
+
 def summarise_files(lines: DataFrame) -> DataFrame:
     """Per file: ``data_lines``, ``bad_lines`` and a ``fingerprint`` of its data lines in order.
 
-    The fingerprint is the first 192 bits of the exclusive-or of one SHA-256 per line, taken over
-    the line's place among the data lines and its content. It is built in parts, so no file has to
-    fit into one task.
+    The fingerprint is the root of a SHA-256 hash tree, so no file has to fit into one task.
     """
-    checked = conform_episodes(split_fields(lines), STAY_KEY).selectExpr(
-        "file_id", "line_no", "rejected", "unhex(sha2(line_text, 256)) AS content"
-    )
-    digests = scan_groups(checked, ["file_id"], ["line_no"], place=ROW_NUMBER).selectExpr(
-        "file_id", "rejected", "sha2(concat(content, binary(string(place))), 256) AS digest"
+    leaves = conform_episodes(split_fields(lines), STAY_KEY).selectExpr(
+        "file_id",
+        "line_no",
+        "sha2(line_text, 256) AS digest",
+        "1L AS data_lines",
+        "bigint(rejected) AS bad_lines",
     )
-    other_lines = lines.where("line_no = 1 OR line_text = ''").select("file_id")
-    words = [f"bit_xor(bigint(conv(substr(digest, {at}, 12), 16, 10)))" for at in (1, 13, 25, 37)]
+    nodes = materialize(_hash_level(_with_places(leaves)))
+    while not nodes.where("place > 1").isEmpty():
+        nodes = materialize(_hash_level(nodes))
+    other_lines = lines.where(f"NOT ({_IS_DATA})").select("file_id")
     return (
-        digests.unionByName(other_lines, allowMissingColumns=True)
+        nodes.unionByName(other_lines, allowMissingColumns=True)
         .groupBy("file_id")
         .agg(
-            F.count("digest").alias("data_lines"),
-            F.count_if("rejected").alias("bad_lines"),
-            F.expr(f"concat_ws('-', {', '.join(words)})").alias("fingerprint"),
+            F.expr("coalesce(sum(data_lines), 0) AS data_lines"),
+            F.expr("coalesce(sum(bad_lines), 0) AS bad_lines"),
+            F.expr("coalesce(max(data_lines || ':' || digest), string(file_id)) AS fingerprint"),
         )
     )
 
 
 def assess_files(files: DataFrame, registered: DataFrame | None = None) -> DataFrame:
-    """Add ``copy_of`` and ``status`` to summarised files.
+    """Add ``copy_of`` and ``status`` to summarised files, and to ``registered`` ones equal to them.
 
-    Among equal files the original is the one that was ``registered`` first, or else the one with
-    the lowest id, so the same content is never loaded twice.
+    Among equal files the lowest id is the original, whichever came first. ``is_new`` marks the rows
+    of ``files``.
     """
     known = files.withColumn("is_new", F.lit(True))
     if registered is not None:
-        originals = registered.where("copy_of IS NULL").select(*files.columns)
-        known = known.unionByName(originals.withColumn("is_new", F.lit(False)))
-    original = F.min(F.struct("is_new", "file_id"))
-    copy_of = "if(data_lines > 0, nullif(original.file_id, file_id), NULL)"
+        equal = lookup_join(registered, files[["fingerprint"]].distinct(), ["fingerprint"], "semi")
+        known = known.union(equal.select(*files.columns, F.lit(False)))
     status = (
         "CASE WHEN data_lines = 0 THEN 'empty' WHEN copy_of IS NOT NULL THEN 'copy'"
         " WHEN bad_lines > 0 THEN 'refused' ELSE 'loaded' END"
     )
     return (
-        with_group_values(known, ["fingerprint", "data_lines"], {"original": original})
-        .where("is_new")
-        .withColumn("copy_of", F.expr(copy_of))
-        .selectExpr(*files.columns, "copy_of", f"{status} AS status")
+        with_group_values(known, ["fingerprint"], {"original": F.min("file_id")})
+        .withColumn("copy_of", F.expr("nullif(original, file_id)"))
+        .selectExpr(*known.columns, "copy_of", f"{status} AS status")
+    )
+
+
+def confirm_copies(files: DataFrame, lines: DataFrame) -> None:
+    """Compare assessed copies with their originals line by line, as far as ``lines`` has them."""
+    members = files.where("copy_of IS NOT NULL").selectExpr(
+        "explode(array(file_id, copy_of)) AS file_id", "copy_of AS original"
     )
+    data_lines = lookup_join(lines.where(_IS_DATA), members.distinct(), ["file_id"])
+    variants = _with_places(data_lines).select("original", "place", "line_text").distinct()
+    if clash := variants.groupBy("original", "place").count().where("count > 1").first():
+        raise TableStateError(f"a file has the fingerprint of file {clash.original} but other lines")

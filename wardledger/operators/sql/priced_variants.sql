@@ -17,8 +17,8 @@ WITH price_lists AS (
     WHERE year(old.dt_effect) = 2017
 ), classified AS (
     SELECT *, year(dt_effect)::INTEGER AS tariff_year,
-           regexp_full_match(admimeth, '2[1-58A-D]') AS is_emergency,
-           regexp_full_match(admimeth, '1[1-3]') AS is_planned,
+           admimeth IN ('21', '22', '23', '24', '25', '28', '2A', '2B', '2C', '2D') AS is_emergency,
+           admimeth IN ('11', '12', '13') AS is_planned,
            admiage < 19 AS is_under_19,
            ssem_valid IS NOT DISTINCT FROM 'YES' AS is_ssem_code,
            speldur < 2 AS is_under_2_days,

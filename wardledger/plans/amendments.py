@@ -26,7 +26,7 @@ from wardledger.schemas import (
     STAY_KEY,
 )
 from wardledger.session import materialize, together
-from wardledger.sources.staging import Staging
+from wardledger.sources.staging import EPISODES, PRICING_INPUTS, Staging
 from wardledger.sources.tables import Table, Warehouse
 
 REPORTING_CUTOFFS = (date(2017, 10, 1), date(2018, 4, 1), date(2018, 10, 1), date(2019, 4, 1))
@@ -37,6 +37,10 @@ def newest_messages(messages: DataFrame) -> DataFrame:
     return materialize(feed.winning_messages(messages).select(*messages.columns))
 
 
+def _stored_messages(episodes: Table, keys: DataFrame | None = None) -> DataFrame:
+    return episodes.read(matching=keys).where("msg_id IS NOT NULL")
+
+
 def merge_messages(episodes: Table, newest: DataFrame) -> None:
     """Apply ``newest_messages`` to a stored episode table.
 
@@ -45,7 +49,7 @@ def merge_messages(episodes: Table, newest: DataFrame) -> None:
     """
     keys, winners = newest.select(*EPISODE_KEY), newest
     if episodes.exists():
-        rivals = episodes.read(matching=keys).where("msg_id IS NOT NULL").select(*newest.columns)
+        rivals = _stored_messages(episodes, keys).select(*newest.columns)
         winners = feed.winning_messages(newest.union(rivals))
     episodes.replace_keys(winners.selectExpr(*newest.columns, "false AS rejected"), keys)
 
@@ -56,61 +60,78 @@ def touched_stays(messages: DataFrame) -> DataFrame:
 
 
 class Amendment(NamedTuple):
-    """The stays that some messages touch, with their paid rows before and after."""
+    """The stays that some messages touch, with the paid rows that they have afterwards."""
 
     stays: DataFrame
-    before: DataFrame
     after: DataFrame
 
 
 class AmendableLedger:
     """Stored episodes and their payments, which are repriced only where messages touch them.
 
-    The tables are filled from the staging folder the first time.
+    The tables are built from the staging folder the first time, and whenever it has changed since.
+    Messages that were merged before still hold after that.
     """
 
     def __init__(self, store: Warehouse, source: str) -> None:
-        self.episodes = store.table("episodes")
-        self.payments = store.table("payments")
-        self._tariffs, _ = together(
-            store.spark,
-            lambda: materialize(views.tariff_history(store.spark, source)),
-            lambda: _fill_episodes(self.episodes, store.spark, source, PRICING_COLUMNS),
+        spark = store.spark
+        self.episodes = store.bucketed_table("episodes", STAY_KEY)
+        self.payments = store.bucketed_table("payments", STAY_KEY)
+        is_new = not self.episodes.exists()
+        self._tariffs, self.basis, _ = together(
+            spark,
+            lambda: materialize(views.tariff_history(spark, source)),
+            lambda: Staging(spark, source).fingerprint(*PRICING_INPUTS),
+            lambda: _take_in_staged(self.episodes, spark, source, PRICING_COLUMNS),
         )
-        if not self.payments.exists():
-            self.payments.replace(self._price(self.episodes.read()))
+        if is_new:
+            self.payments.rebuild(self._price(self.episodes.read()), self.basis)
+        elif not self.payments.is_built_from(self.basis):
+            self.payments.rebuild(self._price(views.episodes(spark, source)))
+            self.settle(self._reprice(touched_stays(_stored_messages(self.episodes))))
+            self.payments.record_basis(self.basis)
 
     def _price(self, episodes: DataFrame) -> DataFrame:
-        spells = build_spells(episodes.where("NOT deleted"))
-        return paid(apply_tariffs(spells, self._tariffs)).select(*LIVE_PAYMENT_COLUMNS)
+        priced = apply_tariffs(build_spells(episodes), self._tariffs)
+        return paid(priced).select(*LIVE_PAYMENT_COLUMNS)
+
+    def _reprice(self, stays: DataFrame) -> Amendment:
+        after = materialize(self._price(self.episodes.read(matching=stays).where("NOT deleted")))
+        return Amendment(stays, after)
 
     def amend(self, messages: DataFrame) -> Amendment:
         """Merge usable messages into the episodes, and work out what that does to the payments."""
         newest = newest_messages(messages)
         merge_messages(self.episodes, newest)
-        stays = touched_stays(newest)
-        after = materialize(self._price(self.episodes.read(matching=stays)))
-        return Amendment(stays, self.payments.read(matching=stays), after)
+        return self._reprice(touched_stays(newest))
 
     def settle(self, amendment: Amendment) -> None:
         """Replace, add or remove the stored payments of the touched stays."""
         self.payments.replace_keys(amendment.after, amendment.stays)
 
 
-def _fill_episodes(table: Table, spark: SparkSession, source: str, columns: Sequence[str]) -> None:
-    if not table.exists():
-        table.replace(feed.as_unamended(views.episodes(spark, source, columns)))
+def _take_in_staged(table: Table, spark: SparkSession, source: str, columns: Sequence[str]) -> None:
+    """Make a stored episode table hold the episodes that are staged now, under its messages."""
+    basis = Staging(spark, source).fingerprint(EPISODES)
+    if table.is_built_from(basis):
+        return
+    rows = feed.as_unamended(views.episodes(spark, source, columns))
+    if table.exists():
+        messages = materialize(_stored_messages(table))
+        untouched = lookup_join(rows, messages.select(*EPISODE_KEY), EPISODE_KEY, "anti")
+        rows = untouched.unionByName(messages)
+    table.rebuild(rows, basis)
 
 
 def merge_episode_feed(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Merge late, corrected and withdrawn episodes into the stored episode table.
 
-    The table starts from the staged episodes. Rejected ones stay in it, flagged, because they
+    The table follows the staged episodes. Rejected ones stay in it, flagged, because they
     withhold their stays until a message replaces them; the accepted episodes are returned.
     """
     store = Warehouse(spark, warehouse)
     deliveries = Staging(spark, source).feed()
-    episodes = store.table("merged_episodes")
+    episodes = store.bucketed_table("merged_episodes", STAY_KEY)
 
     def quarantine() -> None:
         rejected = feed.screen_messages(deliveries).where("rejected")
@@ -119,7 +140,7 @@ def merge_episode_feed(spark: SparkSession, source: str, warehouse: str | None =
 
     _, newest, _ = together(
         spark,
-        lambda: _fill_episodes(episodes, spark, source, EPISODE_COLUMNS),
+        lambda: _take_in_staged(episodes, spark, source, EPISODE_COLUMNS),
         lambda: newest_messages(feed.usable_messages(deliveries)),
         quarantine,
     )
@@ -130,12 +151,16 @@ def merge_episode_feed(spark: SparkSession, source: str, warehouse: str | None =
 def reprice_amended_stays(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Update the stored payments of the stays that the feed touches, and list the adjustments."""
+    """Update the stored payments of the stays that the feed touches, and list the adjustments.
+
+    The payments from before any message stay stored, so a rerun lists the same adjustments.
+    """
     messages = feed.usable_messages(Staging(spark, source).feed(), PRICING_COLUMNS)
     ledger = AmendableLedger(Warehouse(spark, warehouse).area("amended"), source)
     amendment = ledger.amend(messages)
     ledger.settle(amendment)
-    return payment_adjustments(amendment.before, amendment.after, STAY_KEY).selectExpr(
+    before = ledger.payments.read(matching=amendment.stays, as_built=True)
+    return payment_adjustments(before, amendment.after, STAY_KEY).selectExpr(
         *STAY_KEY,
         "CASE WHEN rows_before = 0 THEN 'added' WHEN rows_after = 0 THEN 'removed'"
         " ELSE 'changed' END AS change_kind",
@@ -151,7 +176,7 @@ def episode_version_history(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Store every version of an episode that the feed has sent, with the time it was current."""
-    table = Warehouse(spark, warehouse).table("episode_versions")
+    table = Warehouse(spark, warehouse).result("episode_versions")
     table.replace(feed.version_history(feed.usable_messages(Staging(spark, source).feed())))
     return table.read().select(
         *EPISODE_KEY, "version_no", "msg_id", "hrgcode", "epiend", "valid_from", "valid_to"

@@ -17,8 +17,9 @@ from wardledger.operators.spells import build_spells
 from wardledger.plans import views
 from wardledger.schemas import EPISODE_COLUMNS, YEARLY_PAYMENT_COLUMNS
 from wardledger.session import materialize
+from wardledger.sources.results import Result
 from wardledger.sources.staging import Staging
-from wardledger.sources.tables import Layout, Table, Warehouse
+from wardledger.sources.tables import Table, Warehouse
 from wardledger.sources.text_files import scan_extract_folder
 
 log = logging.getLogger(__name__)
@@ -57,22 +58,24 @@ def import_extract_files(
 def admit_files(lines: DataFrame, store: Warehouse) -> tuple[Table, Table]:
     """Assess the files that aren't registered yet. Returns the register and the episode table.
 
+    A new file with a lower id than its registered equal takes that one's place as the original.
     Episodes are published first, in place of any rows of the same files, and the register second.
     After a stop between the two, the same files are assessed again and none is doubled.
     """
     register, episodes = store.table("file_register"), store.table("admitted_episodes")
-    registered = register.read() if register.exists() else None
-    if registered is not None:
-        lines = lookup_join(lines, registered.select("file_id"), ["file_id"], "anti")
-    summaries = materialize(extracts.summarise_files(lines))
+    registered, new_lines = None, lines
+    if register.exists():
+        registered = register.read()
+        new_lines = lookup_join(lines, registered.select("file_id"), ["file_id"], "anti")
+    summaries = materialize(extracts.summarise_files(new_lines))
     files = materialize(extracts.assess_files(summaries, registered))
+    extracts.confirm_copies(files, lines)
 
-    loaded = files.where("status = 'loaded'").select("file_id")
+    loaded = files.where("is_new AND status = 'loaded'").select("file_id")
+    replaced = files.where("is_new OR status != 'loaded'").select("file_id")
     typed = conform_episodes(extracts.split_fields(lookup_join(lines, loaded, ["file_id"], "semi")))
-    episodes.replace_keys(
-        typed.select("file_id", "line_no", *EPISODE_COLUMNS), files.select("file_id")
-    )
-    register.append(files)
+    episodes.replace_keys(typed.select("file_id", "line_no", *EPISODE_COLUMNS), replaced)
+    register.replace_keys(files.drop("is_new"), files.select("file_id"))
     return register, episodes
 
 
@@ -95,8 +98,7 @@ def price_delivered_files(
     tariffs = views.tariff_history(spark, source)
     _, episodes = admit_files(_delivered_lines(spark, source, folder), store)
     payments = paid(apply_tariffs(build_spells(episodes.read()), tariffs))
-    layout = Layout(partition_by="tariff_year", file_format="csv", options=_LOSSLESS_CSV)
-    export = Table(spark, f"{store.path}/payment_export", layout)
-    export.replace(payments.select(*YEARLY_PAYMENT_COLUMNS))
-    log.info("exported payments to %s", export.folders())
-    return export.read()
+    export = Result(spark, f"{store.path}/payment_export", "csv", _LOSSLESS_CSV)
+    export.replace(payments.select(*YEARLY_PAYMENT_COLUMNS), partition_by="tariff_year")
+    log.info("exported payments to %s", export.path)
+    return export.read().select(*YEARLY_PAYMENT_COLUMNS)

@@ -23,8 +23,9 @@ from wardledger.plans import views
 from wardledger.rules import AS_WRITTEN, PricingRules
 from wardledger.schemas import EPISODE_COLUMNS, SPELL_COLUMNS, STAY_KEY, TARIFF_COLUMNS
 from wardledger.session import materialize, together
+from wardledger.sources.results import Result, write_clustered
 from wardledger.sources.staging import PRICE_SHEETS, Staging
-from wardledger.sources.tables import ScreenedTable, Table, Warehouse, write_clustered
+from wardledger.sources.tables import ScreenedTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +33,8 @@ log = logging.getLogger(__name__)
 class StoredTariffs(NamedTuple):
     """The stored tariff history, and the sheet rows that were set aside."""
 
-    history: Table
-    quarantine: Table
+    history: Result
+    quarantine: Result
 
 
 def store_episodes(
@@ -48,15 +49,19 @@ def store_episodes(
     return table
 
 
+def rejected_sheet_rows(sheets: Mapping[int, DataFrame], rules: PricingRules) -> DataFrame:
+    """The rows of raw sheets that can't be used, with their year and the reasons."""
+    screened = screen_tariff_sheet(stack_sheets(sheets), rules.daycase_overrides)
+    return screened.where("rejected").selectExpr(
+        "year(dt_effect) AS sheet_year", "violations", "raw"
+    )
+
+
 def store_tariffs(
     sheets: Mapping[int, DataFrame], store: Warehouse, rules: PricingRules = AS_WRITTEN
 ) -> StoredTariffs:
     """Check raw sheets, given by tariff year, and replace the tariff history."""
-    screened = screen_tariff_sheet(stack_sheets(sheets), rules.daycase_overrides)
-    rejected = screened.where("rejected").selectExpr(
-        "year(dt_effect) AS sheet_year", "violations", "raw"
-    )
-    quarantine = store.table("quarantined_sheet_rows")
+    quarantine = store.result("quarantined_sheet_rows")
     history, _ = together(
         store.spark,
         lambda: write_clustered(
@@ -65,7 +70,7 @@ def store_tariffs(
             ["hrgcode", "dt_effect", "dt_expire"],
             surrogate_key="tid",
         ),
-        lambda: quarantine.replace(rejected),
+        lambda: quarantine.replace(rejected_sheet_rows(sheets, rules)),
     )
     return StoredTariffs(history, quarantine)
 
@@ -142,7 +147,7 @@ def build_spells(spark: SparkSession, source: str, warehouse: str | None = None)
         lambda: write_clustered(
             spell_rows, f"{store.path}/spells", ["hrgcode", "spelend"], surrogate_key="spid"
         ),
-        lambda: store.table("spells_withheld").replace(withheld),
+        lambda: store.result("spells_withheld").replace(withheld),
     )
     return table.read()
 

@@ -4,32 +4,36 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.errors import InvalidRowsError
-from wardledger.operators.conform import OnInvalid, check_policy
+from wardledger.operators.conform import OnInvalid, accepted, check_policy, screen_episodes
 from wardledger.operators.keys import add_surrogate_key
 from wardledger.operators.pricing import apply_tariffs
 from wardledger.operators.spells import build_spells, withholding_reasons
-from wardledger.plans.loading import preprocess
+from wardledger.operators.tariffs import build_tariff_history
+from wardledger.plans.loading import rejected_sheet_rows
 from wardledger.rules import AS_WRITTEN, CORRECTED, PricingRules
-from wardledger.schemas import PRICING_COLUMNS, STAY_KEY
+from wardledger.schemas import PAYMENT_COLUMNS, PRICING_COLUMNS, STAY_KEY
 from wardledger.session import small_table, together
 from wardledger.sources.files import Folder
+from wardledger.sources.results import Result, name_in_catalog
 from wardledger.sources.staging import Staging
-from wardledger.sources.tables import Table, Warehouse, read_payments
+from wardledger.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
 _PAID_COLUMNS = ("spell", "hesid", "hrgcode", "category", "final_payment")
 
-_WHY_UNPAID = """
+_PAID_OR_WHY_NOT = """
     CASE
-        WHEN final_payment IS NOT NULL THEN NULL
+        WHEN final_payment IS NOT NULL THEN 'paid'
         WHEN base_price IS NULL THEN 'no_base_price'
         WHEN excess_days IS NULL THEN 'no_trim_point'
         WHEN trim_pay IS NULL THEN 'no_daily_rate'
@@ -58,7 +62,7 @@ class PaymentsRefused(InvalidRowsError):
 class PaymentRun(NamedTuple):
     """The published table, and the checks that an all-or-nothing run passed."""
 
-    table: Table
+    table: Result
     checks: Sequence[Check]
 
 
@@ -70,30 +74,28 @@ class _Outcome(NamedTuple):
 
 
 def _work_out(
-    raw_episodes: DataFrame,
-    sheets: Mapping[int, DataFrame],
-    working: Warehouse,
-    rules: PricingRules,
-    date_format: str | None,
+    episodes: DataFrame, sheets: Mapping[int, DataFrame], rules: PricingRules, draft: Folder
 ) -> dict[str, _Outcome]:
-    """Check and price everything into working tables.
-
-    The raw episodes are read and parsed once; later steps read the few columns that they need.
-    """
-    episodes, tariffs = preprocess(
-        raw_episodes, sheets, working, rules, PRICING_COLUMNS, date_format
+    """Price screened episodes into ``draft``, where the paid rows get a subfolder of their own."""
+    history = build_tariff_history(sheets, rules)
+    priced = apply_tariffs(build_spells(episodes), history, rules)
+    priced = add_surrogate_key(priced, "rid").selectExpr(
+        "rid", *_PAID_COLUMNS, f"{_PAID_OR_WHY_NOT} AS reason"
     )
-    history, priced = tariffs.history.read(), working.screened_table("priced")
-    priced.replace(
-        apply_tariffs(build_spells(episodes.read()), history, rules).selectExpr(
-            *_PAID_COLUMNS, f"{_WHY_UNPAID} AS reason", "final_payment IS NULL AS rejected"
-        )
+    _, bad_sheet_rows = together(
+        episodes.sparkSession,
+        lambda: priced.write.parquet(draft.path, partitionBy="reason"),
+        lambda: rejected_sheet_rows(sheets, rules),
     )
-    bad_episodes = episodes.quarantine().select(*STAY_KEY, "violations", "raw")
+    stored = episodes.sparkSession.read.schema(priced.schema).parquet(draft.path)
+    is_paid = F.col("reason") == "paid"
+    bad_episodes = episodes.where("rejected").select(*STAY_KEY, "violations", "raw")
     return {
-        "episodes": _Outcome(episodes.accepted(), bad_episodes),
-        "sheets": _Outcome(history, tariffs.quarantine.read()),
-        "payments": _Outcome(priced.accepted().select(*_PAID_COLUMNS), priced.quarantine()),
+        "episodes": _Outcome(accepted(episodes), bad_episodes),
+        "sheets": _Outcome(history, bad_sheet_rows),
+        "payments": _Outcome(
+            stored.where(is_paid).drop("reason"), stored.where(~is_paid).drop("rid")
+        ),
     }
 
 
@@ -105,7 +107,7 @@ def _count(name: str, outcome: _Outcome) -> Check:
 def _set_aside(outcomes: Mapping[str, _Outcome], area: Warehouse) -> None:
     faults = {kind: outcome.failed for kind, outcome in outcomes.items()}
     faults["stays"] = withholding_reasons(faults["episodes"]).drop("accepted_rows")
-    writes = [partial(area.table(kind).replace, rows) for kind, rows in faults.items()]
+    writes = [partial(area.result(kind).replace, rows) for kind, rows in faults.items()]
     together(area.spark, *writes)
 
 
@@ -123,12 +125,18 @@ def publish_payments(
     ``sheets``, withheld ``stays`` and null ``payments`` go to tables of those names under
     ``payments_<rules>_quarantine``. With ``on_invalid="raise"`` any of them raises
     ``PaymentsRefused`` instead, and they are listed under ``payments_<rules>_refusal``.
+
+    The raw episodes are parsed once and the payments written once. There are no working tables:
+    the parsed columns are cached on the executors, so not even a killed run leaves them behind.
     """
     check_policy(on_invalid)
     spark, name = store.spark, f"payments_{rules.name}"
-    with Folder.for_working_tables(spark) as folder:
-        working = Warehouse(spark, folder.path)
-        outcomes = _work_out(raw_episodes, sheets, working, rules, date_format)
+    table = store.result(name)
+    with ExitStack() as cleanup:
+        draft = cleanup.enter_context(table.draft())
+        episodes = screen_episodes(raw_episodes, PRICING_COLUMNS, date_format)
+        cleanup.callback(episodes.persist(StorageLevel.DISK_ONLY).unpersist)
+        outcomes = _work_out(episodes, sheets, rules, draft)
         checks = []
         if on_invalid == "raise":
             checks = together(spark, *(partial(_count, *item) for item in outcomes.items()))
@@ -136,8 +144,11 @@ def publish_payments(
             _set_aside(outcomes, store.area(f"{name}_refusal"))
             raise PaymentsRefused(checks)
         _set_aside(outcomes, store.area(f"{name}_quarantine"))
-        table = store.table(name)
-        table.replace(add_surrogate_key(outcomes["payments"].passed, "rid"))
+        payments, files = outcomes["payments"].passed, Folder(spark, f"{draft.path}/reason=paid")
+        if files.exists():
+            table.publish(files, payments.schema)
+        else:
+            table.replace(payments)
     return PaymentRun(table, checks)
 
 
@@ -147,16 +158,20 @@ def run_payment_job(
     warehouse: str | None = None,
     rules: PricingRules = AS_WRITTEN,
     on_invalid: OnInvalid = "quarantine",
+    name: str | None = None,
 ) -> PaymentRun:
-    """``publish_payments`` for the tables of a staging folder."""
+    """``publish_payments`` for staged tables. With a ``name``, plain SQL can read the result."""
     staging = Staging(spark, source)
     raw_episodes, sheets = together(spark, staging.episodes, staging.price_sheets)
-    return publish_payments(raw_episodes, sheets, Warehouse(spark, warehouse), rules, on_invalid)
+    run = publish_payments(raw_episodes, sheets, Warehouse(spark, warehouse), rules, on_invalid)
+    if name:
+        name_in_catalog(spark, run.table.path, name, PAYMENT_COLUMNS)
+    return run
 
 
 def calculate_payments(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Price every spell, replace the stored payments and return them as read back."""
-    return read_payments(spark, run_payment_job(spark, source, warehouse).table.path)
+    return run_payment_job(spark, source, warehouse).table.read().select(*PAYMENT_COLUMNS)
 
 
 def calculate_payments_corrected(

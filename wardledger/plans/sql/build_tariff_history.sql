@@ -1,3 +1,3 @@
-SELECT hrgcode, COLUMNS('^(dt|trf|trim|ssem)_'), coalesce(episodes, 0) AS episode_rows
-FROM typed_tariffs LEFT JOIN code_usage ON code = hrgcode AND ended_in = sheet_year
+SELECT hrgcode, COLUMNS('^(dt|trf|trim|ssem)_')
+FROM typed_tariffs
 WHERE origin = 'written'

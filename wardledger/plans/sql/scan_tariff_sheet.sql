@@ -1,3 +1 @@
-SELECT s.*, coalesce(episodes, 0) AS episode_rows
-FROM staged_sheets AS s
-    LEFT JOIN code_usage ON code = upper(rtrim(hrg, ' ')) AND ended_in = sheet_year
+SELECT * FROM staged_sheets

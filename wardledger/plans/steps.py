@@ -1,19 +1,12 @@
-"""Each step of the payment job, run alone over a staging folder to show what it does.
-
-The steps on price sheets show each row with ``episode_rows``: the staged episodes that carry its
-code and end in its year. That tells an odd cell that matters from one that doesn't.
-"""
+"""Each step of the payment job, run alone over a staging folder to show what it does."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.functions.calendar import tariff_year
 from wardledger.functions.categories import admission_flags, stay_flags
-from wardledger.functions.parsing import TIME, code_form
 from wardledger.operators import conform, keys, pricing, spells, tariffs
-from wardledger.operators.skew import lookup_join
 from wardledger.plans import loading, views
 from wardledger.rules import AS_WRITTEN
 from wardledger.schemas import (
@@ -28,8 +21,9 @@ from wardledger.schemas import (
     YEARLY_PAYMENT_COLUMNS,
 )
 from wardledger.session import materialize
-from wardledger.sources import tables
+from wardledger.sources import results
 from wardledger.sources.staging import Staging
+from wardledger.sources.tables import Warehouse
 
 _SPELL_ID = ("spell", "hesid", "hrgcode")
 _ADMISSION_FACTS = ("admiage", "spelstart", "admimeth", "classpat")
@@ -65,29 +59,13 @@ def enforce_contract(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _with_episode_rows(prices: DataFrame, source: str, code: str) -> DataFrame:
-    """Add ``episode_rows`` to stamped price rows, whose normalised code is the SQL ``code``."""
-    usage = (
-        scan_episodes(prices.sparkSession, source)
-        .groupBy(
-            F.expr(code_form("hrgcode")).alias("code"),
-            tariff_year(F.expr(TIME.read("string(epiend)"))).alias("year"),
-        )
-        .agg(F.count("*").alias("episode_rows"))
-    )
-    keyed = prices.withColumns({"code": F.expr(code), "year": F.year("dt_effect")})
-    counted = lookup_join(keyed, materialize(usage), ["code", "year"], "left")
-    return counted.fillna({"episode_rows": 0}).drop("code", "year")
-
-
 def stamp_validity(spark: SparkSession, source: str) -> DataFrame:
     """The raw rows of all price sheets, each with the period in which it holds."""
-    sheets = tariffs.stack_sheets(Staging(spark, source).price_sheets())
-    return _with_episode_rows(sheets, source, code_form("hrg"))
+    return tariffs.stack_sheets(Staging(spark, source).price_sheets())
 
 
 def _by_year(sheets: DataFrame, *cells: str) -> DataFrame:
-    return sheets.select(F.year("dt_effect").alias("sheet_year"), *cells, "episode_rows")
+    return sheets.select(F.year("dt_effect").alias("sheet_year"), *cells)
 
 
 def scan_tariff_sheet(spark: SparkSession, source: str) -> DataFrame:
@@ -129,17 +107,17 @@ def parse_percent_columns(spark: SparkSession, source: str) -> DataFrame:
 def normalise_tariff_sheet(spark: SparkSession, source: str) -> DataFrame:
     """The typed prices as the sheets state them, before a rule set overrides any."""
     typed = tariffs.normalise_tariff_sheet(stamp_validity(spark, source))
-    return typed.select(*TARIFF_COLUMNS, "episode_rows")
+    return typed.select(*TARIFF_COLUMNS)
 
 
 def build_tariff_history(spark: SparkSession, source: str) -> DataFrame:
     """The tariff history as the payment job uses it, without storing it."""
-    return _with_episode_rows(views.tariff_history(spark, source), source, "hrgcode")
+    return views.tariff_history(spark, source)
 
 
 def preprocess(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Prepare the two tables from which payments are made, and return the narrow episode table."""
-    staging, store = Staging(spark, source), tables.Warehouse(spark, warehouse)
+    staging, store = Staging(spark, source), Warehouse(spark, warehouse)
     episodes, _ = loading.preprocess(
         staging.episodes(), staging.price_sheets(), store.area("pricing"), columns=PRICING_COLUMNS
     )
@@ -243,23 +221,28 @@ def price_spells(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def replace_table(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Refresh a stored copy of the paid rows in full, and read it back."""
+def replace_table(
+    spark: SparkSession, source: str, warehouse: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Refresh a stored copy of the paid rows in full, and read it back.
+
+    With a ``name``, plain SQL can read it too.
+    """
     rows = views.paid_rows(spark, source).select(*YEARLY_PAYMENT_COLUMNS)
-    return tables.replace_table(rows, f"{tables.Warehouse(spark, warehouse).path}/paid_rows").read()
+    return results.replace_table(rows, f"{Warehouse(spark, warehouse).path}/paid_rows", name).read()
 
 
 def read_payments(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store the bare amounts, without any quarantine, and read them as an analyst would."""
-    target = f"{tables.Warehouse(spark, warehouse).path}/bare_payments"
+    target = f"{Warehouse(spark, warehouse).path}/bare_payments"
     amounts = views.paid_rows(spark, source).select("spell", "hesid", "final_payment")
-    tables.replace_table(keys.add_surrogate_key(amounts, "rid"), target)
-    return tables.read_payments(spark, target)
+    results.replace_table(keys.add_surrogate_key(amounts, "rid"), target)
+    return results.read_payments(spark, target)
 
 
 def write_clustered(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store the accepted episodes sorted by code and end, for lookups, and read them back."""
-    target = f"{tables.Warehouse(spark, warehouse).path}/episodes_by_code"
+    target = f"{Warehouse(spark, warehouse).path}/episodes_by_code"
     # Finding the ranges takes a pass of its own, which need not parse the raw rows again.
     episodes = materialize(views.accepted_episodes(spark, source, PRICING_COLUMNS))
-    return tables.write_clustered(episodes, target, ["hrgcode", "epiend"]).read()
+    return results.write_clustered(episodes, target, ["hrgcode", "epiend"]).read()

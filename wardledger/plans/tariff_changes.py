@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.functions.calendar import FIRST_DAY, LAST_DAY, month_of
 from wardledger.operators.adjustments import payment_adjustments
 from wardledger.operators.conform import accepted
 from wardledger.operators.pricing import apply_tariffs, paid
@@ -15,24 +16,28 @@ from wardledger.operators.uploads import sheet_layouts, uploaded_sheets
 from wardledger.plans import views
 from wardledger.schemas import SPELL_KEY, TARIFF_COLUMNS, YEARLY_PAYMENT_COLUMNS
 from wardledger.session import materialize, together
-from wardledger.sources.staging import Staging
+from wardledger.sources.staging import EPISODES, PRICING_INPUTS, Staging
 from wardledger.sources.tables import Warehouse
 
+_MONTH = "discharge_month"
+
 
 def merge_price_revisions(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Merge in-year price revisions, backdated ones too, into the stored tariff history.
 
-    The history starts from the staged price sheets.
+    The history is that of the sheets staged now, under all revisions that were ever merged.
     """
     store = Warehouse(spark, warehouse)
     table = store.table("revised_tariffs")
     notices, history = together(
         spark,
         lambda: materialize(screen_revisions(Staging(spark, source).price_revisions())),
-        table.read if table.exists() else lambda: as_unrevised(views.tariff_history(spark, source)),
+        lambda: as_unrevised(views.tariff_history(spark, source)),
     )
+    if table.exists():
+        history = history.unionByName(table.read().where("revision_id IS NOT NULL"))
     rejected = notices.where("rejected").select(
         "revision_id", "published_at", "effective_from", "violations", "raw"
     )
@@ -50,25 +55,36 @@ def reprice_revised_tariffs(
 ) -> DataFrame:
     """Work out the back payments and refunds that revisions cause, and update stored payments.
 
-    Only the spell rows that were discharged under a revision are priced again and rewritten.
+    Spell rows and payments are stored by discharge month, and built again if the staging folder has
+    changed. Only the months under a revision are read, and only the spell rows under one rewritten.
+    The unrevised payments stay stored, so a rerun lists the same adjustments.
     """
     store = Warehouse(spark, warehouse)
-    payments = store.table("revised_payments")
-
-    def spells_with_stored_payments() -> DataFrame:
-        spells = materialize(views.spell_rows(spark, source))
-        if not payments.exists():
-            priced = apply_tariffs(spells, views.tariff_history(spark, source))
-            payments.replace(paid(priced).select(*YEARLY_PAYMENT_COLUMNS))
-        return spells
-
-    spells, history = together(
-        spark, spells_with_stored_payments, lambda: merge_price_revisions(spark, source, store.path)
+    spells = store.table("revisable_spells", partition_by=_MONTH)
+    payments = store.table("revised_payments", partition_by=_MONTH)
+    columns = (*YEARLY_PAYMENT_COLUMNS, _MONTH)
+
+    def follow_staging() -> None:
+        basis = Staging(spark, source).fingerprint(*PRICING_INPUTS)
+        if not spells.is_built_from(basis):
+            dated = views.spell_rows(spark, source).withColumn(_MONTH, month_of("spelend"))
+            payable = dated.where(F.col(_MONTH).between(FIRST_DAY, LAST_DAY))
+            spells.rebuild(payable.hint("rebalance", _MONTH), basis)
+        if not payments.is_built_from(basis):
+            priced = apply_tariffs(spells.read(), views.tariff_history(spark, source))
+            payments.rebuild(paid(priced).select(*columns), basis)
+
+    _, history = together(
+        spark, follow_staging, lambda: merge_price_revisions(spark, source, store.path)
     )
+    revised = history.where("revision_id IS NOT NULL")
+    span = revised.agg(F.min(month_of("dt_effect")), F.expr("max(date(dt_expire) - 1)")).first()
+    is_revised = F.col(_MONTH).between(*span)
     # Revisions of one code never overlap, so this has one row per affected spell row.
-    repriced = apply_tariffs(spells, history.where("revision_id IS NOT NULL"))
-    after = materialize(repriced.select(*YEARLY_PAYMENT_COLUMNS, "revision_id"))
-    before = lookup_join(payments.read(), after.select(*SPELL_KEY, "revision_id"), SPELL_KEY)
+    repriced = apply_tariffs(spells.read().where(is_revised), revised)
+    after = materialize(repriced.select(*columns, "revision_id"))
+    unrevised = payments.read(as_built=True).where(is_revised)
+    before = lookup_join(unrevised, after.select(*SPELL_KEY, "revision_id"), SPELL_KEY)
     payments.replace_keys(paid(after).drop("revision_id"), after.select(*SPELL_KEY))
     return payment_adjustments(before, after, (*SPELL_KEY, "revision_id"))
 
@@ -83,7 +99,7 @@ def extend_tariff_years(
     """Add the uploaded years to the tariff history, and pay the spells of all years.
 
     An upload replaces the staged sheet of its year. Only years whose tariffs are new or changed
-    since the last run are priced and written; ``redo`` prices all, as when episodes have changed.
+    since the last run are priced and written. All are with ``redo``, or if the episodes changed.
     """
     store = Warehouse(spark, warehouse)
     payments = store.table("payments_by_year", partition_by="tariff_year")
@@ -94,11 +110,12 @@ def extend_tariff_years(
         sheets = uploaded_sheets(uploads, materialize(sheet_layouts(uploads)))
         return materialize(normalise_tariff_sheet(sheets).select(*TARIFF_COLUMNS))
 
-    uploaded, staged, spells = together(
+    uploaded, staged, spells, basis = together(
         spark,
         uploaded_tariffs,
         lambda: materialize(views.tariff_history(spark, source)),
         lambda: views.spell_rows(spark, source),
+        lambda: Staging(spark, source).fingerprint(EPISODES),
     )
     year = F.year("dt_effect")
     history = uploaded.unionByName(staged.where(~year.isin(_years_of(uploaded))))
@@ -107,9 +124,11 @@ def extend_tariff_years(
     if applied.exists():
         earlier = applied.read()
         changed = history.exceptAll(earlier).union(earlier.exceptAll(history))
-    years = _years_of(changed.union(history) if redo else changed)
+    if redo or not applied.is_built_from(basis):
+        changed = changed.union(history)
+    years = _years_of(changed)
     if years or not payments.exists():
         priced = apply_tariffs(spells, history.where(year.isin(years)))
         payments.replace_partitions(paid(priced).select(*YEARLY_PAYMENT_COLUMNS), years)
-        applied.replace(history)
+        applied.rebuild(history, basis)
     return payments.read()

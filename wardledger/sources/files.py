@@ -8,8 +8,6 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-from wardledger.session import fresh_folder
-
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -45,15 +43,22 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._at(""))
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder. Nothing may be at ``path`` yet."""
+        target = self._hadoop_path(path)
+        if self._files.exists(target) or not self._files.rename(self._at(""), target):
+            raise OSError(f"{self.path} can't be moved to {path}")
+
     @classmethod
     @contextmanager
-    def for_working_tables(cls, spark: SparkSession) -> Iterator[Folder]:
-        """A new folder that belongs to this run alone, and is removed when the block ends.
-
-        What a killed run leaves behind has another name, so it can't disturb a restart.
-        """
-        folder = cls(spark, fresh_folder(spark, "working"))
+    def temporary(cls, spark: SparkSession, prefix: str) -> Iterator[Folder]:
+        """A folder of a new name that belongs to this run alone, and goes when the block ends."""
+        folder = cls(spark, f"{prefix}-{uuid.uuid4().hex}")
         try:
             yield folder
         finally:
-            folder._files.delete(folder._hadoop_path(folder.path), True)
+            folder._files.delete(folder._at(""), True)

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.errors import SourceShapeError
 from wardledger.functions.calendar import BASE_YEAR, LATEST_YEAR
 from wardledger.functions.parsing import header_form
 from wardledger.schemas import EPISODE_COLUMNS, MESSAGE_COLUMNS, SHEET_HEADERS, STORED_TYPES
+from wardledger.sources.results import sql_name
 
+IN_CATALOG = "catalog:"
+EPISODES = "staged_episodes"
 PRICE_SHEETS = {BASE_YEAR: "price_sheet_1718", LATEST_YEAR: "price_sheet_1819"}
+PRICING_INPUTS = (EPISODES, *PRICE_SHEETS.values())
 
 
 def _load(spark: SparkSession, source: str, source_format: str) -> DataFrame:
@@ -23,9 +29,13 @@ def _load(spark: SparkSession, source: str, source_format: str) -> DataFrame:
     return spark.read.load(source, source_format)
 
 
+def _check_width(found: Sequence[str], names: Sequence[str], source: str) -> None:
+    if len(found) != len(names):
+        raise SourceShapeError(f"{source} has {len(found)} columns, not {len(names)}")
+
+
 def _by_position(rows: DataFrame, names: Sequence[str], source: str) -> DataFrame:
-    if len(rows.columns) != len(names):
-        raise SourceShapeError(f"{source} has {len(rows.columns)} columns, not {len(names)}")
+    _check_width(rows.columns, names, source)
     return rows if rows.columns == list(names) else rows.toDF(*names)
 
 
@@ -63,30 +73,48 @@ def scan_tariff_sheet(
 
 @dataclass(frozen=True)
 class Staging:
-    """A folder of input tables, each a Parquet file or folder called ``<table>.parquet``."""
+    """The input tables.
+
+    ``source`` is a folder in which each is a Parquet file or folder called ``<table>.parquet``, or
+    ``catalog:<schema>`` for the tables of a schema in the session's catalog.
+    """
 
     spark: SparkSession
-    folder: str
+    source: str
+
+    def locate(self, table: str) -> tuple[str, str]:
+        """The path or catalog name of a table, and its format."""
+        if self.source.startswith(IN_CATALOG):
+            return f"{self.source.removeprefix(IN_CATALOG)}.{table}", "table"
+        return f"{self.source.rstrip('/')}/{table}.parquet", "parquet"
+
+    def fingerprint(self, *tables: str) -> str:
+        """A value that changes when any file of these tables is added, removed or rewritten.
 
-    def path(self, table: str) -> str:
-        """Where a table lies."""
-        return f"{self.folder.rstrip('/')}/{table}.parquet"
+        No file is opened. The catalog doesn't tell of changes, so its tables always count as new.
+        """
+        if self.source.startswith(IN_CATALOG):
+            return uuid.uuid4().hex
+        paths = [self.locate(table)[0] for table in tables]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
     def episodes(self) -> DataFrame:
         """One row per submitted episode."""
-        return scan_episodes(self.spark, self.path("staged_episodes"))
+        return scan_episodes(self.spark, *self.locate(EPISODES))
 
     def price_sheets(self) -> dict[int, DataFrame]:
         """The price sheets by tariff year."""
         return {
-            year: scan_tariff_sheet(self.spark, self.path(table))
+            year: scan_tariff_sheet(self.spark, *self.locate(table))
             for year, table in PRICE_SHEETS.items()
         }
 
     def feed(self) -> DataFrame:
         """One row per delivery of a message that puts or deletes an episode."""
-        path = self.path("episode_feed")
-        return _by_position(self.spark.read.parquet(path), MESSAGE_COLUMNS + EPISODE_COLUMNS, path)
+        source, source_format = self.locate("episode_feed")
+        deliveries = _load(self.spark, source, source_format)
+        return _by_position(deliveries, MESSAGE_COLUMNS + EPISODE_COLUMNS, source)
 
     def sheet_uploads(self) -> DataFrame:
         """Spreadsheet exports of further years, one row of cells per sheet row."""
@@ -103,17 +131,34 @@ class Staging:
 
     def episode_stream(self, max_batch_bytes: int) -> DataFrame:
         """``episodes`` as a stream of the files that arrive."""
-        return self._stream("staged_episodes", EPISODE_COLUMNS, max_batch_bytes)
+        return self._stream(EPISODES, EPISODE_COLUMNS, max_batch_bytes)
 
     def feed_stream(self, max_batch_bytes: int) -> DataFrame:
         """``feed`` as a stream of the files that arrive."""
         return self._stream("episode_feed", MESSAGE_COLUMNS + EPISODE_COLUMNS, max_batch_bytes)
 
     def _named(self, table: str, names: Sequence[str]) -> DataFrame:
-        return _by_name(self.spark.read.parquet(self.path(table)), names, self.path(table))
+        source, source_format = self.locate(table)
+        return _by_name(_load(self.spark, source, source_format), names, source)
 
     def _stream(self, table: str, names: Sequence[str], max_batch_bytes: int) -> DataFrame:
-        schema = ", ".join(f"{name} {STORED_TYPES.get(name, 'string')}" for name in names)
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+        """A stream whose columns are bound by position, as those of a batch are."""
+        source, source_format = self.locate(table)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+        if source_format == "table":
+            return _by_position(reader.table(source), names, source)
+        own_names = self._names_in_files(source) or names
+        _check_width(own_names, names, source)
+        types = (STORED_TYPES.get(name, "string") for name in names)
+        schema = ", ".join(f"{sql_name(own)} {kind}" for own, kind in zip(own_names, types))
         # A plain stream path must be a folder; a pattern matches a single file as well.
-        return reader.parquet(self.path(f"{{{table}}}"))
+        return reader.schema(schema).parquet(self.locate(f"{{{table}}}")[0]).toDF(*names)
+
+    def _names_in_files(self, path: str) -> list[str]:
+        """What the files call their columns; nothing if no file has arrived yet."""
+        try:
+            return self.spark.read.parquet(path).columns
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return []

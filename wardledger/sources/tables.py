@@ -1,52 +1,68 @@
-"""Stored tables whose changes appear all at once or not at all.
+"""Tables that are changed in parts, and whose changes appear all at once or not at all.
 
-Overwriting a folder destroys the old result before the new one exists. So a change is written to
-a new folder instead, and is then published by adding one small version file that names the folders
-in force. A run that fails or is stopped publishes nothing, and readers never see its files::
+A change is written to a new folder, and is then published by adding one small version file that
+names the folders in force. A run that fails or is stopped publishes nothing::
 
     <table>/rows/table_version=3/attempt=<id>/...    rows that change 3 added
     <table>/keys/table_version=3/attempt=<id>/...    keys whose earlier rows it replaced
     <table>/versions/0000000003.json
 
 A table has one writer at a time. Nothing is ever deleted here; ``folders`` tells a retention job
-what is still in use.
+what is still in use. What is only ever replaced as a whole is better kept as a ``Result``.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardledger.errors import TableStateError
 from wardledger.operators.conform import accepted
-from wardledger.operators.keys import add_surrogate_key, cluster_by
 from wardledger.operators.skew import lookup_join
-from wardledger.schemas import PAYMENT_COLUMNS
 from wardledger.session import fresh_folder, together
 from wardledger.sources.files import Folder
+from wardledger.sources.results import Result
 
+TABLE_BUCKETS = "spark.wardledger.tableBuckets"
 # A stream adds a change with every batch. This keeps the number of folders to read in bounds.
-CHANGES_BEFORE_COMPACTION = 250
+CHANGES_BEFORE_COMPACTION = 100
+
+_BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's files are written."""
+    """How a table's files are arranged: by the values of a column, or in hash buckets of keys."""
 
     partition_by: str | None = None
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: Sequence[str] = ()
+    buckets: int = 1
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.hash(*self.bucket_by), F.lit(self.buckets))
+
+
+def _bucket_of(folder: str) -> int:
+    """The bucket that a data folder holds. A table without buckets counts as bucket 0."""
+    return int(folder.partition(f"/{_BUCKET}=")[2] or 0)
 
 
 @dataclass(frozen=True)
 class _Version:
-    """The content of a version file. ``batch_id`` is the last stream batch that was applied."""
+    """The content of a version file.
+
+    ``batch_id`` is the last stream batch that was applied. ``basis`` stands for the input that the
+    table was last built from, and ``built_folders`` hold the rows that this gave.
+    """
 
     number: int = 0
     layout: Layout = Layout()
@@ -55,10 +71,19 @@ class _Version:
     key_folders: list[str] = field(default_factory=list)
     key_columns: list[str] = field(default_factory=list)
     batch_id: int = -1
+    basis: str | None = None
+    built_folders: list[str] = field(default_factory=list)
 
     def has_applied(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self.batch_id
 
+    def within(self, buckets: set[int]) -> _Version:
+        rows, keys = (
+            [folder for folder in folders if _bucket_of(folder) in buckets]
+            for folders in (self.row_folders, self.key_folders)
+        )
+        return replace(self, row_folders=rows, key_folders=keys)
+
 
 class Table:
     """A stored table. ``layout`` applies to a new one; an existing table keeps its own.
@@ -77,46 +102,28 @@ class Table:
         """Whether anything has been published."""
         return self._current().number > 0
 
+    def is_built_from(self, basis: str) -> bool:
+        """Whether this basis was recorded for the last ``rebuild``."""
+        return self._current().basis == basis
+
     def folders(self) -> list[str]:
         """The data folders that the current version uses."""
         version = self._current()
-        return [f"{self.path}/{name}" for name in version.row_folders + version.key_folders]
+        names = dict.fromkeys(version.row_folders + version.key_folders + version.built_folders)
+        return [f"{self.path}/{name}" for name in names]
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, with the schema they were written with. Later changes don't show.
+    def read(self, matching: DataFrame | None = None, as_built: bool = False) -> DataFrame:
+        """The current rows, or those of the last ``rebuild``. Later changes don't show.
 
-        ``matching`` holds distinct values of some key columns, and selects the rows that have them.
-        It is applied first, so looking up a few keys doesn't shuffle a large table.
+        ``matching`` holds distinct values of some key columns, among them any that the table is
+        bucketed by, and selects the rows that have them. Only their buckets are opened.
         """
         version = self._current()
         if version.schema is None:
             raise TableStateError(f"no table has been published at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        if not version.row_folders:
-            nothing = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self._spark.range(0).select(*nothing)
-        wanted = None if matching is None else matching.count()
-
-        def load(kind: str, folders: Sequence[str], columns: Sequence[str]) -> DataFrame:
-            stored = self._spark.read.load(
-                [f"{self.path}/{name}" for name in folders],
-                version.layout.file_format,
-                StructType([schema[name] for name in columns]),
-                basePath=f"{self.path}/{kind}",
-                **version.layout.options,
-            )
-            if matching is None:
-                return stored
-            return lookup_join(stored, matching, matching.columns, "semi", lookup_rows=wanted)
-
-        rows = load("rows", version.row_folders, schema.names)
-        if version.key_folders:
-            key = version.key_columns
-            changes = load("keys", version.key_folders, key)
-            latest = changes.groupBy(*key).agg(F.max("table_version").alias("replaced_in"))
-            is_older = "table_version < replaced_in"
-            rows = lookup_join(rows, latest, key, "anti", is_older, lookup_rows=changes.count())
-        return rows.select(*(f"`{name}`" for name in schema.names))
+        if as_built:
+            version = replace(version, row_folders=version.built_folders, key_folders=[])
+        return self._read(version, matching)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -125,13 +132,25 @@ class Table:
             folders = self._write("rows", rows, old)
             self._publish(old, rows, batch_id, row_folders=folders, key_folders=[])
 
+    def rebuild(self, rows: DataFrame, basis: str | None = None) -> None:
+        """As ``replace``, and remember these rows and the ``basis`` that they were made from."""
+        old = self._current()
+        folders = self._write("rows", rows, old)
+        self._publish(
+            old, rows, None, row_folders=folders, key_folders=[], basis=basis, built_folders=folders
+        )
+
+    def record_basis(self, basis: str) -> None:
+        """Give the last ``rebuild`` its basis afterwards, once further steps have completed it."""
+        self._commit(replace(self._current(), basis=basis))
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``."""
         old = self._current()
         if not old.has_applied(batch_id):
             folders = self._write("rows", rows, old)
             self._publish(old, rows, batch_id, row_folders=old.row_folders + folders)
-            self._compact_if_due(old)
+            self.compact(CHANGES_BEFORE_COMPACTION)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Replace the partitions of the given numbers or dates, and leave the others untouched."""
@@ -171,16 +190,21 @@ class Table:
                 key_folders=old.key_folders + key_folders,
                 key_columns=keys.columns,
             )
-            self._compact_if_due(old)
+            self.compact(CHANGES_BEFORE_COMPACTION)
 
-    def compact(self) -> None:
-        """Rewrite the table as one change, which makes it cheap to read after many small ones."""
-        self.replace(self.read())
+    def compact(self, changes: int = 1) -> None:
+        """Rewrite as one change each bucket that has more than ``changes``, and no other.
 
-    def _compact_if_due(self, old: _Version) -> None:
-        changes = {folder.split("/")[1] for folder in old.row_folders + old.key_folders}
-        if len(changes) >= CHANGES_BEFORE_COMPACTION:
-            self.compact()
+        Some buckets wait for up to twice as many, so that they don't all fall due in one batch.
+        """
+        old = self._current()
+        parts = {(_bucket_of(f), f.split("/")[1]) for f in old.row_folders + old.key_folders}
+        counts = Counter(bucket for bucket, _ in parts)
+        due = {bucket for bucket, count in counts.items() if count > changes + bucket % changes}
+        if due:
+            rows, others = self._read(old.within(due)), old.within(counts.keys() - due)
+            folders = others.row_folders + self._write("rows", rows, old)
+            self._publish(old, rows, None, row_folders=folders, key_folders=others.key_folders)
 
     def _current(self) -> _Version:
         latest = self._folder.last_name("versions/[0-9]*.json")
@@ -189,25 +213,61 @@ class Table:
         stored = json.loads(self._folder.read_text(f"versions/{latest}"))
         return _Version(layout=Layout(**stored.pop("layout")), **stored)
 
+    def _read(self, version: _Version, matching: DataFrame | None = None) -> DataFrame:
+        if matching is not None:
+            first = matching.columns[0]
+            bucket = version.layout.bucket() if version.layout.bucket_by else F.lit(0)
+            summary = matching.agg(F.count("*"), F.min(first), F.max(first), F.collect_set(bucket))
+            wanted, lowest, highest, buckets = summary.first()
+            version = version.within(set(buckets))
+        schema = StructType.fromJson(version.schema)
+        if not version.row_folders:
+            nothing = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self._spark.range(0).select(*nothing)
+
+        def load(kind: str, folders: Sequence[str], columns: Sequence[str]) -> DataFrame:
+            stored = self._spark.read.load(
+                [f"{self.path}/{name}" for name in folders],
+                "parquet",
+                StructType([schema[name] for name in columns]),
+                basePath=f"{self.path}/{kind}",
+            )
+            if matching is None:
+                return stored
+            # Buckets are sorted by key, so the range lets the scan skip most of their row groups.
+            near = stored.where(F.col(first).between(lowest, highest))
+            return lookup_join(near, matching, matching.columns, "semi", lookup_rows=wanted)
+
+        rows = load("rows", version.row_folders, schema.names)
+        if version.key_folders:
+            key = version.key_columns
+            changes = load("keys", version.key_folders, key)
+            latest = changes.groupBy(*key).agg(F.max("table_version").alias("replaced_in"))
+            is_older = "table_version < replaced_in"
+            rows = lookup_join(rows, latest, key, "anti", is_older, lookup_rows=changes.count())
+        return rows.select(*(f"`{name}`" for name in schema.names))
+
     def _write(self, kind: str, rows: DataFrame, old: _Version) -> list[str]:
         name = f"{kind}/table_version={old.number + 1}/attempt=a{uuid.uuid4().hex}"
         partition_by = old.layout.partition_by if kind == "rows" else None
-        writer = rows.write.format(old.layout.file_format).options(**old.layout.options)
-        writer.save(f"{self.path}/{name}", partitionBy=partition_by)
+        if keys := old.layout.bucket_by:
+            # This shuffle hashes as the buckets do, but still splits one that a hot key inflates.
+            dealt = rows.hint("rebalance", old.layout.buckets, *keys)
+            rows = dealt.withColumn(_BUCKET, old.layout.bucket())
+            rows, partition_by = rows.sortWithinPartitions(_BUCKET, *keys), _BUCKET
+        rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
         if partition_by is None:
             return [name]
         return [f"{name}/{part}" for part in self._folder.names(f"{name}/{partition_by}=*")]
 
     def _publish(
-        self, old: _Version, rows: DataFrame, batch_id: int | None, **changes: list[str]
+        self, old: _Version, rows: DataFrame, batch_id: int | None, **changes: Any
     ) -> None:
-        new = replace(
-            old,
-            number=old.number + 1,
-            schema=rows.schema.jsonValue(),
-            batch_id=old.batch_id if batch_id is None else batch_id,
-            **changes,
-        )
+        applied = old.batch_id if batch_id is None else batch_id
+        self._commit(replace(old, schema=rows.schema.jsonValue(), batch_id=applied, **changes))
+
+    def _commit(self, changed: _Version) -> None:
+        new = replace(changed, number=changed.number + 1)
         self._folder.create_text(f"versions/{new.number:010d}.json", json.dumps(asdict(new)))
 
 
@@ -248,24 +308,12 @@ class Warehouse:
         """The table of that name together with its quarantine."""
         return ScreenedTable(self.spark, f"{self.path}/{name}")
 
+    def bucketed_table(self, name: str, keys: Sequence[str]) -> Table:
+        """The table of that name, laid out so that changing a few ``keys`` opens a few files."""
+        settings = self.spark.conf
+        buckets = settings.get(TABLE_BUCKETS, settings.get("spark.sql.shuffle.partitions"))
+        return Table(self.spark, f"{self.path}/{name}", Layout(None, keys, int(buckets)))
 
-def replace_table(rows: DataFrame, target: str) -> Table:
-    """Refresh the table at ``target`` in full. If that fails, the earlier rows stay readable."""
-    table = Table(rows.sparkSession, target)
-    table.replace(rows)
-    return table
-
-
-def write_clustered(
-    rows: DataFrame, target: str, keys: Sequence[str], surrogate_key: str | None = None
-) -> Table:
-    """Refresh a table in sorted ranges of ``keys``, which serves as its index."""
-    clustered = cluster_by(rows, keys)
-    if surrogate_key:
-        clustered = add_surrogate_key(clustered, surrogate_key)
-    return replace_table(clustered, target)
-
-
-def read_payments(spark: SparkSession, target: str) -> DataFrame:
-    """The published payments, for an analyst who has access to that table alone."""
-    return Table(spark, target).read().select(*PAYMENT_COLUMNS)
+    def result(self, name: str) -> Result:
+        """The plain Parquet folder of that name, which is replaced as a whole."""
+        return Result(self.spark, f"{self.path}/{name}")

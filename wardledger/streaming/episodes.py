@@ -12,7 +12,7 @@ from wardledger.operators.spells import clean_stays, roll_up_stays, spells_of
 from wardledger.plans import views
 from wardledger.rules import AS_WRITTEN
 from wardledger.schemas import EPISODE_KEY, LIVE_PAYMENT_COLUMNS, PRICING_COLUMNS, STAY_KEY
-from wardledger.session import materialize
+from wardledger.session import materialize, together
 from wardledger.sources.staging import Staging
 from wardledger.sources.tables import Warehouse
 from wardledger.streaming.runner import Pace, Sink, drop_copies, run_streams
@@ -25,23 +25,37 @@ def stream_spell_payments(
 
     The state is the batch job's roll-up: one small row per stay. A batch therefore reads and
     writes only the stays that it touches, and never goes back to earlier episodes.
+
+    Each file is parsed once. A rejected episode counts in its stay, and also in a group of its own,
+    which goes to the quarantine with its number of ``arrivals``.
     """
     store = Warehouse(spark, warehouse).area("live_payments")
-    payments, quarantine = store.table("payments"), store.table("quarantined_episodes")
-    tariffs = materialize(views.tariff_history(spark, source))
-    raw = Staging(spark, source).episode_stream(pace.max_batch_bytes)
+    payments = store.bucketed_table("payments", STAY_KEY)
+    quarantine = store.table("quarantined_episodes")
+    tariffs, raw = together(
+        spark,
+        lambda: materialize(views.tariff_history(spark, source)),
+        lambda: Staging(spark, source).episode_stream(pace.max_batch_bytes),
+    )
 
-    def reprice(stays: DataFrame, batch_id: int) -> None:
+    def reprice(groups: DataFrame, batch_id: int) -> None:
+        stays = groups.where("fault IS NULL")
         rows = paid(apply_tariffs(spells_of(clean_stays(stays)), tariffs))
         payments.replace_keys(rows.select(*LIVE_PAYMENT_COLUMNS), stays.select(*STAY_KEY), batch_id)
 
-    rejected = screen_episodes(raw, STAY_KEY).where("rejected").drop("rejected")
-    run_streams(
-        store,
-        pace,
-        Sink("stays", roll_up_stays(conform_episodes(raw, PRICING_COLUMNS)), reprice, "update"),
-        Sink("quarantine", rejected, quarantine.append),
-    )
+    def set_aside(groups: DataFrame, batch_id: int) -> None:
+        faults = groups.where("fault IS NOT NULL").selectExpr(
+            "sha2(to_json(fault.raw), 256) AS fault_id", *STAY_KEY, "fault.*", "arrivals"
+        )
+        quarantine.replace_keys(faults, faults.select("fault_id"), batch_id)
+
+    def update(groups: DataFrame, batch_id: int) -> None:
+        together(spark, lambda: reprice(groups, batch_id), lambda: set_aside(groups, batch_id))
+
+    fault = F.expr("explode(if(rejected, array(NULL, struct(violations, raw)), array(NULL)))")
+    episodes = screen_episodes(raw, PRICING_COLUMNS).withColumn("fault", fault)
+    groups = roll_up_stays(episodes, F.count("*").alias("arrivals"), by=(*STAY_KEY, "fault"))
+    run_streams(store, pace, Sink("stays", groups, update, "update"))
     return payments.read()
 
 

@@ -65,12 +65,13 @@ def stream_amended_totals(
     """
     store = Warehouse(spark, warehouse).area("amended_totals")
     ledger, totals = AmendableLedger(store, source), store.table("totals")
-    if not totals.exists():
-        totals.replace(_balances(_postings(ledger.payments.read(), +1)))
+    if not totals.is_built_from(ledger.basis):
+        totals.rebuild(_balances(_postings(ledger.payments.read(), +1)), ledger.basis)
 
     def apply(messages: DataFrame, batch_id: int) -> None:
         amendment = ledger.amend(messages)
-        changes = _postings(amendment.before, -1).union(_postings(amendment.after, +1))
+        before = ledger.payments.read(matching=amendment.stays)
+        changes = _postings(before, -1).union(_postings(amendment.after, +1))
         totals.replace(_balances(totals.read().union(changes)), batch_id)
         ledger.settle(amendment)
 
@@ -85,7 +86,7 @@ def stream_stay_completion(
 ) -> DataFrame:
     """Track which stays on the feed have all their episodes and can be billed, and which wait."""
     store = Warehouse(spark, warehouse).area("stay_completion")
-    episodes, status = store.table("episodes"), store.table("status")
+    episodes, status = (store.bucketed_table(name, STAY_KEY) for name in ("episodes", "status"))
     is_complete = (
         "min(epiorder) = 1 AND max(epiorder) = count(*) AND max(numepisodesinspell) = count(*)"
     )

@@ -1,6 +1,6 @@
 SELECT admidate::DATE AS admission_date,
-       CASE WHEN regexp_full_match(admimeth, '2[1-58A-D]') THEN 'emergency'
-            WHEN regexp_full_match(admimeth, '1[1-3]') THEN 'planned'
+       CASE WHEN admimeth IN ('21', '22', '23', '24', '25', '28', '2A', '2B', '2C', '2D') THEN 'emergency'
+            WHEN admimeth IN ('11', '12', '13') THEN 'planned'
             ELSE 'other' END AS admission_group,
        count(DISTINCT (hesid, spell)) AS admissions,
        count(DISTINCT (hesid, spell)) FILTER (admiage < 19) AS child_admissions
