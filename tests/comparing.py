@@ -10,6 +10,11 @@ from tests.builders import TABLES
 from wardledger import cross_checks
 from wardledger.catalog import JOBS
 
+# The columns and types that readers of the jobs' results rely on.
+RESULT_COLUMNS = dict(
+    line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
+
 
 class Database:
     """The tables of a staging folder in DuckDB. Each statement is computed once and then kept."""
@@ -39,8 +44,15 @@ def values(frame, *columns):
 
 def run_jobs(spark, folder, names):
     """Each job's rows, as a finished future. Small jobs mostly wait, so several run at a time."""
+
+    def run(name):
+        result = JOBS[name](spark, folder)
+        columns = ", ".join(f"{column} {kind}" for column, kind in result.dtypes)
+        assert columns == RESULT_COLUMNS.get(name, columns)
+        return rows_of(result)
+
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda n=name: rows_of(JOBS[n](spark, folder))) for name in names}
+        return {name: pool.submit(run, name) for name in names}
 
 
 def _order(row):

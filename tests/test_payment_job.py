@@ -5,16 +5,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, deliver, episode, sheet_row, stage
+from tests.builders import arrow_table, deliver, episode, frame, sheet_row, stage
 from tests.comparing import values
 from tests.faults import stopped_before_publishing
+from wardledger.catalog import JOBS
 from wardledger.cli import main
 from wardledger.errors import SourceShapeError
 from wardledger.plans.loading import preprocess_stage
 from wardledger.plans.payments import calculate_payments
+from wardledger.plans.publishing import refresh_catalog_tables
 from wardledger.reports.data_quality import withheld_stays
 from wardledger.session import shared_folder
-from wardledger.sources.tables import Table, Warehouse, read_payments
+from wardledger.sources.results import read_payments
+from wardledger.sources.tables import Table
 
 FAULTY = [
     episode(1),
@@ -26,12 +29,9 @@ FAULTY = [
 SHEET = [sheet_row(), sheet_row("NORATE", per_day=None), sheet_row("JUNK", nonelective="tbc")]
 
 
-def working_folders(spark):
-    return set(Path(shared_folder(spark)).glob("wardledger-working-*"))
-
-
-def checkpoints(spark):
-    return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+def intermediate_results(spark):
+    cached = spark.sparkContext._jsc.getPersistentRDDs().keySet()
+    return {*Path(shared_folder(spark)).glob("*/*"), *cached}
 
 
 def test_everything_unpaid_for_a_fault_is_quarantined_with_its_reason(spark, tmp_path, warehouse):
@@ -40,8 +40,8 @@ def test_everything_unpaid_for_a_fault_is_quarantined_with_its_reason(spark, tmp
     assert values(payments, "hesid", "final_payment") == [(1, 500)]
 
     def quarantined(kind, *columns):
-        table = Warehouse(spark, warehouse).area("payments_written_quarantine").table(kind)
-        return values(table.read(), *columns)
+        rows = spark.read.parquet(f"{warehouse}/payments_written_quarantine/{kind}")
+        return values(rows, *columns)
 
     bad_episodes = quarantined("episodes", "hesid", "violations.column_name", "raw.sex")
     assert bad_episodes == [(None, ["hesid"], "1"), (2, ["sex"], "n/a")]
@@ -52,16 +52,16 @@ def test_everything_unpaid_for_a_fault_is_quarantined_with_its_reason(spark, tmp
 
 def test_a_stopped_run_keeps_the_old_table_and_a_restart_replaces_it(spark, tmp_path, warehouse):
     source = stage(tmp_path, staged_episodes=[episode(1)])
-    Path(shared_folder(spark), "wardledger-working-of-a-killed-run/episodes").mkdir(parents=True)
-    leftovers, earlier_checkpoints = working_folders(spark), checkpoints(spark)
+    earlier = intermediate_results(spark)
     calculate_payments(spark, source, warehouse)
     deliver(source, "staged_episodes", [episode(2)])
     with stopped_before_publishing("payments_written"):
         calculate_payments(spark, source, warehouse)
     assert values(read_payments(spark, f"{warehouse}/payments_written"), "hesid") == [(1,)]
     assert values(calculate_payments(spark, source, warehouse), "hesid") == [(1,), (2,)]
-    assert working_folders(spark) == leftovers
-    assert checkpoints(spark) <= earlier_checkpoints
+    assert values(spark.read.parquet(f"{warehouse}/payments_written"), "hesid") == [(1,), (2,)]
+    assert intermediate_results(spark) <= earlier
+    assert not list(Path(warehouse).rglob("draft-*"))
 
 
 def test_a_strict_run_publishes_only_faultless_input(spark, tmp_path, warehouse, capsys):
@@ -73,8 +73,8 @@ def test_a_strict_run_publishes_only_faultless_input(spark, tmp_path, warehouse,
     assert main(["pay", source, warehouse, "--strict"]) == 1
     assert "1 of 4 episodes" in capsys.readouterr().err
     assert values(read_payments(spark, f"{warehouse}/payments_written"), "hesid") == [(1,)]
-    refusal = Table(spark, f"{warehouse}/payments_written_refusal/episodes")
-    assert values(refusal.read(), "hesid") == [(4,)]
+    refusal = spark.read.parquet(f"{warehouse}/payments_written_refusal/episodes")
+    assert values(refusal, "hesid") == [(4,)]
 
 
 def test_preprocessing_completes_after_a_stop_without_doubling(spark, tmp_path, warehouse):
@@ -106,7 +106,34 @@ def test_all_raw_rows_of_a_withheld_stay_are_quarantined(spark, tmp_path, wareho
 def test_any_job_can_be_run_by_name(spark, tmp_path, warehouse, capsys):
     source = stage(tmp_path, staged_episodes=FAULTY)
     assert main(["run", "episode_violations", source, "--output", warehouse]) == 0
-    assert Table(spark, warehouse).read().count() == 2
+    assert spark.read.parquet(warehouse).count() == 2
     assert main(["run", "episode_violations", source, "--every", "1 minute"]) == 1
     assert main(["list"]) == 0
     assert "calculate_payments " in capsys.readouterr().out
+
+
+def test_catalog_tables_are_priced_into_a_result_that_sql_reads(spark, warehouse):
+    def refresh():
+        listed = refresh_catalog_tables(spark, "catalog:inbox", warehouse, result_schema="outbox")
+        return values(listed.where("total_payment IS NOT NULL"), "table_rows", "total_payment")
+
+    spark.sql("CREATE SCHEMA inbox")
+    frame(spark, "staged_episodes", [episode(1)]).write.saveAsTable("inbox.staged_episodes")
+    for sheet in ("price_sheet_1718", "price_sheet_1819"):
+        frame(spark, sheet, [sheet_row()]).write.saveAsTable(f"inbox.{sheet}")
+    assert refresh() == [(1, 500)]
+    frame(spark, "staged_episodes", [episode(2)]).write.insertInto("inbox.staged_episodes")
+    assert refresh() == [(2, 1000)]
+    spark.sql("ALTER TABLE inbox.staged_episodes ADD COLUMN surplus string")
+    with pytest.raises(SourceShapeError):
+        refresh()
+    assert values(spark.sql("SELECT hesid FROM outbox.calculated_tariff")) == [(1,), (2,)]
+
+
+def test_the_steps_on_price_sheets_need_no_episodes(spark, tmp_path):
+    for sheet in ("price_sheet_1718", "price_sheet_1819"):
+        deliver(tmp_path, sheet, [sheet_row()])
+    steps = """stamp_validity scan_tariff_sheet null_sentinel resolve_elective_prices
+        mask_short_stay_rates parse_money_columns parse_percent_columns normalise_tariff_sheet
+        build_tariff_history"""
+    assert {JOBS[name](spark, str(tmp_path)).count() for name in steps.split()} == {2}

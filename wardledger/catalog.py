@@ -14,6 +14,7 @@ from wardledger.plans import (
     deliveries,
     loading,
     payments,
+    publishing,
     steps,
     tariff_changes,
 )
@@ -82,6 +83,8 @@ _ALL = (
     tariff_changes.reprice_revised_tariffs,
     tariff_changes.extend_tariff_years,
     backfill.backfill_payment_months,
+    publishing.refresh_catalog_tables,
+    publishing.release_pseudonymised_payments,
     data_quality.episode_violations,
     data_quality.withheld_stays,
     data_quality.profile_staged_columns,
@@ -103,6 +106,7 @@ _ALL = (
     finance.monthly_income_accrual,
     finance.year_to_date_payments,
     finance.patient_cost_concentration,
+    finance.attribute_episode_payments,
     stay_lengths.casemix_adjusted_stay,
     stay_lengths.trim_point_sensitivity,
     stay_lengths.recompute_trim_points,

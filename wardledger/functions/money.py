@@ -18,3 +18,15 @@ def total(amount: str, where: str | None = None) -> Column:
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double, or null if the whole is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def share_of(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount * part / whole`` for whole numbers, rounded once and half away from zero.
+
+    It is worked out in ten-thousandths, because Spark's division would round before the end.
+    """
+    units = (F.abs(amount).cast("decimal(28, 4)") * 10_000).cast("decimal(24, 0)")
+    scaled, whole = units * part.cast("decimal(12, 0)"), whole.cast("decimal(12, 0)")
+    rest = scaled % whole
+    rounded = ((scaled - rest) / whole).cast("decimal(24, 0)") + (rest * 2 >= whole).cast("int")
+    return rounded * F.when(amount < 0, F.expr("-0.0001")).otherwise(F.expr("0.0001"))

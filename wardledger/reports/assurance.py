@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.calendar import tariff_year
 from wardledger.functions.money import total
+from wardledger.models.identity import patient_ids
 from wardledger.operators import pricing
 from wardledger.operators.quantiles import cumulative_histogram, quantile
 from wardledger.operators.skew import lookup_join, with_group_values
@@ -95,12 +96,22 @@ def duplicate_stays(spark: SparkSession, source: str) -> DataFrame:
     """Stays that were entered again under a higher number, and what the repeat is paid.
 
     A repeat has the same patient, admission and discharge times and codes. Most stays have no
-    night, so a search for overlapping nights misses these.
+    night, so a search for overlapping nights misses these. Under an id that stands for many
+    untraced patients, the birth date and sex of the first episode must agree as well.
     """
-    stays = views.clean_stays(spark, source).withColumn("codes", F.sort_array("hrgcodes"))
-    same = ("hesid", "spelstart", "spelend", "codes")
+    stays = views.clean_stays(
+        spark,
+        source,
+        F.expr("min(struct(epiorder, struct(date(dob), sex) AS person)).person AS person"),
+        F.expr("collect_set(date(dob)) AS birth_dates"),
+        using=["dob", "sex"],
+    ).withColumn("codes", F.sort_array("hrgcodes"))
+    same = ("hesid", "spelstart", "spelend", "codes", "person")
     costed = pricing.cost_stays(stays, views.tariff_history(spark, source))
-    costed = materialize(costed.select(*same, "spell", "total_payment"))
+    costed = materialize(costed.select(*same, "birth_dates", "spell", "total_payment"))
+    ids = patient_ids(costed.selectExpr("hesid", "explode(birth_dates) AS born"))
+    costed = lookup_join(costed, materialize(ids.where("is_catch_all")), ["hesid"], "left")
+    costed = costed.withColumn("person", F.expr("if(is_catch_all, string(person), '')"))
     return (
         with_group_values(costed, same, {"duplicate_of": F.min("spell")})
         .where("spell > duplicate_of")

@@ -17,12 +17,14 @@ from wardledger.functions.calendar import (
 )
 from wardledger.functions.categories import CATEGORIES, chapter
 from wardledger.functions.generators import each_of
-from wardledger.functions.money import ratio, total
+from wardledger.functions.money import TOTAL, ratio, share_of, total
 from wardledger.operators.ordered import ROW_NUMBER, GroupSum, scan_large_groups
-from wardledger.operators.pricing import apply_tariffs, payment_totals
+from wardledger.operators.pricing import apply_tariffs, paid, payment_totals
+from wardledger.operators.spells import build_spells
 from wardledger.operators.tariffs import stamp_year
 from wardledger.plans import views
-from wardledger.schemas import SPELL_KEY
+from wardledger.schemas import PRICING_COLUMNS, SPELL_KEY
+from wardledger.session import materialize
 
 _CATEGORY_COLUMNS = {
     "ssem": "ssem_total",
@@ -236,3 +238,31 @@ def patient_cost_concentration(spark: SparkSession, source: str) -> DataFrame:
         )
         .withColumn("cumulative_share", share)
     )
+
+
+def attribute_episode_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Share each spell row's payment among the episodes of its code, by their days of care.
+
+    Episodes with one ``epiorder`` count as one, and for at least a day. The running share is
+    rounded rather than each share, so the shares add up to the payment exactly.
+    """
+    episodes = materialize(views.episodes(spark, source, (*PRICING_COLUMNS, "epistart")))
+    totals = (
+        paid(apply_tariffs(build_spells(episodes), views.tariff_history(spark, source)))
+        .groupBy(*SPELL_KEY)
+        .agg(total("final_payment").alias("spell_total"))
+    )
+    care = episodes.groupBy(*SPELL_KEY, "epiorder").agg(
+        F.expr("greatest(datediff(max(epiend), min(epistart)), 1) AS care_days")
+    )
+    # An order number has 16 bits, which bounds the size of this window.
+    spell_row = Window.partitionBy(*SPELL_KEY)
+    in_order = spell_row.orderBy("epiorder")
+    days_so_far, all_days = (F.sum("care_days").over(rows) for rows in (in_order, spell_row))
+    due_before = F.coalesce(F.lag("due").over(in_order), F.lit(0))
+    return (
+        care.join(totals, list(SPELL_KEY))
+        .withColumn("due", share_of(F.col("spell_total"), days_so_far, all_days))
+        .withColumn("episode_payment", (F.col("due") - due_before).cast(TOTAL))
+        .drop("due")
+    )
