@@ -107,11 +107,13 @@ def screen(
     fields: Sequence[Field],
     columns: Sequence[str] | None = None,
     keys: Sequence[str] = (),
+    explain: bool = True,
 ) -> DataFrame:
     """As ``conform``, with what a quarantine needs.
 
     A rejected row has all its ``violations`` and its untouched values in ``raw``; its typed
-    columns other than the ``keys`` are null.
+    columns other than the ``keys`` are null. Without ``explain`` the violations are left for later,
+    which keeps their long expression out of a plan that all rows pass through.
     """
     rule = _Declaration(raw, fields)
     columns = columns or list(rule.fields)
@@ -125,7 +127,7 @@ def screen(
         *rule.others,
         *typed,
         "rejected",
-        f"if(rejected, {rule.violations()}, NULL) AS violations",
+        *([f"if(rejected, {rule.violations()}, NULL) AS violations"] if explain else []),
         f"if(rejected, struct({', '.join(rule.fields)}), NULL) AS raw",
     )
 
@@ -191,10 +193,20 @@ def conform_episodes(
 
 
 def screen_episodes(
-    raw: DataFrame, columns: Sequence[str] = EPISODE_COLUMNS, date_format: str | None = None
+    raw: DataFrame,
+    columns: Sequence[str] = EPISODE_COLUMNS,
+    date_format: str | None = None,
+    explain: bool = True,
 ) -> DataFrame:
     """``screen`` for episodes."""
-    return screen(raw, episode_fields(date_format), columns, EPISODE_KEY)
+    return screen(raw, episode_fields(date_format), columns, EPISODE_KEY, explain)
+
+
+def explain_rejections(episodes: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Add their ``violations`` to rejected episodes that were screened without them."""
+    raw = episodes.selectExpr("struct(*) AS _episode", "raw.*")
+    violations = _Declaration(raw, episode_fields(date_format)).violations()
+    return raw.selectExpr("_episode.*", f"{violations} AS violations")
 
 
 def _read_columns(rows: DataFrame, columns: Sequence[str], declared: DeclaredType) -> DataFrame:

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.errors import InvalidRowsError
-from wardledger.operators.conform import OnInvalid, accepted, check_policy, screen_episodes
+from wardledger.operators.conform import (
+    OnInvalid,
+    accepted,
+    check_policy,
+    explain_rejections,
+    screen_episodes,
+)
 from wardledger.operators.keys import add_surrogate_key
 from wardledger.operators.pricing import apply_tariffs
 from wardledger.operators.spells import build_spells, withholding_reasons
@@ -74,7 +80,11 @@ class _Outcome(NamedTuple):
 
 
 def _work_out(
-    episodes: DataFrame, sheets: Mapping[int, DataFrame], rules: PricingRules, draft: Folder
+    episodes: DataFrame,
+    sheets: Mapping[int, DataFrame],
+    rules: PricingRules,
+    date_format: str | None,
+    draft: Folder,
 ) -> dict[str, _Outcome]:
     """Price screened episodes into ``draft``, where the paid rows get a subfolder of their own."""
     history = build_tariff_history(sheets, rules)
@@ -82,14 +92,15 @@ def _work_out(
     priced = add_surrogate_key(priced, "rid").selectExpr(
         "rid", *_PAID_COLUMNS, f"{_PAID_OR_WHY_NOT} AS reason"
     )
-    _, bad_sheet_rows = together(
+    rejected = episodes.where("rejected").select(*STAY_KEY, "raw")
+    _, bad_episodes, bad_sheet_rows = together(
         episodes.sparkSession,
         lambda: priced.write.parquet(draft.path, partitionBy="reason"),
+        lambda: explain_rejections(rejected, date_format),
         lambda: rejected_sheet_rows(sheets, rules),
     )
     stored = episodes.sparkSession.read.schema(priced.schema).parquet(draft.path)
     is_paid = F.col("reason") == "paid"
-    bad_episodes = episodes.where("rejected").select(*STAY_KEY, "violations", "raw")
     return {
         "episodes": _Outcome(accepted(episodes), bad_episodes),
         "sheets": _Outcome(history, bad_sheet_rows),
@@ -134,9 +145,9 @@ def publish_payments(
     table = store.result(name)
     with ExitStack() as cleanup:
         draft = cleanup.enter_context(table.draft())
-        episodes = screen_episodes(raw_episodes, PRICING_COLUMNS, date_format)
+        episodes = screen_episodes(raw_episodes, PRICING_COLUMNS, date_format, explain=False)
         cleanup.callback(episodes.persist(StorageLevel.DISK_ONLY).unpersist)
-        outcomes = _work_out(episodes, sheets, rules, draft)
+        outcomes = _work_out(episodes, sheets, rules, date_format, draft)
         checks = []
         if on_invalid == "raise":
             checks = together(spark, *(partial(_count, *item) for item in outcomes.items()))

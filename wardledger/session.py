@@ -22,9 +22,10 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Jobs share the code that parses episodes; these let them reuse it once it is compiled.
+    # Jobs and streams share the code that parses episodes; these let them reuse it once compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

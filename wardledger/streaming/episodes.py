@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.categories import admission_group
-from wardledger.operators.conform import accepted, conform_episodes, screen_episodes
+from wardledger.operators.conform import (
+    accepted,
+    conform_episodes,
+    explain_rejections,
+    screen_episodes,
+)
 from wardledger.operators.pricing import apply_tariffs, paid
 from wardledger.operators.spells import clean_stays, roll_up_stays, spells_of
 from wardledger.plans import views
@@ -39,22 +44,23 @@ def stream_spell_payments(
     )
 
     def reprice(groups: DataFrame, batch_id: int) -> None:
-        stays = groups.where("fault IS NULL")
+        stays = groups.where("raw IS NULL")
         rows = paid(apply_tariffs(spells_of(clean_stays(stays)), tariffs))
         payments.replace_keys(rows.select(*LIVE_PAYMENT_COLUMNS), stays.select(*STAY_KEY), batch_id)
 
     def set_aside(groups: DataFrame, batch_id: int) -> None:
-        faults = groups.where("fault IS NOT NULL").selectExpr(
-            "sha2(to_json(fault.raw), 256) AS fault_id", *STAY_KEY, "fault.*", "arrivals"
+        faults = groups.where("raw IS NOT NULL").selectExpr(
+            "sha2(to_json(raw), 256) AS fault_id", *STAY_KEY, "arrivals", "raw"
         )
-        quarantine.replace_keys(faults, faults.select("fault_id"), batch_id)
+        quarantine.replace_keys(explain_rejections(faults), faults.select("fault_id"), batch_id)
 
     def update(groups: DataFrame, batch_id: int) -> None:
         together(spark, lambda: reprice(groups, batch_id), lambda: set_aside(groups, batch_id))
 
-    fault = F.expr("explode(if(rejected, array(NULL, struct(violations, raw)), array(NULL)))")
-    episodes = screen_episodes(raw, PRICING_COLUMNS).withColumn("fault", fault)
-    groups = roll_up_stays(episodes, F.count("*").alias("arrivals"), by=(*STAY_KEY, "fault"))
+    twice_if_rejected = F.expr("explode(if(rejected, array(NULL, raw), array(NULL)))")
+    episodes = screen_episodes(raw, PRICING_COLUMNS, explain=False)
+    episodes = episodes.withColumn("raw", twice_if_rejected)
+    groups = roll_up_stays(episodes, F.count("*").alias("arrivals"), by=(*STAY_KEY, "raw"))
     run_streams(store, pace, Sink("stays", groups, update, "update"))
     return payments.read()
 
