@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from wardledger.llm.corpus import TEXT_HASH, map_texts, read_table, without
 from wardledger.llm.signatures import HammingIndex, ShingleSets
 from wardledger.operators.graphs import connected_components
-from wardledger.operators.skew import lookup_join, with_group_values
+from wardledger.operators.skew import lookup_join, spread_join, with_group_values
 from wardledger.session import materialize, spool
 
 # A longer text takes several places in a block, which bounds a block's bytes as well as its rows.
@@ -101,7 +101,7 @@ class _Matcher:
 
 
 def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct texts, each under its lowest ``doc_id``, and the links of its other ids to it."""
+    """The distinct texts, each under its lowest ``doc_id``, and the links from its other ids."""
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     distinct = linkable.groupBy("digest", "text_hash", "places", "signature").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
@@ -142,25 +142,24 @@ def _final_blocks(candidates: DataFrame, components: DataFrame, block_texts: int
     members = lookup_join(candidates, known, ["doc_id"], "left")
     members = members.withColumn("component", F.coalesce("root", "doc_id"))
     large = components.groupBy("component").count().where(F.col("count") >= block_texts / 10)
-    crowds = materialize(large.selectExpr("component", "component AS crowd"))
+    crowds = materialize(large.selectExpr("component", "struct(count, component) AS crowd"))
     members = lookup_join(members, crowds, ["component"], "left")
-    pile = F.expr("xxhash64(coalesce(crowd, anchor), crowd IS NULL)")
+    pile = F.expr("xxhash64(coalesce(crowd.component, anchor), crowd IS NULL)")
     return _deal(members.withColumn("pile", pile), block_texts).select(*_MEMBER, "crowd")
 
 
 def _all_tiles(members: DataFrame, entries: DataFrame) -> DataFrame:
-    """The members of every two blocks that meet in a bucket, unless both are of one crowd."""
+    """The members of every two blocks that meet in a bucket.
+
+    The blocks of a bucket's largest crowd are connected already, so their pairs are never formed.
+    """
     present = entries.join(members, "text_id").select("bucket", "block", "crowd").distinct()
     present = materialize(present)
-    first = present.toDF("bucket", "first_block", "first_crowd")
-    second = present.toDF("bucket", "second_block", "second_crowd")
-    tiles = (
-        first.join(second, "bucket")
-        .where("first_block <= second_block AND (first_crowd = second_crowd) IS NOT TRUE")
-        .select(*_TILE)
-        .distinct()
-    )
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array(*_TILE))))
+    largest = present.dropna().groupBy("bucket").agg(F.max("crowd").alias("crowd"))
+    others = lookup_join(present, largest, ["bucket", "crowd"], "anti")
+    meetings = spread_join(present, others.selectExpr("bucket", "block AS other"), ["bucket"])
+    tiles = meetings.selectExpr("least(block, other)", "greatest(block, other)").toDF(*_TILE)
+    sides = tiles.distinct().withColumn("block", F.explode(F.array_distinct(F.array(*_TILE))))
     return sides.join(members, "block").select(*_TILE, *_MEMBER)
 
 
