@@ -65,9 +65,9 @@ def test_sample_documents_agree_with_sql(spark, data_dir):
     ("rows", "items"), [(ROWS, ITEMS), ([], ITEMS), (ROWS, [])], ids=["odd", "no rows", "no items"]
 )
 def test_odd_tables_agree_with_sql(crowded_spark, tmp_path, rows, items):
-    tables = {"documents": documents(crowded_spark, rows), "benchmark": benchmark(crowded_spark, items)}
-    folder = store(tmp_path, **tables)
-    expected = sql_rows(folder, CONTAMINATION_SQL, *tables)
+    docs = documents(crowded_spark, rows)
+    folder = store(tmp_path, documents=docs, benchmark=benchmark(crowded_spark, items))
+    expected = sql_rows(folder, CONTAMINATION_SQL, "documents", "benchmark")
     assert_same_rows(rows_of(contamination(crowded_spark, folder)), expected)
 
 

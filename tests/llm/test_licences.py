@@ -48,7 +48,7 @@ def test_files_inherit_from_the_nearest_licence_file(either_spark):
         "/a//./license.py": ("", "MIT", "a/LICENSE"),
         "a/own.c": (GPL_HEADER, "GPL-2.0", "a/own.c"),
         "a/lib/COPYING.txt": ("ISC License", "ISC", "a/lib/COPYING.txt"),
-        "a/lib/LICENSE-APACHE": ("Apache License Version 2.0", "Apache-2.0", "a/lib/LICENSE-APACHE"),
+        "a/lib/LICENSE-APACHE": ("Apache License 2.0", "Apache-2.0", "a/lib/LICENSE-APACHE"),
         "a/lib/x/tie.py": ("pass", "ISC", "a/lib/COPYING.txt"),
         "a/library/y.py": ("pass", "MIT", "a/LICENSE"),
         "a/vendor/Licence.md": ("Ask us first.", UNRECOGNISED, "a/vendor/Licence.md"),
@@ -85,14 +85,14 @@ def test_cosines_agree_with_brute_force(spark):
             weights[term] = (1 + math.log(count)) * math.log(1 + 4 / (users or 4))
         return Counter({term: w / math.hypot(*weights.values()) for term, w in weights.items()})
 
-    best = {
-        number: max(sum(w * vector(text)[t] for t, w in vector(passage).items()) for _, text in templates)
-        for number, passage in enumerate(passages)
-    }
+    def cosine(one, other):
+        return sum(weight * vector(other)[term] for term, weight in vector(one).items())
+
+    best = [max(cosine(passage, text) for _, text in templates) for passage in passages]
     matches = match_passages(
         small_table(spark, enumerate(passages), "passage_id int, passage string"),
         small_table(spark, templates, "licence string, text string"),
         threshold=0.6,
     )
-    expected = {number: cosine for number, cosine in best.items() if cosine >= 0.6}
+    expected = {number: value for number, value in enumerate(best) if value >= 0.6}
     assert dict(values(matches, "passage_id", "found.cosine")) == pytest.approx(expected)

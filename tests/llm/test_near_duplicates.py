@@ -69,7 +69,7 @@ def test_sample_documents_agree_with_brute_force(spark, data_dir):
     assert_same_rows(rows_of(result), brute_force(rows, 3, 85))
 
 
-@pytest.mark.parametrize(("session", "size", "percent"), [("spark", 3, 85), ("crowded_spark", 5, 80)])
+@pytest.mark.parametrize("session, size, percent", [("spark", 3, 85), ("crowded_spark", 5, 80)])
 def test_a_crowd_in_many_blocks_loses_no_link(request, session, size, percent):
     rows = CROWD + CHAIN + EDGE_CASES
     docs = documents(request.getfixturevalue(session), rows)
@@ -111,6 +111,7 @@ def test_signatures_differ_as_often_as_the_miss_rate_assumes():
         distances[0.85].append((signatures[0] != signatures[1]).sum())
         distances[0.5].append((signatures[0] != signatures[2]).sum())
     for similarity, found in distances.items():
-        assert np.mean(found) == pytest.approx(index.length * (1 - similarity), rel=0.05)
-        assert np.var(found) == pytest.approx(index.length * similarity * (1 - similarity), rel=0.25)
+        mean = index.length * (1 - similarity)
+        assert np.mean(found) == pytest.approx(mean, rel=0.05)
+        assert np.var(found) == pytest.approx(mean * similarity, rel=0.25)
     assert index.miss_rate(0.85) <= 1e-5

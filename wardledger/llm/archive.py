@@ -27,7 +27,8 @@ WITH payloads AS (
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-    if(is_revisit, 'revisit', 'response') AS record_type, if(is_revisit, original, NULL) AS refers_to
+    if(is_revisit, 'revisit', 'response') AS record_type,
+    if(is_revisit, original, NULL) AS refers_to
 FROM judged
 """
 

@@ -64,7 +64,8 @@ def map_texts(
                     result = result.append_column(field, pa.array(values, field.type))
                 yield result
 
-    return rows.mapInArrow(compute_all, StructType([*rows.drop("text").schema, *added]))
+    texts = rows.withColumn("text", F.col("text").cast("string"))
+    return texts.mapInArrow(compute_all, StructType([*rows.drop("text").schema, *added]))
 
 
 def packed(docs: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ WITH split AS MATERIALIZED (
             lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384)
         )) % 10 = 0 AND doc_id IS NOT NULL, false) AS held_out,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(
+                coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') || [''] AS words
     FROM documents
 ), tokens AS (
@@ -75,7 +76,7 @@ class Head:
         return tokens, pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy(), counts
 
     def places(self) -> np.ndarray:
-        """The place of each number. The commonest words have their own, and the tail has the last."""
+        """The place of each number. The commonest words have their own, and the tail the last."""
         numbers, half = np.arange(len(self.words), dtype=np.int32), PLACES // 2
         places = np.where(numbers < half, numbers, half + numbers % (half - 1))
         return np.append(places, PLACES - 1).astype(np.int16)
@@ -161,7 +162,8 @@ def fit_language_model(
     """Fit a model to all texts of ``docs``, each of which is learned from once.
 
     Words lie between ASCII white space, with A-Z in lower case, and every text has an end token.
-    The head holds the words with at least one ``head_words``-th of all tokens, so at most that many.
+    A word is in the head if it has one ``head_words``-th of all tokens, which bounds their number.
+
     A null text is empty, repeated rows each count, and no rows give a model that knows no word.
     """
     counts = spool(_count_tokens(docs), "vocabulary")
@@ -183,8 +185,8 @@ def fit_language_model(
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The log10 probability of every row of ``docs`` (``doc_id``, ``text``).
 
-    Returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` (under the
-    unigram counts alone), ``score`` and ``perplexity``.
+    Returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` (under
+    the unigram counts alone), ``score`` and ``perplexity``.
 
     A null or empty text is just its end token, and texts of any length count whole. Each row is
     scored alone, even if its id is null or repeated. Other columns are ignored, and no rows give no
@@ -200,7 +202,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         base = np.log10(head.chance(np.append(head.counts, 0)))[numbers]
         gains = context.log10_gains(earlier_words(numbers, counts), head.places()[numbers])
         starts = bounds_of(counts)[:-1]
-        base, gains, tails = (np.add.reduceat(x, starts) for x in (base, gains, in_tail.astype(int)))
+        base, gains, tails = (np.add.reduceat(values, starts) for values in (base, gains, in_tail))
         tail = lists(tokens.filter(in_tail).combine_chunks(), tails)
         return counts, counts - tails, base, gains, tail
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.session import small_table
 
-# Many files reserve all rights and then grant a licence, so this counts only where nothing else does.
+# Many files reserve all rights and then grant a licence, so this counts only if nothing else does.
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The names under which each licence is granted.

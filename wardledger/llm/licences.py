@@ -20,7 +20,9 @@ UNRECOGNISED = "NOASSERTION"
 
 # A passage is a notice only if it speaks of rights in one of these words.
 _CUE = r"r'licen[cs]|rights\s+reserved|public\s+domain|permission|redistribut'"
-_LICENCE_FILE = r"r'(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)?)?(\.(txt|md|rst|lesser))?$'"
+_LICENCE_FILE = (
+    r"r'(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)?)?(\.(txt|md|rst|lesser))?$'"
+)
 _BREAKS = {
     "line": r"\n|[.!?]\s",
     "sentence": r"(?<!\bv)[.!?]\s",

@@ -50,7 +50,7 @@ class OrdinalModel:
     thresholds: np.ndarray
 
     def exceedance(self, features: SparseRows) -> np.ndarray:
-        """For each row and threshold, the chance of a grade above it. A row sums to its mean grade."""
+        """For each row and threshold, the chance of a higher grade. They sum to the mean grade."""
         return _sigmoid(features.times(self.weights)[:, None] - self.thresholds)
 
 
@@ -68,7 +68,8 @@ def penalised_loss(
     model = _model(parameters, columns)
     edges = np.concatenate(([-np.inf], model.thresholds, [np.inf]))
     scores = features.times(model.weights)
-    above, below, widths = scores - edges[grades], edges[grades + 1] - scores, np.diff(edges)[grades]
+    above, below = scores - edges[grades], edges[grades + 1] - scores
+    widths = np.diff(edges)[grades]
     # The chance of a grade is sigmoid(above) * sigmoid(below) * (1 - exp(-width)).
     loss = np.sum(np.logaddexp(0, -above) + np.logaddexp(0, -below) - np.log(-np.expm1(-widths)))
     too_low, too_high, too_narrow = _sigmoid(-above), _sigmoid(-below), 1 / np.expm1(widths)
@@ -80,7 +81,7 @@ def penalised_loss(
 
 
 def _descent(gradient: np.ndarray, history: deque) -> np.ndarray:
-    """The L-BFGS direction, from the remembered steps and the changes of gradient that they made."""
+    """The L-BFGS direction, from the remembered steps and how each changed the gradient."""
     if not history:
         return -gradient / max(np.linalg.norm(gradient), 1)
     direction, shares = -gradient, []
@@ -119,8 +120,9 @@ def fit_ordinal(
     columns, thresholds = features.shape[1], grades.max(initial=1)
     penalties = np.repeat([penalty, _THRESHOLD_PENALTY], [columns, thresholds])
     # The search runs in units in which the loss curves about equally along every parameter.
-    squares = np.bincount(features.columns, features.values**2, columns)
-    units = (penalties + _TYPICAL_CURVATURE * np.append(squares, [len(grades)] * thresholds)) ** -0.5
+    squares = np.full(len(penalties), float(len(grades)))
+    squares[:columns] = np.bincount(features.columns, features.values**2, columns)
+    units = (penalties + _TYPICAL_CURVATURE * squares) ** -0.5
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         loss, gradient = penalised_loss(point * units, features, grades, penalties)

@@ -56,7 +56,7 @@ class ShingleSets:
         self._is_marked = np.zeros(base, bool)
 
     def are_similar(self, one: int, others: np.ndarray, percent: int) -> np.ndarray:
-        """Whether each of ``others`` shares ``percent`` of its union with ``one``. None is empty."""
+        """Whether each non-empty set of ``others`` shares ``percent`` of its union with ``one``."""
         own, sizes = self._members[self._bounds[one] : self._bounds[one + 1]], self._sizes[others]
         self._is_marked[own] = True
         is_shared = self._is_marked[self._members[ranges(self._bounds[others], sizes)]]

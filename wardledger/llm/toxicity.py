@@ -21,7 +21,7 @@ from wardledger.operators.skew import lookup_join
 from wardledger.session import spool
 
 _STEM_BYTES = (4, 5)
-# The log-likelihood ratio from which a term counts as a marker. Chance gives it to about 1 in 30,000.
+# The log-likelihood ratio from which a term is a marker. Chance gives it to about 1 in 30,000.
 _LEAST_EVIDENCE = 8
 _FOUND = "n_words long, markers array<int>, counts array<int>"
 
@@ -187,7 +187,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
         chances = [model.exceedance(texts[part])[:, 0] for part in text_slices(texts)]
         return pa.array(np.concatenate(chances))
 
-    return docs.where(toxic_probability("text") <= threshold)
+    return docs.where(toxic_probability(F.col("text").cast("string")) <= threshold)
 
 
 def labelled_model(spark: SparkSession, source: str) -> ToxicityModel:

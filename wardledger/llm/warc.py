@@ -41,7 +41,8 @@ def _captures(pages: DataFrame) -> DataFrame:
     )
     # A name-based UUID, so that a task that runs again makes the same records.
     name = F.md5(F.concat_ws(" ", "page_id", "uri", "digest"))
-    uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    uuid = F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
     return captures.withColumn("record_id", uuid)
 
 
@@ -66,8 +67,8 @@ def page_records(
         .where("pages > 1")
     )
     is_revisit = F.expr("original IS NOT NULL AND NOT page_id <=> original.page_id")
-    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
-    http_header = _header("HTTP/1.1 200 OK", http_fields).cast("binary")
+    content = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    http_header = _header("HTTP/1.1 200 OK", content).cast("binary")
     block = F.when(is_revisit, http_header).otherwise(F.concat(http_header, "payload"))
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
@@ -100,7 +101,7 @@ def split_records(records: DataFrame) -> DataFrame:
         .selectExpr("record", computed_once(bytes="decode(record, 'ISO-8859-1')"))
         .withColumn("warc_end", F.expr(r"coalesce(nullif(instr(bytes, '\r\n\r\n'), 0) + 3, 0)"))
         .withColumn("head_end", F.expr(f"coalesce(if({is_http}, {http_end}, null), warc_end)"))
-        .selectExpr("substr(record, 1, head_end) AS head", "substr(record, head_end + 1) AS payload")
+        .selectExpr("left(record, head_end) AS head", "substr(record, head_end + 1) AS payload")
     )
 
 
