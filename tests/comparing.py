@@ -11,9 +11,8 @@ from wardledger import cross_checks
 from wardledger.catalog import JOBS
 
 # The columns and types that readers of the jobs' results rely on.
-RESULT_COLUMNS = dict(
-    line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
-)
+_DECLARED = Path(__file__).with_name("result_columns.txt").read_text()
+RESULT_COLUMNS = dict(line.split(": ") for line in _DECLARED.splitlines())
 
 
 class Database:

@@ -221,8 +221,8 @@ def test_a_costly_code_among_cheap_ones_scores_highest(spark, tmp_path):
 def test_a_later_diagnosis_can_justify_a_costly_code(spark, tmp_path):
     episodes = [episode(hesid) for hesid in range(30)]
     episodes += [episode(hesid, hrgcode="DEAR", diag_01="Z99") for hesid in range(30, 60)]
-    episodes += [episode(97, hrgcode="FREE"), episode(98, hrgcode="DEAR")]
-    episodes += [episode(99, hrgcode="DEAR"), episode(99, epiorder=2, hrgcode="DEAR", diag_01="z99")]
+    episodes += [episode(97, hrgcode="FREE"), *(episode(n, hrgcode="DEAR") for n in (98, 99))]
+    episodes += [episode(99, epiorder=2, hrgcode="DEAR", diag_01="z99")]
     sheet = [sheet_row(), sheet_row("DEAR", combined="5000"), sheet_row("FREE", combined="0")]
     source = stage(tmp_path, staged_episodes=episodes, price_sheet_1718=sheet)
     scores = values(JOBS["unusual_coding_scores"](spark, source), "hesid", "diagnosis", "score")

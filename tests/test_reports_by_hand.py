@@ -37,7 +37,8 @@ def test_a_readmission_is_the_first_emergency_within_thirty_days(report):
     stays += [stay(1, 2, 32, 33, **EMERGENCY), stay(2, 2, 33, 34, **EMERGENCY)]
     stays += [stay(3, 2, 3, 3), stay(3, 3, 5, 50, **EMERGENCY), stay(3, 4, 9, 50, **EMERGENCY)]
     stays += [stay(4, 2, 1, 40, **EMERGENCY), stay(4, 3, 2, 2, **EMERGENCY)]
-    rows = report("emergency_readmissions", stays, "hesid", "spell", "readmission_spell", "gap_days")
+    columns = ("hesid", "spell", "readmission_spell", "gap_days")
+    rows = report("emergency_readmissions", stays, *columns)
     assert len(rows) == len(stays)
     readmitted = [(1, 1, 2, 30), (3, 1, 3, 3), (3, 2, 3, 2), (4, 1, 3, 0)]
     assert [row for row in rows if row[2]] == readmitted
@@ -101,11 +102,11 @@ def test_strangers_under_a_catch_all_id_are_no_repeats(report):
 
 
 def test_episode_shares_add_up_exactly(report):
-    thirds = [stay(1, 1, n, n + 1, epiorder=n + 1) for n in range(3)]
+    thirds = [stay(1, 1, n, n + 1, epiorder=n + 1) for n in range(3)] * 2
     halves = [stay(2, 1, 0, 1, hrgcode="REFUND"), stay(2, 1, 1, 1, hrgcode="REFUND", epiorder=2)]
     sheet = [sheet_row(), sheet_row("REFUND", combined="-0.0001")]
     columns = ("hesid", "epiorder", "episode_payment")
-    rows = report("attribute_episode_payments", thirds * 2 + halves, *columns, price_sheet_1718=sheet)
+    rows = report("attribute_episode_payments", thirds + halves, *columns, price_sheet_1718=sheet)
     shares = ["166.6667", "166.6666", "166.6667", "-0.0001", "0"]
     assert [row[2] for row in rows] == [Decimal(share) for share in shares]
 

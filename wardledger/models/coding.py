@@ -103,8 +103,8 @@ def unusual_coding_scores(spark: SparkSession, source: str) -> DataFrame:
         apply_tariffs(spells_of(described_stays(spark, source)), tariffs, CORRECTED)
         .groupBy(*SPELL_KEY, "diagnoses", *_FEATURES[1:])
         .agg(F.max("base_price").alias("base_price"))
-        .selectExpr("*", "ln(base_price) AS cost", "posexplode_outer(diagnoses) AS (nth, diagnosis)")
-        .drop("diagnoses")
+        .withColumn("cost", F.log("base_price"))
+        .selectExpr("* EXCEPT (diagnoses)", "posexplode_outer(diagnoses) AS (nth, diagnosis)")
     )
     # A spell counts once in a group, however many diagnoses it has.
     members = _PAYMENT_PEERS.spread(readings.where("coalesce(nth, 0) = 0")).union(

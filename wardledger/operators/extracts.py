@@ -123,4 +123,4 @@ def confirm_copies(files: DataFrame, lines: DataFrame) -> None:
     data_lines = lookup_join(lines.where(_IS_DATA), members.distinct(), ["file_id"])
     variants = _with_places(data_lines).select("original", "place", "line_text").distinct()
     if clash := variants.groupBy("original", "place").count().where("count > 1").first():
-        raise TableStateError(f"a file has the fingerprint of file {clash.original} but other lines")
+        raise TableStateError(f"a supposed copy of file {clash.original} has other lines")
