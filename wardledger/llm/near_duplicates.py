@@ -149,18 +149,32 @@ def _final_blocks(candidates: DataFrame, components: DataFrame, block_texts: int
 
 
 def _all_tiles(members: DataFrame, entries: DataFrame) -> DataFrame:
-    """The members of every two blocks that meet in a bucket.
+    """For every two blocks that meet in some buckets, the members that may be in those buckets.
 
     The blocks of a bucket's largest crowd are connected already, so their pairs are never formed.
+    Each member has one of 64 bits, and a block brings only those whose bit took part in a meeting.
+    So a small block doesn't pull in all of a large one.
     """
-    present = entries.join(members, "text_id").select("bucket", "block", "crowd").distinct()
-    present = materialize(present)
+    members = members.withColumn("bit", F.expr("shiftleft(1L, int(xxhash64(text_id) & 63))"))
+    present = entries.join(members, "text_id").groupBy("bucket", "block", "crowd")
+    present = materialize(present.agg(F.bit_or("bit").alias("bits")))
     largest = present.dropna().groupBy("bucket").agg(F.max("crowd").alias("crowd"))
     others = lookup_join(present, largest, ["bucket", "crowd"], "anti")
-    meetings = spread_join(present, others.selectExpr("bucket", "block AS other"), ["bucket"])
-    tiles = meetings.selectExpr("least(block, other)", "greatest(block, other)").toDF(*_TILE)
-    sides = tiles.distinct().withColumn("block", F.explode(F.array_distinct(F.array(*_TILE))))
-    return sides.join(members, "block").select(*_TILE, *_MEMBER)
+    others = others.selectExpr("bucket", "block AS other", "bits AS other_bits")
+    sides = (
+        spread_join(present, others, ["bucket"])
+        .selectExpr(
+            "least(block, other) AS first_block",
+            "greatest(block, other) AS second_block",
+            "if(block <= other, bits, other_bits) AS first_bits",
+            "if(block <= other, other_bits, bits) AS second_bits",
+        )
+        .groupBy(*_TILE)
+        .agg(*(F.bit_or(bits).alias(bits) for bits in ("first_bits", "second_bits")))
+        .withColumn("block", F.explode(F.array_distinct(F.array(*_TILE))))
+    )
+    takes_part = "bit & if(block = first_block, first_bits, second_bits) != 0"
+    return sides.join(members, "block").where(takes_part).select(*_TILE, *_MEMBER)
 
 
 def find_near_copies(
