@@ -25,6 +25,7 @@ DOC_KEY = "struct(bigint(doc_id) AS doc_id, text_hash) AS doc_key"
 
 # The arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 19
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class DigestCollisionError(WardledgerError):
@@ -36,6 +37,15 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 8 MiB at a time, unless the session has chosen a size.
+
+    The JVM and every idle worker each keep the memory of the largest batch that they have seen.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive slices of about ``size`` bytes of text. A text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -53,6 +63,7 @@ def map_texts(
 
     A task's memory thus follows the slice or the longest text, not the size of its partition.
     """
+    prefer_small_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.llm.corpus import map_texts, read_table, text_slices
+from wardledger.llm.corpus import map_texts, prefer_small_batches, read_table, text_slices
 from wardledger.llm.maxent import PLACES, WIDTH, MaxEnt, earlier_words
 from wardledger.llm.words import Words, bounds_of, lists
 from wardledger.operators.skew import spread_join
@@ -166,6 +166,7 @@ def fit_language_model(
 
     A null text is empty, repeated rows each count, and no rows give a model that knows no word.
     """
+    prefer_small_batches(docs.sparkSession)
     counts = spool(_count_tokens(docs), "vocabulary")
     tokens, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     is_frequent = F.col("count") >= tokens / head_words

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.llm.corpus import map_texts, read_table, text_slices
+from wardledger.llm.corpus import map_texts, prefer_small_batches, read_table, text_slices
 from wardledger.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from wardledger.llm.words import SPLIT_AT_PUNCTUATION, Words, combine, lists, numbered
 from wardledger.operators.skew import lookup_join
@@ -187,6 +187,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
         chances = [model.exceedance(texts[part])[:, 0] for part in text_slices(texts)]
         return pa.array(np.concatenate(chances))
 
+    prefer_small_batches(docs.sparkSession)
     return docs.where(toxic_probability(F.col("text").cast("string")) <= threshold)
 
 
