@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardledger.errors import WardledgerError
+from wardledger.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -74,10 +75,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame, purpose: str) -> DataFrame:
-    """As ``materialize``, but in compressed columns: for rows that are wide or very many."""
-    folder = fresh_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """As ``materialize``, but in compressed columns: for rows that are wide or very many.
+
+    The files last as long as the program.
+    """
+    spark = rows.sparkSession
+    folder = Folder.until_exit(spark, f"{shared_folder(spark)}/wardledger-{purpose}")
+    rows.write.parquet(f"{folder.path}/rows", compression="zstd")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -53,6 +53,14 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._at(""), target):
             raise OSError(f"{self.path} can't be moved to {path}")
 
+    @classmethod
+    def until_exit(cls, spark: SparkSession, prefix: str) -> Folder:
+        """A folder of a new name that belongs to this run alone, and goes when the program ends."""
+        folder = cls(spark, f"{prefix}-{uuid.uuid4().hex}")
+        folder._files.mkdirs(folder._at(""))
+        folder._files.deleteOnExit(folder._at(""))
+        return folder
+
     @classmethod
     @contextmanager
     def temporary(cls, spark: SparkSession, prefix: str) -> Iterator[Folder]:
