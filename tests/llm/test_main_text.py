@@ -33,6 +33,26 @@ CASES = {
         f'<section class="comments"><article>{OTHER}</article></section></article></main>',
         ["Title", "Short.", "Source", "One", "Two"],
     ),
+    "page inside a form": (
+        f"<form id=page><nav>{LINKS}</nav><div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div>"
+        f"<div class=comments>{OTHER}</div><button>Send</button></form>",
+        ["Title", FIRST, SECOND],
+    ),
+    "layout named after its sidebar": (
+        f'<div class="layout sidebar-right"><article><h1>Title</h1><p>{FIRST}<p>{SECOND}</article>'
+        f'<div class="sidebar">{OTHER}</div></div>',
+        ["Title", FIRST, SECOND],
+    ),
+    "long advert with a headline": (
+        f"<div class=promo><h1>Offer</h1><p>{OTHER}</div><article>Short.</article>",
+        ["Short."],
+    ),
+    "topics as labels": (f'<article class="tag-cookies category-social">{FIRST}', [FIRST]),
+    "header of an unmarked article": (
+        f"<header>Site</header><div><header class=entry-header><h1>Title</h1></header><p>{FIRST}",
+        ["Title", FIRST],
+    ),
+    "main part by role": (f"<div>{OTHER}</div><div role=main><p>Short.</div>", ["Short."]),
     "teaser": (f"<article>Read more</article><article>{FIRST}</article>", [FIRST]),
     "tie": ("<article>one</article><article>two</article>", ["one", "two"]),
     "markup": (

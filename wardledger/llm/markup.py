@@ -10,12 +10,12 @@ from typing import NamedTuple
 
 # Elements by their part in a page. Tags that aren't listed run within a line.
 _LAYOUT = {"body", "center", "div", "section"}
-_FURNITURE = {"aside", "button", "dialog", "footer", "form", "menu", "nav", "select"}
+_FURNITURE = {"aside", "button", "dialog", "footer", "menu", "nav", "select"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SIBLINGS = {"dd", "dt", "li", "td", "th", "tr"}
 _BLOCKS = (_LAYOUT | _FURNITURE | _SIBLINGS) - {"button", "select"} | set(
     "address article blockquote caption details dl fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
-    "header hr main ol p pre summary table ul".split()
+    "form header hr main ol p pre summary table ul".split()
 )
 # How surely an element holds the main text.
 _RANKS = {"main": 1, "article": 2}
@@ -31,33 +31,46 @@ _TOKEN = re.compile(
 _LABELS = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 # The words by which sites label what surrounds an article.
 _FURNITURE_LABEL = re.compile(
-    r"""(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ad|advert\w*|banner|breadcrumb|comment|complementary
+    r"""(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)
+    (?:ad|advert\w*|banner|breadcrumb|comment|complementary
     |consent|contentinfo|cookie|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup
     |promo|related|share|sidebar|social|sponsor\w*|subscribe)s?(?![a-z])""",
     re.IGNORECASE | re.VERBOSE,
 )
+_ARTICLE_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
+_MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|display:\s*none""", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class _Scope(NamedTuple):
-    """An open element, with what it and those around it imply for the text inside."""
+    """An open element, with what it and those around it imply for the text inside.
+
+    ``suspect`` numbers the innermost element that is a form or is labelled as furniture.
+    """
 
     name: str = ""
     is_furniture: bool = False
+    suspect: int = 0
     is_link: bool = False
     rank: int = 0
 
-    def entered(self, name: str, attributes: str) -> _Scope:
+    def entered(self, name: str, attributes: str, number: int) -> _Scope:
         if name in ("html", "body", "main"):
             return _Scope(name, rank=max(self.rank, _RANKS.get(name, 0)))
+        if _MAIN_ROLE.search(attributes):
+            return _Scope(name, rank=max(self.rank, _RANKS["main"]))
         labels = " ".join(_LABELS.findall(attributes))
-        is_page_header = not self.rank and "header" in name + labels.lower()
+        is_header = "header" in name + labels.lower()
+        is_page_header = is_header and not self.rank and not _ARTICLE_HEADER.search(labels)
         is_furniture = self.is_furniture or name in _FURNITURE or is_page_header
-        if attributes and not is_furniture:
-            is_furniture = bool(_FURNITURE_LABEL.search(labels) or _HIDDEN.search(attributes))
-        rank = max(self.rank, _RANKS.get(name, 0))
-        return _Scope(name, is_furniture, self.is_link or name == "a", rank)
+        return _Scope(
+            name,
+            is_furniture or bool(_HIDDEN.search(attributes)),
+            number if name == "form" or _FURNITURE_LABEL.search(labels) else self.suspect,
+            self.is_link or name == "a",
+            max(self.rank, _RANKS.get(name, 0)),
+        )
 
 
 def _walk(html: str) -> Iterator[tuple[str, str, _Scope]]:
@@ -81,10 +94,29 @@ def _walk(html: str) -> Iterator[tuple[str, str, _Scope]]:
                 close(name)
             yield name, "", scopes[-1]
             if not token["closes"] and name not in _VOID:
-                scopes.append(scopes[-1].entered(name, token["attributes"]))
+                scopes.append(scopes[-1].entered(name, token["attributes"], token.end()))
                 open_count[name] += 1
 
 
+def _frame(tokens: list[tuple[str, str, _Scope]]) -> int:
+    """The suspect that is no furniture after all, or 0. Some sites wrap whole pages in one.
+
+    It has a headline and most of the page's text, and no article stands outside the suspects.
+    """
+    headed = {scope.suspect for tag, _, scope in tokens if tag == "h1" and not scope.is_furniture}
+    if not any(headed):
+        return 0
+    lengths, total = Counter(), 0
+    for _, text, scope in tokens:
+        length = 0 if scope.is_link else len(text.strip())
+        total += length
+        if not scope.is_furniture:
+            if length and not scope.suspect and scope.rank == _RANKS["article"]:
+                return 0
+            lengths[scope.suspect] += length
+    return next((suspect for suspect in headed if 2 * lengths[suspect] > total), 0)
+
+
 def page_lines(html: str | None, gap: int) -> list[tuple[str, int]]:
     """A line for each block of text, with its length for the line-block distribution.
 
@@ -92,9 +124,11 @@ def page_lines(html: str | None, gap: int) -> list[tuple[str, int]]:
     and the edge of an article ``gap`` of them. If the page marks its main part, only lines in that
     have a length. Otherwise all have, less their links.
     """
+    tokens = [*_walk(html or ""), ("p", "", _Scope())]
+    frame = _frame(tokens)
     lines, pieces, link_length, rank = [], [], 0, 0
-    for tag, text, scope in [*_walk(html or ""), ("p", "", _Scope())]:
-        if scope.is_furniture:
+    for tag, text, scope in tokens:
+        if scope.is_furniture or scope.suspect not in (0, frame):
             continue
         if text or tag == "br":
             pieces.append(unescape(_OVERLONG_REFERENCE.sub("�", text or " ")))
