@@ -7,6 +7,7 @@ when their separators differ, without any lookup table or shuffle. The secret un
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -24,6 +25,9 @@ TRIAL_SECRET = "wardledger trial secret"
 # Dates are permuted among the 271 * 270 days from the first, which reach into the year 2100.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = (271, 270)
+ENGLISH_MONTHS = tuple(
+    "January February March April May June July August September October November December".split()
+)
 
 _START = r"(?<![\p{L}\p{N}])"
 _NUMBER_START = r"(?<!\d\.)"
@@ -131,22 +135,19 @@ class Kind:
     is_valid: Callable[[Column], Column] = lambda _: F.lit(True)
 
 
-def dates(order: str, separator: str) -> Kind:
-    """Real dates from 1900 to 2099, written in an ``order`` such as ``dmy`` with leading zeros."""
-    pattern = f"[{separator}]".join(r"(\d{4})" if part == "y" else r"(\d\d)" for part in order)
-    to_iso = "-".join(f"${order.index(part) + 1}" for part in "ymd")
-    from_iso = separator.join(f"${'ymd'.index(part) + 1}" for part in order)
+def _date_kind(
+    pattern: str, to_iso: Callable[[Column], Column], written: Callable[[Column], Column]
+) -> Kind:
+    """Dates in one notation. All notations share one permutation of the days."""
     high, low = _DAY_RADICES
 
     def day_number(value: Column) -> Column:
-        day = F.regexp_replace(value, pattern, to_iso).try_cast("date")
-        return F.datediff(day, F.lit(_FIRST_DAY))
+        return F.datediff(to_iso(value).try_cast("date"), F.lit(_FIRST_DAY))
 
     def pseudonym(value: Column, cipher: Feistel) -> Column:
         halves = let(day_number(value), lambda number: F.array(F.floor(number / low), number % low))
         number = let(cipher.permute(halves, F.lit([high, low])), lambda new: new[0] * low + new[1])
-        day = F.date_add(F.lit(_FIRST_DAY), number).cast("string")
-        return F.regexp_replace(day, r"(\d+)-(\d+)-(\d+)", from_iso)
+        return let(F.date_add(F.lit(_FIRST_DAY), number), written)
 
     def is_valid(value: Column) -> Column:
         return day_number(value).between(0, high * low - 1)
@@ -154,6 +155,38 @@ def dates(order: str, separator: str) -> Kind:
     return Kind("date", rf"{_NUMBER_START}{pattern}(?!\d)", pseudonym, is_valid)
 
 
+def dates(order: str, separator: str) -> Kind:
+    """Real dates from 1900 to 2099, written in an ``order`` such as ``dmy`` with leading zeros."""
+    pattern = f"[{separator}]".join(r"(\d{4})" if part == "y" else r"(\d\d)" for part in order)
+    to_iso = "-".join(f"${order.index(part) + 1}" for part in "ymd")
+    from_iso = separator.join(f"${'ymd'.index(part) + 1}" for part in order)
+    return _date_kind(
+        pattern,
+        lambda value: F.regexp_replace(value, pattern, to_iso),
+        lambda day: F.regexp_replace(day.cast("string"), r"(\d+)-(\d+)-(\d+)", from_iso),
+    )
+
+
+def spelled_dates(layout: str, months: Sequence[str] = ENGLISH_MONTHS) -> Kind:
+    """Real dates that name their month, in a ``layout`` such as ``{m} {d}, {y}``.
+
+    A leading zero of the day is read but never written, so it doesn't come back either.
+    """
+    order = re.findall("{([dmy])}", layout)
+    names = "|".join(rf"\Q{month}\E" for month in months)
+    pattern = rf"\Q{layout}\E".format(d=r"\E(\d\d?)\Q", m=rf"\E({names})\Q", y=r"\E(\d{4})\Q")
+
+    def to_iso(value: Column) -> Column:
+        year, month, day = (F.regexp_extract(value, pattern, order.index(x) + 1) for x in "ymd")
+        return F.concat_ws("-", year, F.array_position(F.lit(list(months)), month), day)
+
+    def written(day: Column) -> Column:
+        parts = {"d": F.day(day), "m": F.lit(list(months))[F.month(day) - 1], "y": F.year(day)}
+        return F.format_string(layout.format(d="%d", m="%s", y="%d"), *map(parts.get, order))
+
+    return _date_kind(pattern, to_iso, written)
+
+
 def _number(*forms: str) -> str:
     return f"{_NUMBER_START}(?:{'|'.join(forms)}){_NUMBER_END}"
 
@@ -190,8 +223,11 @@ KINDS = (
         _permute_between(r"\+\d{1,3}(?!\d)|\+\d|"),
     ),
     dates("ymd", "-"),
+    dates("ymd", "/"),
     dates("dmy", "."),
     dates("dmy", "/"),
+    spelled_dates("{d} {m} {y}"),
+    spelled_dates("{m} {d}, {y}"),
 )
 
 
