@@ -93,5 +93,20 @@ def test_steps_that_meet_in_one_row_all_count():
     weights, steps = (rng.normal(size=(rows, WIDTH)).astype(np.float32) for rows in (50, 200))
     rows, expected = rng.integers(40, size=200), weights.copy()
     np.add.at(expected, rows, steps)
-    MaxEnt(weights, np.zeros(50), np.ones(PLACES))._add(rows, weights[rows], steps)
+    MaxEnt(weights, np.zeros(50), np.ones(PLACES))._add(rows, steps)
     assert weights == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_step_follows_the_gradient_of_the_log_probability():
+    weights = np.random.default_rng(4).normal(0, 0.3, (4096, WIDTH)).astype(np.float32)
+    start = MaxEnt(weights, np.zeros(len(weights), np.int64), np.full(PLACES, 1 / PLACES))
+    example = np.array([[3], [8], [5]], np.uint32), np.array([70])
+    stepped = start.copy()
+    stepped.learn(*example)
+    cells = np.argwhere(stepped.weights != weights)
+    assert len(cells) == 8 * WIDTH and not start.visits.any()
+    for cell in map(tuple, cells):
+        nudged = start.copy()
+        nudged.weights[cell] += 0.01
+        slope = np.log(10) * (nudged.log10_gains(*example) - start.log10_gains(*example))[0] / 0.01
+        assert stepped.weights[cell] - weights[cell] == pytest.approx(slope / 101**0.5, abs=2e-4)

@@ -130,7 +130,7 @@ def _train_round(texts: DataFrame, head: Head, model: MaxEnt) -> MaxEnt:
 
     def learn(batches):
         known, before = Head(**shared.value[0]), MaxEnt(**shared.value[1])
-        own = MaxEnt(before.weights.copy(), before.visits.copy(), before.shares)
+        own = before.copy()
         for batch in batches:
             for part in text_slices(batch["text"], _SLICE_BYTES):
                 _, numbers, counts = known.encode(batch["text"][part])
@@ -196,7 +196,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((vars(model.head), vars(model.context)))
 
     def compute(texts):
-        head, context = Head(**shared.value[0]), MaxEnt(**shared.value[1])
+        head, context = Head(**shared.value[0]), MaxEnt(**shared.value[1]).copy()
         tokens, numbers, counts = head.encode(texts)
         in_tail = numbers == len(head.words)
         # Words of the tail count as unknown here. The join below adds what their counts give.

@@ -56,43 +56,67 @@ class MaxEnt:
     visits: np.ndarray
     shares: np.ndarray
 
+    def copy(self) -> MaxEnt:
+        """A copy whose rows begin at cache lines, so that each takes two of them and not three."""
+        space = np.empty(self.weights.size + WIDTH, np.float32)
+        first = -space.ctypes.data % _WHOLE_ROW.itemsize // space.itemsize
+        weights = space[first : first + self.weights.size].reshape(self.weights.shape)
+        weights[:] = self.weights
+        return MaxEnt(weights, self.visits.copy(), self.shares)
+
     def log10_gains(self, earlier: np.ndarray, places: np.ndarray) -> np.ndarray:
         """For each word, how much likelier its context makes its place than its share says."""
-        chances = np.ones(len(places))
+        gains = 1 / self.shares[places]
         for batch, rows, priors, chosen in self._choices(earlier, places):
-            odds = _odds(self.weights.take(rows, axis=0), priors)
-            chances[batch] *= odds.take(chosen) / np.einsum("ij->i", odds)
-        return np.log10(chances / self.shares[places])
+            odds = self._odds(rows, priors)
+            gains[batch] *= odds.take(chosen) / np.einsum("ij->i", odds)
+        return np.log10(gains, out=gains)
 
     def learn(self, earlier: np.ndarray, places: np.ndarray) -> None:
         """Take a gradient step for each batch of words. Only the rows of its features change."""
         for _, rows, priors, chosen in self._choices(earlier, places):
-            weights = self.weights.take(rows, axis=0)
-            errors = _odds(weights, priors)
-            errors /= np.einsum("ij->i", errors)[:, None]
-            errors.ravel()[chosen] -= 1
-            before = self.visits.take(rows)
-            np.add.at(self.visits, rows.ravel(), 1)
-            after = self.visits.take(rows)
-            uses, after = (after - before).astype(np.float32), after.astype(np.float32)
-            # The errors of a row that fills a batch all point one way, so their sum is limited.
-            rates = np.minimum(_LEARNING_RATE / np.sqrt(after + _FIRST_VISITS), 1 / uses)
-            steps = np.einsum("fi,ij->fij", -rates, errors)
-            self._add(rows.ravel(), weights.reshape(-1, WIDTH), steps.reshape(-1, WIDTH))
-
-    def _add(self, rows: np.ndarray, weights: np.ndarray, steps: np.ndarray) -> None:
-        """Add ``steps`` to ``rows``, whose present ``weights`` are already at hand.
+            rates = self._visit(rows)
+            # The errors stay multiplied by the total odds; it is cheaper to divide the rates.
+            errors = self._odds(rows, priors)
+            totals = np.einsum("ij->i", errors)
+            errors.ravel()[chosen] -= totals
+            for feature_rows, feature_rates in zip(rows, -rates / totals):
+                self._add(feature_rows, np.einsum("i,ij->ij", feature_rates, errors))
+
+    def _visit(self, rows: np.ndarray) -> np.ndarray:
+        """Count a visit for each of ``rows``, and return the learning rate of each."""
+        before = self.visits.take(rows)
+        np.add.at(self.visits, rows.ravel(), 1)
+        after = self.visits.take(rows)
+        uses, after = (after - before).astype(np.float32), after.astype(np.float32)
+        # The errors of a row that fills a batch all point one way, so their sum is limited.
+        return np.minimum(_LEARNING_RATE / np.sqrt(after + _FIRST_VISITS), 1 / uses)
+
+    def _odds(self, rows: np.ndarray, priors: np.ndarray) -> np.ndarray:
+        """The chances of all choices up to a factor, from the ``rows`` of each feature.
+
+        Taking one feature at a time leaves the rows in the processor's cache for their update.
+        """
+        odds = self.weights.take(rows[0], axis=0)
+        for feature_rows in rows[1:]:
+            odds += self.weights.take(feature_rows, axis=0)
+        np.exp(odds.clip(-20, 20, out=odds), out=odds)
+        odds *= priors
+        return odds
+
+    def _add(self, rows: np.ndarray, steps: np.ndarray) -> None:
+        """Add ``steps``, which are used up, to ``rows``.
 
         One step of each row is written back whole. Only its others need the slow scattered sum,
         which moves two weights at a time as a complex number.
         """
         order, written = np.arange(len(rows), dtype=np.int16), np.empty(len(self.weights), np.int16)
         written[rows] = order
-        weights += steps
-        self.weights.view(_WHOLE_ROW).put(rows, weights.view(_WHOLE_ROW))
         others = np.flatnonzero(written.take(rows) != order)
-        cells = rows[others, None] * (WIDTH // 2) + np.arange(WIDTH // 2)
         pairs = steps.take(others, axis=0).view(np.complex64)
+        steps += self.weights.take(rows, axis=0)
+        self.weights.view(_WHOLE_ROW).put(rows, steps.view(_WHOLE_ROW))
+        cells = rows[others, None] * (WIDTH // 2) + np.arange(WIDTH // 2)
         np.add.at(self.weights.view(np.complex64).ravel(), cells.ravel(), pairs.ravel())
 
     def _choices(self, earlier: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
@@ -108,13 +132,3 @@ class MaxEnt:
             ):
                 rows = (hashes >> np.uint64(32)).view(np.int64) * len(self.weights) >> 32
                 yield batch, rows, priors, np.arange(len(chosen)) * WIDTH + chosen
-
-
-def _odds(weights: np.ndarray, priors: np.ndarray) -> np.ndarray:
-    """The chances of all choices up to a factor, from the rows of each feature."""
-    odds = weights[0] + weights[1]
-    for more in weights[2:]:
-        odds += more
-    np.exp(odds.clip(-20, 20, out=odds), out=odds)
-    odds *= priors
-    return odds
