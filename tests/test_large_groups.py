@@ -11,7 +11,7 @@ from tests.comparing import values
 from wardledger.operators.graphs import connected_components, discounted_values
 from wardledger.operators.keys import add_surrogate_key, cluster_by
 from wardledger.operators.ordered import Following, GroupSum, Previous, RunningSum, scan_groups
-from wardledger.operators.skew import HotKeys, lookup_join, with_group_values
+from wardledger.operators.skew import BROADCAST_BYTES, HotKeys, lookup_join, with_group_values
 from wardledger.session import small_table
 
 RNG = random.Random(5)
@@ -39,6 +39,18 @@ def test_lookup_join_is_an_ordinary_join(either_spark, how):
     assert values(joined) == values(plain.drop("other"))
 
 
+@pytest.mark.parametrize("wide", ["note", "binary(note)", "array(struct(note))", "map(1, note)"])
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, wide):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "1000")
+    for length, is_broadcast in ((100, True), (600, False)):
+        notes = small_table(session, [(0, "é" * length), (-1, None)], "key int, note string")
+        joined = lookup_join(skewed(session), notes.selectExpr("key", f"{wide} AS `a.b`"), ["key"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("Broadcast" in plan) == is_broadcast
+        assert joined.count() == 400
+
+
 def test_group_values(either_spark):
     sizes = Counter(key for key, _, _ in ROWS)
     result = with_group_values(skewed(either_spark), ["key"], {"size": F.count("*")})

@@ -1,7 +1,7 @@
 """Joins and group values that stay balanced when one key holds much of a table.
 
 Hospital data has such keys: a regular treatment code, or the patient id that stands for everyone
-who couldn't be traced. Two session settings say what counts as small and what as hot.
+who couldn't be traced. Session settings say what counts as small and what as hot.
 """
 
 from __future__ import annotations
@@ -11,22 +11,36 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from wardledger.session import materialize
 
 BROADCAST_ROWS = "spark.wardledger.broadcastRows"
+BROADCAST_BYTES = "spark.wardledger.broadcastBytes"
 HOT_KEY_ROWS = "spark.wardledger.hotKeyRows"
-_DEFAULTS = {BROADCAST_ROWS: 500_000, HOT_KEY_ROWS: 200_000}
+_DEFAULTS = {BROADCAST_ROWS: 500_000, BROADCAST_BYTES: 1 << 26, HOT_KEY_ROWS: 200_000}
+_OF_ANY_LENGTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _IS_HOT = "_is_hot"
 
 
 def row_limit(rows: DataFrame, setting: str) -> int:
-    """The session's value for ``BROADCAST_ROWS`` or ``HOT_KEY_ROWS``."""
+    """The session's value for one of the settings above."""
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULTS[setting])))
 
 
+def _measure(lookup: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the bytes in those columns whose values can have any length."""
+    texts = (
+        F.col(f"`{field.name.replace('`', '``')}`").cast("string")
+        for field in lookup.schema
+        if isinstance(field.dataType, _OF_ANY_LENGTH)
+    )
+    count, size = lookup.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))).first()
+    return count, size or 0
+
+
 def _join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: str, strategy: str
 ) -> DataFrame:
@@ -122,12 +136,13 @@ def lookup_join(
     where: str = "true",
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """As ``spread_join``, for a narrow ``lookup``, which is broadcast instead if it is small.
+    """As ``spread_join``, but the ``lookup`` is broadcast instead if it is small.
 
-    The lookup is counted, unless the caller has a bound ``lookup_rows``.
+    Its rows and bytes are measured, unless the caller knows that it has at most ``lookup_rows``
+    rows, all of them narrow.
     """
-    size = lookup.count() if lookup_rows is None else lookup_rows
-    if size <= row_limit(rows, BROADCAST_ROWS):
+    count, size = _measure(lookup) if lookup_rows is None else (lookup_rows, 0)
+    if count <= row_limit(rows, BROADCAST_ROWS) and size <= row_limit(rows, BROADCAST_BYTES):
         return _join(rows, lookup, keys, how, where, "broadcast")
     return spread_join(rows, lookup, keys, how, where)
 
