@@ -33,6 +33,18 @@ _START = r"(?<![\p{L}\p{N}])"
 _NUMBER_START = r"(?<!\d\.)"
 _NUMBER_END = r"(?![\p{L}\p{N}]|\.\d)"
 _SYMBOL = "[0-9A-Za-z]"
+# A year never begins a card number, so rows of years stay as they are.
+_GROUPED_CARD = r"(?!19|20)\d{4}(?:[ -]\d{4}){3}"
+# Five to seven groups hold one card at most. Longer rows are read four groups at a time.
+_ROW_OF_GROUPS = rf"(?!(?:\d{{4}}[ -]){{7}}\d{{4}}){_GROUPED_CARD}(?:[ -]\d{{4}}){{1,3}}(?![/-]\d)"
+# The countries whose IBANs end in a full group of four, by length. Only that shows where they end.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 
 
 def _weave(text: Column, pattern: str, replacements: Column) -> Column:
@@ -77,8 +89,13 @@ def _luhn_remainder(number: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, x: total + x - 9 * (x > 9).cast("int")) % 10
 
 
+def _is_card(value: Column) -> Column:
+    return _luhn_remainder(value) == 0
+
+
 def _card(value: Column, cipher: Feistel) -> Column:
-    body = _permute_between(r"\d")(F.left(value, F.length(value) - 1), cipher)
+    """The first digit stays, and so does the second where changing it could make a year."""
+    body = _permute_between(r"[12]?\d")(F.left(value, F.length(value) - 1), cipher)
 
     def completed(body: Column) -> Column:
         check = F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), F.lit(10))
@@ -87,6 +104,23 @@ def _card(value: Column, cipher: Feistel) -> Column:
     return let(body, completed)
 
 
+def _first_card(groups: Column) -> Column:
+    """The first card number in a row of four-digit groups, or null if it has none.
+
+    The large networks' numbers begin with 2 to 6. Any other counts last, and only at the start.
+    """
+    windows = F.regexp_extract_all(groups, F.lit(f"(?=[2-6])(?=({_GROUPED_CARD}))"), 1)
+    opening = F.regexp_extract(groups, _GROUPED_CARD, 0)
+    return F.get(F.filter(F.concat(windows, F.array(opening)), _is_card), 0)
+
+
+def _card_in_row(groups: Column, cipher: Feistel) -> Column:
+    def replaced(card: Column) -> Column:
+        return F.overlay(groups, _card(card, cipher), F.position(card, groups))
+
+    return let(_first_card(groups), replaced)
+
+
 def _iban_remainder(iban: Column) -> Column:
     symbols = _matches(F.concat(F.substr(iban, F.lit(5)), F.substring(iban, 1, 4)), _SYMBOL)
     numbers = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10))
@@ -202,15 +236,22 @@ KINDS = (
     Kind("secret", rf"{_ACCESS_KEY_LABEL}[A-Z0-9]{{16}}\b", _permute_between(_ACCESS_KEY_LABEL)),
     Kind(
         "iban",
-        _number(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)"),
+        _number(
+            *(
+                rf"(?:{countries})\d\d(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+                for length, countries in _IBAN_COUNTRIES.items()
+            ),
+            r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{1,4})",
+        ),
         _iban,
         _is_iban,
     ),
+    Kind("card", _number(_ROW_OF_GROUPS), _card_in_row, lambda row: _first_card(row).isNotNull()),
     Kind(
         "card",
-        _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"),
+        _number(r"\d{13,19}", _GROUPED_CARD, r"\d{4}[ -]\d{6}[ -]\d{4,5}"),
         _card,
-        lambda value: _luhn_remainder(value) == 0,
+        _is_card,
     ),
     Kind("ssn", _number(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"), _social_security_number),
     Kind("ip_address", _number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip_address),
@@ -257,6 +298,9 @@ def pseudonymise(
     the secret appear in query plans, so guard the event logs as you would the secret. Where months
     come first, pass kinds with ``dates("mdy", "/")``.
 
+    A number from 2100 to 6999 right before a card number in groups of four passes for its start one
+    time in ten. The card is then still altered, but neither linked nor restored reliably.
+
     A null or empty text stays as it is, and texts of any length are searched whole. Where finds
     overlap, the earlier one wins, then the kind listed first. Each row is handled alone, even if
     its id is null or repeated. Other columns are ignored, and no rows give no rows.
