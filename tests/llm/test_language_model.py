@@ -66,6 +66,14 @@ def test_counts_are_the_same_whether_a_word_is_broadcast_or_joined(spark, corpus
     )
 
 
+def test_a_frequent_long_word_is_counted_without_being_broadcast(spark):
+    docs = documents(spark, [(n, "short " + "x" * 100_000) for n in range(5)])
+    fitted = fit_language_model(docs, weight_rows=128, rounds=1)
+    assert fitted.head.words.to_pylist() == [b"", b"short"]
+    expected = pytest.approx((3, 3 * np.log10(5.1 / 15.4)))
+    assert values(score_texts(docs, fitted), "n_known", "base_score") == [expected] * 5
+
+
 def test_skip_features_learn_a_dependence_across_a_word(spark, model):
     docs = documents(spark, [(0, "a1 unseen b1"), (1, "a1 unseen b2"), (2, sentences("new"))])
     fitting, unfitting, typical = sorted(score_texts(docs, model).collect())

@@ -31,6 +31,8 @@ SMOOTHING = 0.1
 _SLICE_BYTES = 1 << 22
 # A task learns from about this many words for each row of weights that it sends back.
 _TASK_WORDS_PER_ROW = 64
+# Longer words belong to the tail however frequent they are, which bounds the head in bytes.
+_HEAD_WORD_BYTES = 32
 
 UNIGRAM_SCORES_SQL = r"""
 WITH split AS MATERIALIZED (
@@ -162,15 +164,16 @@ def fit_language_model(
     """Fit a model to all texts of ``docs``, each of which is learned from once.
 
     Words lie between ASCII white space, with A-Z in lower case, and every text has an end token.
-    A word is in the head if it has one ``head_words``-th of all tokens, which bounds their number.
+    A word is in the head if it has at most 32 bytes and one ``head_words``-th of all tokens, which
+    bounds what goes to every task.
 
     A null text is empty, repeated rows each count, and no rows give a model that knows no word.
     """
     prefer_small_batches(docs.sparkSession)
     counts = spool(_count_tokens(docs), "vocabulary")
     tokens, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    is_frequent = F.col("count") >= tokens / head_words
-    frequent = counts.where(is_frequent).toArrow()
+    in_head = (F.col("count") >= tokens / head_words) & (F.length("token") <= _HEAD_WORD_BYTES)
+    frequent = counts.where(in_head).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     head = Head(frequent["token"].combine_chunks(), frequent["count"].to_numpy(), tokens, distinct)
 
@@ -180,7 +183,7 @@ def fit_language_model(
     for number in range(rounds):
         share = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
         model = _train_round(share.coalesce(tasks), head, model)
-    return LanguageModel(head, counts.where(~is_frequent), model)
+    return LanguageModel(head, counts.where(~in_head), model)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
