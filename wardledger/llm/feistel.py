@@ -32,28 +32,20 @@ class Feistel:
 
     def permute(self, symbols: Column, radices: Column) -> Column:
         """Permute an array of numbers, each from 0 to below the radix at its place."""
-        rounds = list(range(ROUNDS))[:: -1 if self.backwards else 1]
-        return let(
-            radices,
-            lambda known: F.aggregate(
-                F.lit(rounds),
-                symbols.cast("array<int>"),
-                lambda state, number: self._round(state, known, number),
-            ),
-        )
-
-    def _round(self, symbols: Column, radices: Column, number: Column) -> Column:
+        given = F.struct(symbols.cast("array<int>").alias("symbols"), radices.alias("radices"))
+        return F.call_function("transform", F.array(given), F.expr(self._network()))[0]
+
+    def _network(self) -> str:
+        """All rounds as one SQL lambda, which is much quicker to build than a tree of columns."""
         key = hashlib.sha256(f"{self.domain}:{self.secret}".encode()).hexdigest()
-        resting = F.filter(symbols, lambda _, place: place % 2 != number % 2)
-        parts = (part.cast("string") for part in (number, radices, resting))
-
-        def shifted(symbol: Column, place: Column, seed: Column) -> Column:
-            digest = F.sha2(F.concat(seed, place.cast("string")), 256)
-            step = F.conv(F.substring(digest, 1, 14), 16, 10).cast("long")
-            moved = F.pmod(symbol - step if self.backwards else symbol + step, radices[place])
-            return F.when(place % 2 == number % 2, moved.cast("int")).otherwise(symbol)
-
-        return let(
-            F.sha2(F.concat(F.lit(key), *parts), 256),
-            lambda seed: F.transform(symbols, lambda symbol, place: shifted(symbol, place, seed)),
-        )
+        first, last, sign = (ROUNDS - 1, 0, "-") if self.backwards else (0, ROUNDS - 1, "+")
+        resting = "filter(state, (symbol, place) -> place % 2 != number % 2)"
+        seed = f"sha2('{key}' || string(number) || string(given.radices) || string({resting}), 256)"
+        step = "bigint(conv(substring(sha2(seed || string(place), 256), 1, 14), 16, 10))"
+        moved = f"int(pmod(symbol {sign} {step}, given.radices[place]))"
+        return f"""given -> aggregate(
+            sequence({first}, {last}),
+            given.symbols,
+            (state, number) -> transform(array({seed}), seed ->
+                transform(state, (symbol, place) -> if(place % 2 = number % 2, {moved}, symbol))
+            )[0])"""
