@@ -1,12 +1,19 @@
 """Find the patient ids that probably belong to one person.
 
-The pairs of ids that share a number are never listed, since one placeholder number could make them
+Not all pairs of ids that share a number can be listed, since one placeholder number could make them
 countless. Instead, ids go into *blocks* whose members all agree in the same way. A block's size
 gives its number of pairs, and its lowest id stands in for the others as the partner to match.
+
+A record is in up to a hundred blocks, but each block lies within the holders of one number. Where
+those are few, they are brought together once and their blocks are worked out on the spot. Only the
+blocks of a *crowded* number become rows, which spread over all tasks. Both ways are exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from itertools import compress, product
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +25,8 @@ from wardledger.models.identity import (
     without_catch_alls,
 )
 from wardledger.models.match_weights import Comparison, learn_match_weights, pairs_by_pattern
-from wardledger.operators.skew import lookup_join, with_group_values
-from wardledger.session import materialize
+from wardledger.operators.skew import HOT_KEY_ROWS, lookup_join, row_limit, with_group_values
+from wardledger.session import spool
 
 _TRAITS = ("sex", "ethnos")
 _ANYONE = {"different": ["''"]}
@@ -40,20 +47,93 @@ _COMPARISONS = (
 )
 _PATTERNS = tuple(len(comparison.levels) for comparison in _COMPARISONS)
 
+_NUMBERS = ("natno", "lopatid")
+# A number with more records than this is crowded. That affects their path, never the result.
+_MOST_PEERS = 128
+
+# The keys in which records can differ. A set of them is written as the sum of their bits.
+_KEYS = [key for each in _COMPARISONS for keys in list(each.levels.values())[1:] for key in keys]
+_BITS = {key: 1 << at for at, key in enumerate(_KEYS)}
+_LEVELS_AND_BITS = [
+    [(level, _BITS.get(key, 0)) for level, keys in enumerate(each.levels.values()) for key in keys]
+    for each in _COMPARISONS
+]
+
+
+def _block_kinds(number: str) -> dict[int, tuple[int, ...]]:
+    """The pattern of each kind of block among a number's holders, by the keys that are equal in it.
+
+    Blocks in which both numbers are equal belong to the national one.
+    """
+    kinds = {}
+    for choice in product(*_LEVELS_AND_BITS):
+        pattern, bits = zip(*choice)
+        if next(compress(_NUMBERS, pattern), None) == number:
+            kinds[sum(bits)] = pattern
+    return kinds
+
 
 def _candidates(spark: SparkSession, source: str) -> DataFrame:
-    """Every recorded identity that shares a number with another id, under a ``record`` number."""
+    """Every recorded identity that shares a number with another id, under a ``record`` number.
+
+    ``natno_is_crowded`` and ``lopatid_is_crowded`` are null for a number that no other id has.
+    """
     identities = recorded_identities(spark, source, *_TRAITS)
-    records = without_catch_alls(identities, patient_ids(identities))
-    for number in ("natno", "lopatid"):
-        holders = {f"{number}_from": F.min("hesid"), f"{number}_to": F.max("hesid")}
-        records = with_group_values(materialize(records), [number], holders)
-    shared = records.where("natno_from < natno_to OR lopatid_from < lopatid_to")
-    return materialize(shared.withColumn("record", F.monotonically_increasing_id()))
+    records = without_catch_alls(identities, patient_ids(identities)).drop("count")
+    most_peers = min(_MOST_PEERS, row_limit(records, HOT_KEY_ROWS))
+    holders = {"low": F.min("hesid"), "high": F.max("hesid"), "size": F.count("*")}
+    is_crowded = F.expr(f"if(low < high, size > {most_peers}, NULL)")
+    for number in _NUMBERS:
+        records = with_group_values(spool(records, "identities"), [number], holders)
+        records = records.withColumn(f"{number}_is_crowded", is_crowded).drop(*holders)
+    shared = records.where("natno_is_crowded IS NOT NULL OR lopatid_is_crowded IS NOT NULL")
+    return spool(shared.withColumn("record", F.monotonically_increasing_id()), "candidates")
+
+
+def _peers(candidates: DataFrame, number: str) -> DataFrame:
+    """Each record, as ``own``, that shares a number with a few others, and the ``earlier`` of them.
+
+    Those are in order of id and record, each with its ``name`` and the keys that are ``equal``.
+    Only the records are stored; they are compared as they are read.
+    """
+    keys = ", ".join(f"{key} AS key_{bit}" for key, bit in _BITS.items())
+    member = F.expr(f"struct(struct(hesid, record) AS name, {keys})")
+    groups = (
+        candidates.where(f"NOT {number}_is_crowded")
+        .groupBy(number)
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+    )
+    equal = " + ".join(f"if(one.key_{bit} = peer.key_{bit}, {bit}, 0)" for bit in _BITS.values())
+    compared = f"peer -> struct(peer.name AS name, {equal} AS equal)"
+    return (
+        spool(groups.select("members"), "peers")
+        .selectExpr("members", "posexplode(members) AS (at, one)")
+        .selectExpr("one.name AS own", f"transform(slice(members, 1, at), {compared}) AS earlier")
+    )
+
+
+def _partners(peers: DataFrame, kinds: Sequence[int]) -> DataFrame:
+    """Pair each id's first record in any block of these kinds with the block's ``lowest``.
+
+    Their ``pattern`` is the top level at which they share a key.
+    """
+    blocks = "transform(kinds, kind -> filter(earlier, peer -> (peer.equal & kind) = kind))"
+    # A record is the first of its id in a block if the one right before it has a lower id.
+    entered = f"filter({blocks}, block -> try_element_at(block, -1).name.hesid < own.hesid)"
+    reached = (
+        ", ".join(f"if((equal & {bit}) = {bit}, {level}, 0)" for level, bit in keys)
+        for keys in _LEVELS_AND_BITS
+    )
+    pattern = F.array(*(F.expr(f"greatest({levels})") for levels in reached))
+    return (
+        peers.withColumn("kinds", F.lit(list(kinds)).cast("array<int>"))
+        .selectExpr("own", f"inline(array_distinct(transform({entered}, block -> block[0])))")
+        .select("own", F.col("name").alias("lowest"), pattern.alias("pattern"))
+    )
 
 
 def _ties(candidates: DataFrame) -> DataFrame:
-    """Each id in each block that it shares, with its ``records`` there and the block's ``size``.
+    """Each id in each shared block of a crowded number, with its ``records`` of all ``size`` there.
 
     ``own`` and ``lowest`` name one record of the id and one of the block's lowest id.
     """
@@ -61,9 +141,8 @@ def _ties(candidates: DataFrame) -> DataFrame:
     for comparison in _COMPARISONS:
         members = members.withColumn(comparison.name, F.explode(comparison.keys()))
     members = members.where(
-        "national_number.key IS NOT NULL AND national_number.level + local_number.level > 0"
-        " AND (national_number.level = 0 OR natno_from < natno_to)"
-        " AND (local_number.level = 0 OR lopatid_from < lopatid_to)"
+        "national_number.key IS NOT NULL AND if(national_number.level > 0,"
+        " natno_is_crowded, local_number.level > 0 AND lopatid_is_crowded)"
     ).select(
         "hesid",
         "record",
@@ -74,25 +153,37 @@ def _ties(candidates: DataFrame) -> DataFrame:
         F.count("*").alias("records"), F.expr("struct(hesid, min(record) AS record) AS own")
     )
     of_block = {"size": F.sum("records"), "lowest": F.min("own")}
-    blocks = with_group_values(materialize(ids), ["block"], of_block)
-    return materialize(blocks.where("size > records"))
+    blocks = with_group_values(spool(ids, "blocks"), ["block"], of_block)
+    return spool(blocks.where("size > records"), "ties")
 
 
-def _learn(ties: DataFrame, max_steps: int) -> tuple[Column, Column]:
-    """The match weight and the match probability, as functions of a ``pattern`` column."""
+def _learn(
+    ties: DataFrame, peers: Mapping[str, DataFrame], max_steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The match weight and the match probability of each pattern."""
     agreeing = np.zeros(_PATTERNS)
     # Every pair of records is counted from both ends. This collects one row per pattern.
     pairs_of_block = F.expr("sum(records * (size - records) / 2)")
     for pattern, pairs in ties.groupBy("pattern").agg(pairs_of_block).collect():
         agreeing[tuple(pattern)] = pairs
+    for number, records in peers.items():
+        others = records.selectExpr("inline(filter(earlier, peer -> peer.name.hesid < own.hesid))")
+        # This collects one row per set of equal keys.
+        tally = others.groupBy("equal").count().collect()
+        for kind, pattern in _block_kinds(number).items():
+            agreeing[pattern] += sum(pairs for equal, pairs in tally if equal & kind == kind)
     counts = pairs_by_pattern(agreeing, _COMPARISONS)
     # Every pair shares one number or the other, so the two aren't independent and count as one.
     weights, probabilities = learn_match_weights(counts.reshape(-1, *_PATTERNS[2:]), max_steps)
+    return weights.reshape(_PATTERNS), probabilities.reshape(_PATTERNS)
+
 
+def _at_pattern(values: np.ndarray) -> Column:
+    """The cell of ``values`` that the ``pattern`` column names."""
     place = F.lit(0)
     for at, levels in enumerate(_PATTERNS):
         place = place * levels + F.col("pattern")[at]
-    return F.lit(weights.ravel())[place], F.lit(probabilities.ravel())[place]
+    return F.lit(values.ravel())[place]
 
 
 def _with_patterns(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -106,7 +197,7 @@ def _with_patterns(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
         "zip_with(own_keys, lowest_keys, (a, b) ->"
         " array_max(filter(array_intersect(a, b), shared -> shared.key IS NOT NULL).level))"
     )
-    return pairs.withColumn("pattern", F.expr(pattern))
+    return pairs.selectExpr("own", "lowest", f"{pattern} AS pattern")
 
 
 def probable_patient_matches(
@@ -121,17 +212,24 @@ def probable_patient_matches(
     A model that hasn't converged in ``max_steps`` is used with a ``ConvergenceWarning``.
     """
     candidates = _candidates(spark, source)
-    ties = _ties(candidates)
-    weight, probability = _learn(ties, max_steps)
+    crowded = candidates.where("natno_is_crowded OR lopatid_is_crowded")
+    ties = _ties(crowded)
+    peers = {number: _peers(candidates, number) for number in _NUMBERS}
+    weights, probabilities = _learn(ties, peers, max_steps)
+    weight, probability = _at_pattern(weights), _at_pattern(probabilities)
     convincing = ties.where(probability >= threshold).where("hesid > lowest.hesid")
-    pairs = convincing.select("own", "lowest").distinct()
+    pairs = _with_patterns(convincing.select("own", "lowest").distinct(), crowded)
+    for number, records in peers.items():
+        patterns = _block_kinds(number)
+        kinds = [kind for kind, pattern in patterns.items() if probabilities[pattern] >= threshold]
+        pairs = pairs.unionByName(_partners(records, kinds))
     levels = [
         F.lit(list(comparison.levels))[F.col("pattern")[at]].alias(comparison.name)
         for at, comparison in enumerate(_COMPARISONS)
     ]
     return (
-        _with_patterns(pairs, candidates)
-        .groupBy(F.col("own.hesid").alias("hesid"), F.col("lowest.hesid").alias("matched_hesid"))
+        pairs.selectExpr("own.hesid AS hesid", "lowest.hesid AS matched_hesid", "pattern")
+        .groupBy("hesid", "matched_hesid")
         .agg(F.max_by("pattern", F.struct(weight, "pattern")).alias("pattern"))
         .where(probability >= threshold)
         .select(
